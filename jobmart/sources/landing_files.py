@@ -100,3 +100,39 @@ def read_day_batches(spark: SparkSession, root: str) -> DataFrame:
     return landed.where(F.col("day_text").isNotNull()).select(
         F.col("day_text").alias("raw_day"), *RAW_FIELDS
     )
+
+
+def register_raw_table(spark: SparkSession, root: str, table: str = "landing.raw_postings"):
+    """Register the landed ``.json`` files under ``root`` in place, as a typed table.
+
+    A JSON table over the files keeps the board's field names (JSON keys are
+    case-sensitive); a view on top gives lower-case columns, the rating as a number
+    and the year founded as an integer when it is only ASCII digits. Registering
+    again replaces the earlier entry.
+    """
+    files_table = f"{table}_files"
+    cols = ", ".join(f"`{f}` STRING" for f in RAW_FIELDS)
+    spark.sql(f"DROP TABLE IF EXISTS {files_table}")
+    spark.sql(
+        f"CREATE TABLE {files_table} ({cols}) USING json "
+        "OPTIONS ('recursiveFileLookup' 'true', 'pathGlobFilter' '*.json') "
+        f"LOCATION '{root.rstrip('/')}'"
+    )
+    spark.sql(f"DROP VIEW IF EXISTS {table}")
+    spark.sql(
+        f"CREATE VIEW {table} AS SELECT "
+        + ", ".join(_typed_sql(f) for f in RAW_FIELDS)
+        + f" FROM {files_table}"
+    )
+    return spark.table(table)
+
+
+def _typed_sql(field: str) -> str:
+    name = field.lower()
+    if field == "CompanyRating":
+        return (f"CASE WHEN isnan(try_cast(`{field}` AS DOUBLE)) THEN NULL "
+                f"ELSE try_cast(`{field}` AS DOUBLE) END AS {name}")
+    if field == "CompanyYearFounded":
+        return (f"CASE WHEN `{field}` RLIKE '\\\\A[0-9]+\\\\z' "
+                f"THEN try_cast(`{field}` AS BIGINT) END AS {name}")
+    return f"`{field}` AS {name}"
