@@ -8,14 +8,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the four ASCII separators U+001C..U+001F, which the
-# board's text may carry and which a plain trim() leaves in place.
-_OUTER_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# Characters stripped from both ends of every cell: the Unicode White_Space set
+# (tab, line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space, the en quad to hair space range, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space)
+# plus the four information separators U+001C..U+001F.
+OUTER_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_outer(c: Column) -> Column:
-    """Remove white space of every kind from both ends of a string."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    """Remove white space of every kind from both ends of a string.
+
+    ``trim(BOTH set FROM c)`` only looks at the ends, unlike a regular expression
+    anchored at the end, which scans the whole of a long description.
+    """
+    return F.trim(c, F.lit(OUTER_SPACE))
 
 
 def null_if_in(c: Column, values) -> Column:

@@ -12,34 +12,34 @@ from jobmart.session import job_root
 from jobmart.sources import pages as P
 from jobmart.sources.lake import Lake
 from jobmart.sources.landing_files import read_landed, write_day_batches
-from jobmart.sources.tables import read_dimensions, read_table
+from jobmart.sources.tables import read_dimensions, stored_pages
 from jobmart.vocab import RAW_FIELDS
 
 
 def extract_posting_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The 13 posting fields of every stored job page."""
-    return P.extract_posting_fields(read_table(spark, folder, "posting_pages"))
+    return P.extract_posting_fields(stored_pages(spark, folder, "posting_pages"))
 
 
 def explode_result_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Every listing on every stored search-results page, in page order."""
-    return P.explode_listings(read_table(spark, folder, "search_pages"))
+    return P.explode_listings(stored_pages(spark, folder, "search_pages"))
 
 
 def result_page_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Announced number of result pages, from each page's footer."""
-    return P.page_counts(read_table(spark, folder, "search_pages"))
+    return P.page_counts(stored_pages(spark, folder, "search_pages"))
 
 
 def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per search run: pages stored, pages announced, listings and listings opened."""
-    search = read_table(spark, folder, "search_pages")
+    search = stored_pages(spark, folder, "search_pages")
     per_page = search.select("page_id", "search_code")
     counts = P.page_counts(search).join(per_page, "page_id").groupBy("search_code").agg(
         F.count(F.lit(1)).alias("pages"), F.max("page_count").alias("announced_pages")
     )
     items = P.explode_listings(search).join(per_page, "page_id")
-    opened_ids = read_table(spark, folder, "posting_pages").select(
+    opened_ids = stored_pages(spark, folder, "posting_pages").select(
         F.col("listing_id").alias("_opened")).distinct()
     distinct_ids = items.where(F.col("listing_id").isNotNull()).select(
         "search_code", "listing_id").distinct()
@@ -60,7 +60,7 @@ def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_records(spark: SparkSession, folder: str) -> DataFrame:
     """Extracted posting records with the business day their page was fetched."""
-    pages = read_table(spark, folder, "posting_pages")
+    pages = stored_pages(spark, folder, "posting_pages")
     fields = P.extract_posting_fields(pages)
     days = pages.select("page_id", business_day_text(F.col("fetched_at")).alias("raw_day"))
     return fields.join(days, "page_id")
