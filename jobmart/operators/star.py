@@ -130,3 +130,11 @@ def jdbc_types(fact: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     return fact.select(*cols)
+
+
+def write_jdbc(fact: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append the fact, with the export's types, to a relational table over JDBC.
+
+    Spark creates the table on first write (append mode creates it when absent).
+    """
+    jdbc_types(fact).write.jdbc(url, table, mode="append", properties=properties or {})

@@ -164,11 +164,15 @@ class Lake:
             present = {r[0] for r in rows.select("batch_date").distinct().collect()}
             stale = stale - present
         out.write.insertInto(table, overwrite=True)
-        data_cols = ", ".join(f"`{c}`" for c in cols if c != "batch_date")
+        schema = self.spark.table(table).schema
+        no_rows = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in schema.fields if f.name != "batch_date"
+        )
         for day in sorted(stale):
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION (batch_date = DATE'{day}') "
-                f"SELECT {data_cols} FROM {table} WHERE false"
+                f"SELECT {no_rows} WHERE false"
             )
 
     def append(self, rows: DataFrame, table: str) -> None:
