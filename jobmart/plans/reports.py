@@ -275,22 +275,37 @@ def rolling_skill_share(fact: DataFrame, window_days: int = 28) -> DataFrame:
 
 # ------------------------------------------------------------------- skill reports
 
+def skill_mask(fact: DataFrame):
+    """The twelve flags of a row as one 12-bit integer (bit i for ``SKILLS[i]``)."""
+    mask = F.lit(0)
+    for i, s in enumerate(SKILLS):
+        mask = mask + F.when(F.col(s) == 1, 1 << i).otherwise(0)
+    return mask
+
+
 def skill_cooccurrence(fact: DataFrame) -> DataFrame:
-    """For each unordered skill pair: postings with both, with either, and Jaccard."""
-    pairs = list(combinations(SKILLS, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs.append(F.count_if((F.col(a) == 1) & (F.col(b) == 1)).cast("bigint").alias(f"b{i}"))
-        aggs.append(F.count_if((F.col(a) == 1) | (F.col(b) == 1)).cast("bigint").alias(f"e{i}"))
-    totals = fact.agg(*aggs)
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(a).alias("skill_a"), F.lit(b).alias("skill_b"),
-                 F.col(f"b{i}").alias("both"), F.col(f"e{i}").alias("either"))
-        for i, (a, b) in enumerate(pairs)
-    ]))
-    return totals.select(rows).withColumn(
-        "jaccard", _ratio(F.col("both"), F.col("either"))
+    """For each unordered skill pair: postings with both, with either, and Jaccard.
+
+    Rows are first counted per combination of flags (at most 4,096 groups,
+    combined map-side), and the 66 pairs are expanded over those counts only, so
+    the work after the scan does not grow with the number of postings.
+    """
+    pairs = list(combinations(range(len(SKILLS)), 2))
+    combos = fact.groupBy(skill_mask(fact).alias("_mask")).agg(F.count(F.lit(1)).alias("_n"))
+    m = F.col("_mask")
+    expanded = combos.select("_n", F.inline(F.array(*[
+        F.struct(
+            F.lit(SKILLS[a]).alias("skill_a"), F.lit(SKILLS[b]).alias("skill_b"),
+            ((m.bitwiseAND(1 << a) != 0) & (m.bitwiseAND(1 << b) != 0)).alias("_both"),
+            ((m.bitwiseAND(1 << a) != 0) | (m.bitwiseAND(1 << b) != 0)).alias("_either"),
+        )
+        for a, b in pairs
+    ])))
+    out = expanded.groupBy("skill_a", "skill_b").agg(
+        _sum_long(F.when(F.col("_both"), F.col("_n"))).alias("both"),
+        _sum_long(F.when(F.col("_either"), F.col("_n"))).alias("either"),
     )
+    return out.withColumn("jaccard", _ratio(F.col("both"), F.col("either")))
 
 
 def salary_by_skill(fact: DataFrame) -> DataFrame:
