@@ -1,4 +1,4 @@
-"""Spark queries compared with reference SQL run by DuckDB over the same files."""
+"""Spark jobs compared with reference SQL run by DuckDB over the same files."""
 
 import os
 from collections import Counter
@@ -8,20 +8,51 @@ import duckdb
 import pytest
 
 from jobmart.plans import jobs
+from jobmart.plans.reference_sql import REFERENCE_SQL
 from jobmart.sources.tables import DIMENSIONS
 
+SPARK_JOBS = {
+    "clean_daily_batches": jobs.clean_postings_view,
+    **{name: getattr(jobs, name) for name in REFERENCE_SQL if name != "clean_daily_batches"},
+}
+
 
 def duck(folder, sql):
     con = duckdb.connect()
-    for d in DIMENSIONS:
-        con.execute(f"CREATE VIEW {d.table} AS SELECT * FROM '{folder}/{d.table}.parquet'")
-    return con.execute(sql).fetchall()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in [d.table for d in DIMENSIONS] + ["raw_postings"]:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    return v
+
+
+def bag(rows):
+    return Counter(tuple(norm(v) for v in r) for r in rows)
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_dimension_key_problems(spark, data_dir, which):
     folder = os.path.join(data_dir, which)
     sql = resources.files("jobmart.operators").joinpath("dimension_key_problems.sql").read_text()
-    want = Counter(tuple(r) for r in duck(folder, sql))
-    got = Counter(tuple(r) for r in jobs.check_primary_keys(spark, folder).collect())
-    assert got == want
+    _, want = duck(folder, sql)
+    got = jobs.check_primary_keys(spark, folder).collect()
+    assert bag(got) == bag(want)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_reference_sql(spark, data_dir, which, name):
+    folder = os.path.join(data_dir, which)
+    cols, want = duck(folder, REFERENCE_SQL[name])
+    got = SPARK_JOBS[name](spark, folder)
+    got_rows = got.select(*cols).collect()
+    assert set(cols) == set(got.columns)
+    g, w = bag(got_rows), bag(want)
+    assert g == w, (name, list((g - w).items())[:3], list((w - g).items())[:3])
