@@ -312,6 +312,183 @@ SKILL_COOCCURRENCE_SQL = with_fact("\nUNION ALL\n".join(
 FROM fact"""
     for i, a in enumerate(SKILLS) for b in SKILLS[i + 1:]))
 
+
+def _skills_unpivot(select: str, id_cols: str, measure: str = "mentions") -> str:
+    return f"({select}) UNPIVOT ({measure} FOR skill IN ({', '.join(SKILLS)}))"
+
+
+SALARY_BY_SKILL_SQL = with_fact("\nUNION ALL\n".join(
+    f"""SELECT '{s}' AS skill, count(*) FILTER (WHERE {s} = 1) AS mentions,
+       count(averagesalary) FILTER (WHERE {s} = 1) AS salaried_with,
+       avg(averagesalary) FILTER (WHERE {s} = 1) AS mean_salary_with,
+       count(averagesalary) FILTER (WHERE {s} = 0) AS salaried_without,
+       avg(averagesalary) FILTER (WHERE {s} = 0) AS mean_salary_without
+FROM fact""" for s in SKILLS))
+
+SKILL_DEMAND_BY_STATE_SQL = with_fact(f"""
+SELECT stateabbrev, skill, postings, mentions, mentions / postings AS share FROM (
+  SELECT s.stateabbrev, count(*) AS postings, {", ".join(f"sum(f.{k}) AS {k}" for k in SKILLS)}
+  FROM fact f LEFT JOIN dim_states s ON s.statekey = f.statekey
+  GROUP BY s.stateabbrev
+) UNPIVOT INCLUDE NULLS (mentions FOR skill IN ({", ".join(SKILLS)}))
+""")
+
+SKILL_RANK_BY_EXPERIENCE_SQL = with_fact(f"""
+SELECT experience, skill, mentions, mentions / n AS share,
+       CAST(rank() OVER (PARTITION BY experience ORDER BY mentions DESC) AS INTEGER) AS rank
+FROM (
+  SELECT x.experience, count(*) AS n, {", ".join(f"sum(f.{k}) AS {k}" for k in SKILLS)}
+  FROM fact f LEFT JOIN dim_experience x ON x.experiencekey = f.experiencekey
+  GROUP BY x.experience
+) UNPIVOT INCLUDE NULLS (mentions FOR skill IN ({", ".join(SKILLS)}))
+""")
+
+COMPANY_SALARY_RANK_SQL = with_fact("""
+SELECT sector, companyname, salaried_postings, mean_salary,
+       CAST(rank() OVER (PARTITION BY sector ORDER BY mean_salary DESC) AS INTEGER) AS rank
+FROM (
+  SELECT s.sector, f.companyname, count(*) AS salaried_postings, avg(f.averagesalary) AS mean_salary
+  FROM fact f LEFT JOIN dim_sector s ON s.sectorkey = f.sectorkey
+  WHERE f.averagesalary IS NOT NULL
+  GROUP BY s.sector, f.companyname
+  HAVING count(*) >= 5
+)
+""")
+
+DATE_DIMENSION_SQL = with_fact("""
+SELECT CAST(unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY)) AS DATE) AS date
+FROM fact
+""")
+
+REPEATED_POSTINGS_SQL = f"""
+WITH clean AS ({CLEAN_SQL})
+SELECT batch_date, companyname, jobtitle, joblocation, jobsalary, count(*) AS copies
+FROM clean
+GROUP BY companyname, jobtitle, joblocation, easyapply, jobdescription, jobsalary, companyrating,
+         companysize, companytype, companysector, companyyearfounded, companyindustry,
+         companyrevenue, date, batch_date
+HAVING count(*) > 1
+"""
+
+DESCRIPTION_SEARCH_SQL = f"""
+WITH clean AS ({CLEAN_SQL})
+SELECT batch_date, companyname, jobtitle, joblocation, jobsalary
+FROM clean WHERE contains(lower(jobdescription), lower('kafka'))
+"""
+
+FILTER_BY_SKILLS_SQL = with_fact("SELECT * FROM fact WHERE python = 1 AND sql = 1")
+
+DENORMALIZE_STAR_SQL = with_fact(f"""
+SELECT f.date, f.batch_date, f.companyname, f.companyrating, f.companyyearfounded, f.companyage,
+       f.easyapply, c.cityname, c.stateabbrev AS city_stateabbrev, s.stateabbrev, s.statename,
+       z.size, t.type, r.revenue, se.sector, i.industry, ed.education, x.experience,
+       f.minsalary, f.maxsalary, f.averagesalary, {", ".join(f"f.{k}" for k in SKILLS)}
+FROM fact f
+LEFT JOIN dim_cities c ON c.citykey = f.citykey
+LEFT JOIN dim_states s ON s.statekey = f.statekey
+LEFT JOIN dim_size z ON z.sizekey = f.sizekey
+LEFT JOIN dim_type t ON t.typekey = f.typekey
+LEFT JOIN dim_revenue r ON r.revenuekey = f.revenuekey
+LEFT JOIN dim_sector se ON se.sectorkey = f.sectorkey
+LEFT JOIN dim_industry i ON i.industrykey = f.industrykey
+LEFT JOIN dim_education ed ON ed.educationkey = f.educationkey
+LEFT JOIN dim_experience x ON x.experiencekey = f.experiencekey
+""")
+
+ROLLING_SKILL_SHARE_SQL = with_fact(f"""
+, days AS (
+  SELECT CAST(unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM fact
+), per AS (
+  SELECT d.day, count(f.batch_date) AS window_postings,
+         {", ".join(f"coalesce(sum(f.{k}), 0) AS {k}" for k in SKILLS)}
+  FROM days d LEFT JOIN fact f ON f.batch_date BETWEEN d.day - INTERVAL 27 DAY AND d.day
+  GROUP BY d.day
+)
+SELECT day, skill, window_postings, window_mentions,
+       CASE WHEN window_postings > 0 THEN window_mentions / window_postings END AS share
+FROM per UNPIVOT (window_mentions FOR skill IN ({", ".join(SKILLS)}))
+""")
+
+SKILL_SHARE_CHANGE_SQL = with_fact(f"""
+, shares AS (
+  SELECT month_start, skill, mentions / postings AS share FROM (
+    SELECT {_MONTH} AS month_start, count(*) AS postings, {", ".join(f"sum({k}) AS {k}" for k in SKILLS)}
+    FROM fact GROUP BY 1
+  ) UNPIVOT (mentions FOR skill IN ({", ".join(SKILLS)}))
+)
+SELECT a.month_start, a.skill, a.share, b.share AS previous_share, a.share - b.share AS change
+FROM shares a LEFT JOIN shares b
+  ON b.skill = a.skill AND b.month_start = CAST(a.month_start - INTERVAL 1 MONTH AS DATE)
+""")
+
+RECONCILE_ZONES_SQL = f"""
+WITH named AS (
+  SELECT *, regexp_extract(regexp_extract(source_file, '[^/]*$'), 'Raw_([0-9]{{8}})', 1) AS day_text
+  FROM raw_postings
+), files AS (
+  SELECT *, CASE WHEN day_text <> '' THEN CAST(TRY_STRPTIME(day_text, '%Y%m%d') AS DATE) END AS batch_date
+  FROM named WHERE suffix(source_file, '.json')
+), latest AS (
+  SELECT source_file, max(landed_at) AS landed_at FROM files WHERE batch_date IS NOT NULL GROUP BY source_file
+), raw_days AS (
+  SELECT f.batch_date, count(DISTINCT (f.source_file, f.landed_at, f.record_no)) AS raw_records
+  FROM files f JOIN latest l ON f.source_file = l.source_file AND f.landed_at = l.landed_at
+  GROUP BY f.batch_date
+), clean_days AS (
+  SELECT batch_date, count(*) AS clean_rows FROM ({CLEAN_SQL}) GROUP BY batch_date
+), fact_days AS (
+  SELECT batch_date, count(*) AS fact_rows FROM ({FACT_SQL}) GROUP BY batch_date
+)
+SELECT r.batch_date, r.raw_records, coalesce(c.clean_rows, 0) AS clean_rows,
+       coalesce(f.fact_rows, 0) AS fact_rows
+FROM raw_days r LEFT JOIN clean_days c USING (batch_date) LEFT JOIN fact_days f USING (batch_date)
+"""
+
+LATE_LANDINGS_SQL = """
+WITH uploads AS (
+  SELECT source_file, landed_at, count(DISTINCT record_no) AS records
+  FROM raw_postings GROUP BY source_file, landed_at
+), named AS (
+  SELECT *, regexp_extract(regexp_extract(source_file, '[^/]*$'), 'Raw_([0-9]{8})', 1) AS day_text
+  FROM uploads
+), dated AS (
+  SELECT *, CASE WHEN day_text <> '' THEN CAST(TRY_STRPTIME(day_text, '%Y%m%d') AS DATE) END AS scrape_day,
+         CAST(timezone('America/Los_Angeles', landed_at) AS DATE) AS landing_day
+  FROM named
+)
+SELECT source_file, landed_at, scrape_day, landing_day,
+       CAST(landing_day - scrape_day AS INTEGER) AS days_late,
+       landed_at > min(landed_at) OVER (PARTITION BY source_file) AS replaces_earlier,
+       records
+FROM dated
+"""
+
+_SMALL = ("revenuekey", "sectorkey", "industrykey", "sizekey", "typekey", "educationkey",
+          "experiencekey", "companyyearfounded", "companyage", "citykey", "statekey") + SKILLS
+
+
+def _warehouse_select() -> str:
+    cols = []
+    for c in ("date", "companyname", "companyrating", "revenuekey", "sectorkey", "industrykey",
+              "sizekey", "typekey", "educationkey", "experiencekey", "companyyearfounded",
+              "companyage", "easyapply", "citykey", "statekey", "minsalary", "maxsalary",
+              "averagesalary") + SKILLS + ("batch_date",):
+        cols.append(f"CAST({c} AS SMALLINT) AS {c}" if c in _SMALL else c)
+    return "SELECT " + ", ".join(cols) + " FROM fact"
+
+
+# The fact with warehouse types, as loads into the warehouse leave it.
+WAREHOUSE_FACT_SQL = with_fact(_warehouse_select())
+
+# Per-day skill counts, the day grain of the skill trend.
+DAILY_SKILL_COUNTS_SQL = with_fact(f"""
+SELECT period_start, skill, postings, mentions, mentions / postings AS share FROM (
+  SELECT batch_date AS period_start, count(*) AS postings, {", ".join(f"sum({s}) AS {s}" for s in SKILLS)}
+  FROM fact GROUP BY 1
+) UNPIVOT (mentions FOR skill IN ({", ".join(SKILLS)}))
+""")
+
 REFERENCE_SQL = {
     "clean_daily_batches": CLEAN_SQL,
     "enrich_postings": ENRICHED_SQL,
@@ -331,4 +508,31 @@ REFERENCE_SQL = {
     "education_experience_matrix": EDUCATION_EXPERIENCE_MATRIX_SQL,
     "salary_by_state": SALARY_BY_STATE_SQL,
     "skill_cooccurrence": SKILL_COOCCURRENCE_SQL,
+    "salary_by_skill": SALARY_BY_SKILL_SQL,
+    "skill_demand_by_state": SKILL_DEMAND_BY_STATE_SQL,
+    "skill_rank_by_experience": SKILL_RANK_BY_EXPERIENCE_SQL,
+    "company_salary_rank": COMPANY_SALARY_RANK_SQL,
+    "date_dimension": DATE_DIMENSION_SQL,
+    "repeated_postings": REPEATED_POSTINGS_SQL,
+    "description_search": DESCRIPTION_SEARCH_SQL,
+    "filter_by_skills": FILTER_BY_SKILLS_SQL,
+    "denormalize_star": DENORMALIZE_STAR_SQL,
+    "rolling_skill_share": ROLLING_SKILL_SHARE_SQL,
+    "skill_share_change": SKILL_SHARE_CHANGE_SQL,
+    "reconcile_zones": RECONCILE_ZONES_SQL,
+    "late_landings": LATE_LANDINGS_SQL,
+}
+
+# Jobs whose written and read-back result equals one of the queries above.
+WRITTEN_RESULTS_SQL = {
+    "curate_daily_batches": FACT_SQL,
+    "backfill_history": WAREHOUSE_FACT_SQL,
+    "load_fact_from_curated": WAREHOUSE_FACT_SQL,
+    "stream_raw_to_clean": CLEAN_SQL,
+    "stream_clean_to_curated": FACT_SQL,
+    "stream_auto_load": WAREHOUSE_FACT_SQL,
+    "stream_landing_to_fact": WAREHOUSE_FACT_SQL,
+    "stream_skill_counts": DAILY_SKILL_COUNTS_SQL,
+    "stream_cleaning_audit": CLEANING_AUDIT_SQL,
+    "merge_company_summary": COMPANY_SUMMARY_SQL,
 }

@@ -334,9 +334,7 @@ def skill_demand_by_state(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFr
     partial = fact.groupBy("statekey").agg(
         F.count(F.lit(1)).alias("_n"), *[_sum_long(s).alias(s) for s in SKILLS]
     )
-    per = with_labels(partial, dims, ["stateabbrev"]).where(
-        F.col("stateabbrev").isNotNull()
-    ).groupBy("stateabbrev").agg(
+    per = with_labels(partial, dims, ["stateabbrev"]).groupBy("stateabbrev").agg(
         F.sum("_n").cast("bigint").alias("postings"),
         *[F.sum(s).cast("bigint").alias(s) for s in SKILLS],
     )

@@ -1,5 +1,6 @@
 """Spark jobs compared with reference SQL run by DuckDB over the same files."""
 
+import datetime as dt
 import os
 from collections import Counter
 from importlib import resources
@@ -30,6 +31,8 @@ def duck(folder, sql):
 def norm(v):
     if isinstance(v, float):
         return round(v, 6)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
