@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from jobmart.functions.dates import is_json_file, local_day, named_day, named_day_text
+from jobmart.sources.tables import spread
 
 RECORD_KEY = ("source_file", "landed_at", "record_no")
 
@@ -56,7 +57,8 @@ def current_uploads(log: DataFrame) -> DataFrame:
     needs can run on narrow, already-derived rows instead of raw descriptions.
     """
     records = raw_records(log)
-    return records.join(latest_uploads(records), ["source_file", "landed_at"], "left_semi")
+    latest = latest_uploads(records)
+    return spread(records).join(latest, ["source_file", "landed_at"], "left_semi")
 
 
 def distinct_records(df: DataFrame, keep_key: bool = False) -> DataFrame:
