@@ -8,7 +8,10 @@ listings of a page come back as an array and are exploded by Spark).
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,11 @@ from pyspark.sql import types as T
 from jobmart.sources import html_text as H
 from jobmart.vocab import RAW_FIELDS
 
+# The page parsers run in Python workers. Shipping these two modules by value with
+# each task means executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(H)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Where the scraper reads each posting field on a job view page: by class token,
 # by an exact class attribute, or by a path of (tag, position) steps from an id.
 POSTING_SELECTORS = {
