@@ -1,6 +1,7 @@
 """Zone writes: reruns replace days, CSV keeps NULL and empty apart, loads append."""
 
 import datetime as dt
+import os
 import tempfile
 
 from builders import default_dims, landing_frame, log_rows
@@ -52,3 +53,42 @@ def test_curated_csv_round_trip_and_positional_append(spark):
     assert spark.table("warehouse.fact").count() == 6
     load_warehouse(lake, replace=True)
     assert spark.table("warehouse.fact").count() == 3
+
+
+def test_one_curated_file_per_day(spark, small):
+    import glob
+
+    from jobmart.plans.batches import curate_daily_batches, curate_daily_parquet
+    root = tempfile.mkdtemp(prefix="lake-")
+    curate_daily_batches(spark, small, root=root)
+    day_dirs = glob.glob(f"{root}/curated/fact_csv/batch_date=*")
+    assert day_dirs
+    for d in day_dirs:
+        assert len(glob.glob(f"{d}/*.csv")) == 1, d
+    root2 = tempfile.mkdtemp(prefix="lake-")
+    curate_daily_parquet(spark, small, root=root2)
+    for d in glob.glob(f"{root2}/curated/fact_parquet/batch_date=*"):
+        files = glob.glob(f"{d}/*.parquet")
+        assert len(files) == 1 and ".snappy." in files[0], d
+    kept = spark.table("curated.fact_parquet").where("companyname LIKE '%,%'").count()
+    assert kept > 0
+
+
+def test_land_raw_batches_round_trip(spark, small):
+    import glob
+
+    from jobmart.plans import crawl
+    from jobmart.sources import pages as P
+    root = tempfile.mkdtemp(prefix="landing-")
+    landed = crawl.land_raw_batches(spark, small, root=root)
+    expected = crawl.page_records(spark, small).select("raw_day", *P.RAW_FIELDS)
+    def bag(df):
+        from collections import Counter
+        return Counter(tuple(r) for r in df.collect())
+    assert bag(landed) == bag(expected)
+    assert all(os.path.basename(d).startswith("Raw_") for d in glob.glob(f"{root}/*") if os.path.isdir(d))
+    # null fields are written as explicit nulls, every key present
+    import json
+    first = glob.glob(f"{root}/Raw_*/*.json")[0]
+    rec = json.loads(open(first, encoding="utf-8").readline())
+    assert set(rec) == set(P.RAW_FIELDS)
