@@ -58,7 +58,7 @@ def current_uploads(log: DataFrame) -> DataFrame:
     """
     records = raw_records(log)
     latest = latest_uploads(records)
-    return spread(records).join(latest, ["source_file", "landed_at"], "left_semi")
+    return spread(records, *RECORD_KEY).join(latest, ["source_file", "landed_at"], "left_semi")
 
 
 def distinct_records(df: DataFrame, keep_key: bool = False) -> DataFrame:

@@ -20,37 +20,43 @@ from jobmart.sources.tables import DIMENSIONS, Dimension
 from jobmart.vocab import ENRICHED_COLUMNS, FACT_COLUMNS, FALLBACK_LABEL, SKILLS
 
 
-def lookup(df: DataFrame, dim_table: DataFrame, dim: Dimension) -> DataFrame:
-    """Add ``dim.key`` to ``df`` by matching ``dim.source`` to ``dim.label``."""
+def lookup(df: DataFrame, dim_table: DataFrame, dim: Dimension) -> tuple[DataFrame, object]:
+    """Join ``dim`` onto ``df``; returns the joined rows and the key expression.
+
+    The exact match joins on the label; for a conformed dimension a second join
+    finds the ``Other / Unknown`` row(s) for values with no exact match. The key
+    expression is applied by the caller in one final projection.
+    """
     tag = dim.key
     exact = dim_table.select(
         F.col(dim.label).alias(f"_{tag}_label"), F.col(dim.key).cast("int").alias(f"_{tag}_k1")
     )
     out = df.join(exact, F.col(dim.source) == F.col(f"_{tag}_label"), "left")
     if not dim.conform:
-        return out.withColumnRenamed(f"_{tag}_k1", dim.key).drop(f"_{tag}_label")
+        return out, F.col(f"_{tag}_k1")
     fallback = dim_table.where(F.col(dim.label) == FALLBACK_LABEL).select(
         F.col(dim.label).alias(f"_{tag}_fb_label"), F.col(dim.key).cast("int").alias(f"_{tag}_k2")
     )
     wants_fallback = F.when(F.col(f"_{tag}_k1").isNull(), F.lit(FALLBACK_LABEL))
     out = out.join(fallback, wants_fallback == F.col(f"_{tag}_fb_label"), "left")
-    return out.withColumn(
-        dim.key, F.coalesce(F.col(f"_{tag}_k1"), F.col(f"_{tag}_k2"))
-    ).drop(f"_{tag}_label", f"_{tag}_k1", f"_{tag}_fb_label", f"_{tag}_k2")
+    return out, F.coalesce(F.col(f"_{tag}_k1"), F.col(f"_{tag}_k2"))
 
 
 def build_fact(enriched: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The 30-column fact in load order, plus ``batch_date``, with curated types."""
-    df = enriched.withColumn(
-        "companyname", F.coalesce(F.col("companyname"), F.lit(FALLBACK_LABEL))
-    )
+    df = enriched
+    keys = {}
     for dim in DIMENSIONS:
-        df = lookup(df, dims[dim.table], dim)
+        df, keys[dim.key] = lookup(df, dims[dim.table], dim)
     cols = []
     for c in FACT_COLUMNS:
-        if c == "companyyearfounded":
+        if c == "companyname":
+            cols.append(F.coalesce(F.col(c), F.lit(FALLBACK_LABEL)).alias(c))
+        elif c == "companyyearfounded":
             cols.append(F.col(c).try_cast("int").alias(c))
-        elif c.endswith("key") or c in SKILLS or c == "companyage":
+        elif c in keys:
+            cols.append(keys[c].alias(c))
+        elif c in SKILLS or c == "companyage":
             cols.append(F.col(c).cast("int").alias(c))
         else:
             cols.append(F.col(c))
