@@ -94,3 +94,19 @@ def late_landings(log: DataFrame) -> DataFrame:
         (F.col("landed_at") > first_upload).alias("replaces_earlier"),
         "records",
     )
+
+
+def route_batches(files: DataFrame, path_col: str = "path") -> DataFrame:
+    """Where each newly landed file goes: its scrape day and the clean table it feeds.
+
+    Object-store keys arrive URL-encoded; the day is the ``Raw_YYYYMMDD`` of the
+    decoded file name and the target is named ``Clean_YYYYMMDD``.
+    """
+    decoded = F.try_url_decode(F.col(path_col))
+    day_text = named_day_text(decoded)
+    return files.select(
+        F.col(path_col),
+        decoded.alias("source_file"),
+        named_day(decoded).alias("batch_date"),
+        F.when(named_day(decoded).isNotNull(), F.concat(F.lit("Clean_"), day_text)).alias("target"),
+    )

@@ -144,3 +144,19 @@ def write_jdbc(fact: DataFrame, url: str, table: str, properties: dict | None =
     Spark creates the table on first write (append mode creates it when absent).
     """
     jdbc_types(fact).write.jdbc(url, table, mode="append", properties=properties or {})
+
+
+def dimension_domains(dims: dict[str, DataFrame]) -> DataFrame:
+    """Distinct labels of the seven conformed dimensions: (table_name, label).
+
+    The lookups use these as join keys; nothing is collected to the driver.
+    """
+    parts = [
+        dims[d.table].select(F.lit(d.table).alias("table_name"),
+                             F.col(d.label).cast("string").alias("label"))
+        for d in DIMENSIONS if d.conform
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("label").isNotNull()).distinct()

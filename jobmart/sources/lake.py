@@ -194,3 +194,46 @@ def read_curated_csv(spark: SparkSession, path: str, schema: T.StructType = CURA
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
     return reader.option("enforceSchema", str(positional).lower()).csv(path)
+
+
+def read_day(spark: SparkSession, table: str, day) -> DataFrame:
+    """One scrape day of a zone table (a partition filter, so only that day is read)."""
+    return spark.table(table).where(F.col("batch_date") == F.lit(day))
+
+
+def union_daily_batches(batches) -> DataFrame:
+    """The history as the bag union of daily outputs (duplicates stay)."""
+    batches = list(batches)
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
+def create_star_tables(spark: SparkSession, root: str) -> list[str]:
+    """Create the nine dimension tables and the fact in the warehouse, if absent."""
+    from jobmart.sources.dimension_files import DECLARED
+
+    ensure_zones(spark, ("warehouse",))
+    made = []
+    for table, cols in DECLARED.items():
+        ddl = ", ".join(f"`{n}` {t.simpleString()}" for n, t, _ in cols)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS warehouse.{table} ({ddl}) USING parquet "
+                  f"LOCATION '{root.rstrip('/')}/{table}'")
+        made.append(f"warehouse.{table}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS warehouse.fact ({_ddl(WAREHOUSE_SCHEMA)}) USING parquet "
+              f"PARTITIONED BY (batch_date) LOCATION '{root.rstrip('/')}/fact'")
+    made.append("warehouse.fact")
+    return made
+
+
+def load_parquet_files(spark: SparkSession, path, table: str = "warehouse.fact") -> None:
+    """Append curated Parquet files to the warehouse fact by position, with its types.
+
+    ``batch_date`` comes from each row's ``date`` (``MM-dd-yyyy``).
+    """
+    rows = spark.read.parquet(*([path] if isinstance(path, str) else path))
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in WAREHOUSE_SCHEMA.fields if f.name != "batch_date"]
+    rows.select(*cols, F.try_to_date(F.col("date"), "MM-dd-yyyy").alias("batch_date")) \
+        .write.insertInto(table)
