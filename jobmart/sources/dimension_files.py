@@ -46,11 +46,16 @@ def _reader(spark: SparkSession, schema: T.StructType):
 
 
 def load_dimension_file(spark: SparkSession, table: str, path: str, location: str) -> str:
-    """Append one dimension file to its warehouse table by position (created if absent)."""
+    """Append one dimension file to its warehouse table by position.
+
+    The table lives at ``location``: it is registered there (rows already loaded
+    at that location stay, so loading the same file again appends it again).
+    """
     name = f"warehouse.{table}"
     spark.sql("CREATE DATABASE IF NOT EXISTS warehouse")
     cols = ", ".join(f"`{n}` {t.simpleString()}" for n, t, _ in DECLARED[table])
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{location}'")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
     _reader(spark, declared_schema(table)).csv(path).write.insertInto(name)
     return name
 

@@ -211,18 +211,29 @@ def union_daily_batches(batches) -> DataFrame:
 
 
 def create_star_tables(spark: SparkSession, root: str) -> list[str]:
-    """Create the nine dimension tables and the fact in the warehouse, if absent."""
+    """Register the nine dimension tables and the fact at ``root``.
+
+    Tables are external: rows already stored at ``root`` stay in place.
+    """
     from jobmart.sources.dimension_files import DECLARED
 
     ensure_zones(spark, ("warehouse",))
     made = []
     for table, cols in DECLARED.items():
         ddl = ", ".join(f"`{n}` {t.simpleString()}" for n, t, _ in cols)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS warehouse.{table} ({ddl}) USING parquet "
+        spark.sql(f"DROP TABLE IF EXISTS warehouse.{table}")
+        spark.sql(f"CREATE TABLE warehouse.{table} ({ddl}) USING parquet "
                   f"LOCATION '{root.rstrip('/')}/{table}'")
         made.append(f"warehouse.{table}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS warehouse.fact ({_ddl(WAREHOUSE_SCHEMA)}) USING parquet "
+    spark.sql("DROP TABLE IF EXISTS warehouse.fact")
+    spark.sql(f"CREATE TABLE warehouse.fact ({_ddl(WAREHOUSE_SCHEMA)}) USING parquet "
               f"PARTITIONED BY (batch_date) LOCATION '{root.rstrip('/')}/fact'")
+    try:
+        spark.sql("MSCK REPAIR TABLE warehouse.fact")
+    except Exception as err:
+        # A fresh location has no partitions to recover yet.
+        if "does not exist" not in str(err):
+            raise
     made.append("warehouse.fact")
     return made
 

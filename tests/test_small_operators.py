@@ -46,3 +46,49 @@ def test_star_tables_parquet_load_and_day_read(spark, small):
     assert read_day(spark, "warehouse.fact", day).count() == fact.where(fact.batch_date == day).count()
     both = union_daily_batches([read_day(spark, "warehouse.fact", day)] * 2)
     assert both.count() == 2 * fact.where(fact.batch_date == day).count()
+
+
+def test_dimension_loads_start_empty_per_location_and_append_in_place(spark, data_dir):
+    import os
+
+    from jobmart.sources.dimension_files import load_dimension_files
+    small = os.path.join(data_dir, "sf0.001")
+    src = tempfile.mkdtemp(prefix="dims-")
+    spark.read.parquet(f"{small}/dim_size.parquet").coalesce(1).write.option(
+        "header", "true").csv(f"{src}/dim_size")
+    files = {"dim_size": f"{src}/dim_size"}
+    n = spark.read.parquet(f"{small}/dim_size.parquet").count()
+    wh1 = tempfile.mkdtemp(prefix="wh-")
+    assert load_dimension_files(spark, files, wh1).count() == n
+    assert load_dimension_files(spark, files, wh1).count() == 2 * n
+    wh2 = tempfile.mkdtemp(prefix="wh-")
+    assert load_dimension_files(spark, files, wh2).count() == n
+
+
+def test_dimension_load_errors_on_a_bad_file(spark):
+    import os
+
+    from jobmart.sources.dimension_files import dimension_load_errors
+    folder = tempfile.mkdtemp(prefix="badcsv-")
+    # made-up dimension rows with deliberate faults
+    lines = [
+        "sizekey,size",
+        "1,51 to 200 Employees",
+        "x1,Small",
+        "40000,Big",
+        "2,A size label that is far too long for its column",
+        "3,Extra,Field",
+        "4",
+        ",",
+    ]
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = sorted((r.key, r.column_name, r.reason)
+                 for r in dimension_load_errors(spark, {"dim_size": folder}).collect())
+    assert ("x1", "sizekey", "not an integer") in got
+    assert ("40000", "sizekey", "out of range") in got
+    assert ("2", "size", "too long") in got
+    assert ("3", None, "field count") in got
+    assert ("4", None, "field count") in got
+    assert not any(k == "1" for k, _, _ in got)
+    assert not any(k is None and reason != "field count" for k, _, reason in got)
