@@ -99,26 +99,6 @@ def denormalize_star(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def label_of(fact: DataFrame, dims: dict[str, DataFrame], table: str, key: str,
-             label: str, alias: str | None = None) -> DataFrame:
-    """Join one dimension label onto the fact by key (k rows multiply, none gives NULL)."""
-    d = dims[table].select(
-        F.col(key).cast("int").alias(f"_{key}"), F.col(label).alias(alias or label)
-    )
-    return fact.join(d, F.col(key) == F.col(f"_{key}"), "left").drop(f"_{key}")
-
-
-def warehouse_types(fact: DataFrame) -> DataFrame:
-    """Fact columns with warehouse types: keys, year, age and flags smallint."""
-    cols = []
-    for c in FACT_COLUMNS:
-        if c.endswith("key") or c in SKILLS or c in ("companyyearfounded", "companyage"):
-            cols.append(F.col(c).try_cast("smallint").alias(c))
-        else:
-            cols.append(F.col(c))
-    return fact.select(*cols, F.try_to_date(F.col("date"), "MM-dd-yyyy").alias("batch_date"))
-
-
 def jdbc_types(fact: DataFrame) -> DataFrame:
     """Fact columns as the relational export stores them.
 

@@ -11,7 +11,7 @@ from jobmart.plans.batches import write_curated
 from jobmart.session import job_root
 from jobmart.sources import pages as P
 from jobmart.sources.lake import Lake
-from jobmart.sources.landing_files import read_landed, write_day_batches
+from jobmart.sources.landing_files import read_day_batches, read_landed, write_day_batches
 from jobmart.sources.tables import read_dimensions, stored_pages
 from jobmart.vocab import RAW_FIELDS
 
@@ -73,10 +73,7 @@ def land_raw_batches(spark: SparkSession, folder: str, root: str | None = None)
     """
     root = root or job_root(spark, "landing")
     write_day_batches(page_records(spark, folder), root, job_root(spark, "landing-staging"))
-    landed = read_landed(spark, root)
-    return landed.where(F.col("day_text").isNotNull()).select(
-        F.col("day_text").alias("raw_day"), *RAW_FIELDS
-    )
+    return read_day_batches(spark, root)
 
 
 def pages_to_fact(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

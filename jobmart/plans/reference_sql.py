@@ -313,10 +313,6 @@ FROM fact"""
     for i, a in enumerate(SKILLS) for b in SKILLS[i + 1:]))
 
 
-def _skills_unpivot(select: str, id_cols: str, measure: str = "mentions") -> str:
-    return f"({select}) UNPIVOT ({measure} FOR skill IN ({', '.join(SKILLS)}))"
-
-
 SALARY_BY_SKILL_SQL = with_fact("\nUNION ALL\n".join(
     f"""SELECT '{s}' AS skill, count(*) FILTER (WHERE {s} = 1) AS mentions,
        count(averagesalary) FILTER (WHERE {s} = 1) AS salaried_with,

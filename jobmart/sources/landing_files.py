@@ -111,6 +111,8 @@ def register_raw_table(spark: SparkSession, root: str, table: str = "landing.raw
     again replaces the earlier entry.
     """
     files_table = f"{table}_files"
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.', 1)[0]}")
     cols = ", ".join(f"`{f}` STRING" for f in RAW_FIELDS)
     spark.sql(f"DROP TABLE IF EXISTS {files_table}")
     spark.sql(
