@@ -142,3 +142,24 @@ def test_name_form_matches_python(spark):
         while toks and toks[-1] in legal:
             toks.pop()
         assert got[n] == " ".join(toks), n
+
+
+FIELD_TEXT = st.one_of(st.none(), st.text(max_size=30), TEXT)
+
+
+@given(st.lists(st.fixed_dictionaries({f: FIELD_TEXT for f in (
+    "CompanyName", "JobTitle", "JobLocation", "EasyApply", "JobDescription", "JobSalary",
+    "CompanyRating", "CompanySize", "CompanyType", "CompanySector", "CompanyYearFounded",
+    "CompanyIndustry", "CompanyRevenue")}), min_size=1, max_size=40))
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+def test_no_field_value_breaks_the_flow(spark, records):
+    from builders import default_dims, landing_frame, log_rows
+    from jobmart.plans.flow import enriched_from_log, fact_from_log
+
+    log = landing_frame(spark, log_rows(records))
+    enriched = enriched_from_log(log).collect()
+    fact = fact_from_log(log, default_dims(spark)).collect()
+    # the default dimensions hold each label once, so lookups keep the row count
+    assert len(fact) == len(enriched)
+    assert all(r[s] in (0, 1) for r in fact for s in SKILLS)
+    assert all(r.citykey is not None and r.typekey is not None for r in fact)
