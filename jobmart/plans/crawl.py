@@ -90,3 +90,40 @@ def pages_to_fact(spark: SparkSession, folder: str, root: str | None = None) ->
     lake.replace_days(clean, lake.clean_table())
     table = write_curated(lake, read_dimensions(spark, folder), fmt="csv")
     return spark.table(table)
+
+
+def listing_page_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search run: opened listings whose job page agrees with the result listing.
+
+    A listing shown on several result pages, or a job page fetched several times,
+    is first reduced to one row per listing id (the first place it was listed; the
+    latest fetch of its page), so the comparison is a one-to-one join and never
+    pairs every sighting with every fetch. Company names compare on the first line
+    of the page's name block (the rating sits on the second line).
+    """
+    search = stored_pages(spark, folder, "search_pages")
+    listed = P.explode_listings(search).join(
+        search.select("page_id", "search_code", "page_no"), "page_id"
+    ).where(F.col("listing_id").isNotNull())
+    first_seen = listed.groupBy("listing_id").agg(
+        F.min(F.struct("search_code", "page_no", "position", "company", "title",
+                       "location", "salary")).alias("l")
+    ).select("listing_id", "l.*")
+    pages = stored_pages(spark, folder, "posting_pages")
+    fetched = P.extract_posting_fields(pages).join(
+        pages.select("page_id", "listing_id", "fetched_at"), "page_id")
+    latest = fetched.groupBy("listing_id").agg(
+        F.max(F.struct("fetched_at", "page_id", "CompanyName", "JobTitle", "JobLocation",
+                       "JobSalary")).alias("p")
+    ).select("listing_id", "p.*")
+    pairs = first_seen.join(latest, "listing_id")
+    same = {
+        "same_company": F.substring_index("CompanyName", "\n", 1) == F.col("company"),
+        "same_title": F.col("JobTitle") == F.col("title"),
+        "same_location": F.col("JobLocation") == F.col("location"),
+        "same_salary": F.col("JobSalary") == F.col("salary"),
+    }
+    return pairs.groupBy("search_code").agg(
+        F.count(F.lit(1)).alias("opened_listings"),
+        *[F.count_if(c).cast("bigint").alias(n) for n, c in same.items()],
+    )

@@ -86,3 +86,14 @@ def test_jobs_on_stored_pages(spark, small):
     assert all(c.page_count is None or c.page_count > 0 for c in counts)
     listings = crawl.explode_result_listings(spark, small)
     assert listings.where("position < 1").count() == 0
+
+
+def test_listing_page_agreement_counts_each_listing_once(spark, small):
+    from jobmart.plans import crawl
+    rows = crawl.listing_page_agreement(spark, small).collect()
+    coverage = {r.search_code: r for r in crawl.crawl_coverage(spark, small).collect()}
+    for r in rows:
+        assert r.opened_listings == coverage[r.search_code].opened or \
+            r.opened_listings <= coverage[r.search_code].distinct_listings
+        for c in ("same_company", "same_title", "same_location", "same_salary"):
+            assert 0 <= r[c] <= r.opened_listings
