@@ -485,6 +485,79 @@ SELECT period_start, skill, postings, mentions, mentions / postings AS share FRO
 ) UNPIVOT (mentions FOR skill IN ({", ".join(SKILLS)}))
 """)
 
+
+COMPANY_NAME_VARIANTS_SQL = with_fact(r"""
+, names AS (
+  SELECT companyname, count(*) AS n,
+         trim(regexp_replace(' ' || array_to_string(
+              regexp_extract_all(lower(companyname), '[\p{L}\p{N}]+'), ' '),
+              '( (inc|llc|corp|corporation|co|ltd|gmbh))+$', '')) AS form
+  FROM fact GROUP BY companyname
+)
+SELECT companyname, form, count(*) OVER (PARTITION BY form) AS variants,
+       sum(n) OVER (PARTITION BY form) AS postings
+FROM names
+""")
+
+_DIM_KEY_LABEL = (
+    ("dim_cities", "citykey", "cityname"), ("dim_states", "statekey", "statename"),
+    ("dim_size", "sizekey", "size"), ("dim_type", "typekey", "type"),
+    ("dim_revenue", "revenuekey", "revenue"), ("dim_sector", "sectorkey", "sector"),
+    ("dim_industry", "industrykey", "industry"), ("dim_education", "educationkey", "education"),
+    ("dim_experience", "experiencekey", "experience"),
+)
+
+# Dimension files loaded into empty typed tables: every source row once.
+LOAD_DIMENSION_FILES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS SMALLINT) AS key, CAST({lab} AS VARCHAR) AS label FROM {t}"
+    for t, k, lab in _DIM_KEY_LABEL)
+
+_WIDTHS = (
+    ("dim_cities", "citykey", "cityname", 16), ("dim_cities", "citykey", "stateabbrev", 15),
+    ("dim_cities", "citykey", "statename", 20), ("dim_states", "statekey", "statename", 20),
+    ("dim_states", "statekey", "stateabbrev", 15), ("dim_size", "sizekey", "size", 23),
+    ("dim_type", "typekey", "type", 15), ("dim_revenue", "revenuekey", "revenue", 32),
+    ("dim_sector", "sectorkey", "sector", 32), ("dim_industry", "industrykey", "industry", 40),
+    ("dim_education", "educationkey", "education", 15),
+    ("dim_experience", "experiencekey", "experience", 15),
+)
+
+# Stored dimensions hold typed keys, so only text widths can be exceeded.
+DIMENSION_LOAD_ERRORS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key, '{c}' AS column_name, "
+    f"{c} AS value, 'too long' AS reason FROM {t} WHERE length({c}) > {w}"
+    for t, k, c, w in _WIDTHS)
+
+_CURRENT_FILES = """
+WITH latest AS (
+  SELECT source_file, max(landed_at) AS landed_at FROM raw_postings GROUP BY source_file
+), current AS (
+  SELECT DISTINCT ON (r.source_file, r.landed_at, r.record_no) r.*
+  FROM raw_postings r JOIN latest l ON r.source_file = l.source_file AND r.landed_at = l.landed_at
+  WHERE suffix(r.source_file, '.json')
+)
+"""
+
+READ_RAW_LANDING_SQL = _CURRENT_FILES + f"""
+SELECT * FROM (
+  SELECT source_file,
+         CAST(TRY_STRPTIME(nullif(regexp_extract(source_file, 'Raw_([0-9]{{8}})', 1), ''), '%Y%m%d') AS DATE)
+           AS batch_date,
+         {", ".join(f'"{f}"' for f in RAW_FIELDS)}
+  FROM current
+) WHERE batch_date IS NOT NULL
+"""
+
+REGISTER_LANDING_TABLES_SQL = _CURRENT_FILES + f"""
+SELECT {", ".join(
+    (f'CASE WHEN isnan(TRY_CAST("{f}" AS DOUBLE)) THEN NULL ELSE TRY_CAST("{f}" AS DOUBLE) END AS {f.lower()}'
+     if f == "CompanyRating" else
+     f'CASE WHEN regexp_full_match("{f}", \'[0-9]+\') THEN TRY_CAST("{f}" AS BIGINT) END AS {f.lower()}'
+     if f == "CompanyYearFounded" else f'"{f}" AS {f.lower()}')
+    for f in RAW_FIELDS)}
+FROM current
+"""
+
 REFERENCE_SQL = {
     "clean_daily_batches": CLEAN_SQL,
     "enrich_postings": ENRICHED_SQL,
@@ -517,6 +590,7 @@ REFERENCE_SQL = {
     "skill_share_change": SKILL_SHARE_CHANGE_SQL,
     "reconcile_zones": RECONCILE_ZONES_SQL,
     "late_landings": LATE_LANDINGS_SQL,
+    "company_name_variants": COMPANY_NAME_VARIANTS_SQL,
 }
 
 # Jobs whose written and read-back result equals one of the queries above.
@@ -531,4 +605,8 @@ WRITTEN_RESULTS_SQL = {
     "stream_skill_counts": DAILY_SKILL_COUNTS_SQL,
     "stream_cleaning_audit": CLEANING_AUDIT_SQL,
     "merge_company_summary": COMPANY_SUMMARY_SQL,
+    "load_dimension_files": LOAD_DIMENSION_FILES_SQL,
+    "dimension_load_errors": DIMENSION_LOAD_ERRORS_SQL,
+    "read_raw_landing": READ_RAW_LANDING_SQL,
+    "register_landing_tables": REGISTER_LANDING_TABLES_SQL,
 }
