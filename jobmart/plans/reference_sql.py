@@ -242,7 +242,7 @@ WITH named AS (
 ), current AS (
   SELECT DISTINCT ON (f.source_file, f.landed_at, f.record_no) f.*
   FROM files f JOIN latest l ON f.source_file = l.source_file AND f.landed_at = l.landed_at
-), judged AS (
+), flagged AS (
   SELECT batch_date,
          "CompanyName" IS NULL AS no_company,
          "CompanyName" IS NOT NULL AND ("JobTitle" IS NULL OR "JobLocation" IS NULL) AS no_tl,
@@ -262,7 +262,7 @@ SELECT batch_date, count(*) AS records,
        count(*) FILTER (WHERE NOT no_company AND NOT no_tl) AS kept,
        count(*) FILTER (WHERE NOT no_company AND NOT no_tl AND year_bad) AS year_rejected,
        count(*) FILTER (WHERE NOT no_company AND NOT no_tl AND cat_bad) AS category_rejected
-FROM judged GROUP BY batch_date
+FROM flagged GROUP BY batch_date
 """
 
 CHECK_FOREIGN_KEYS_SQL = with_fact("\nUNION ALL\n".join(

@@ -1,6 +1,6 @@
 """Fixed vocabularies, keyword tiers and column orders of the posting model.
 
-Every value here is part of the observable contract of the pipeline: the cleaning
+Every value here is part of the observable behaviour of the pipeline: the cleaning
 step keeps only these category labels, the classifiers match these keywords, and
 loads into the warehouse are positional, so the column orders matter.
 """
