@@ -51,6 +51,21 @@ def _clean_cell(field: str) -> str:
     return f"{value} AS {name}"
 
 
+def _mean(col: str, where: str = "") -> str:
+    """Mean from an exact DECIMAL(38,3) sum, as the jobs compute it."""
+    f = f" FILTER (WHERE {where})" if where else ""
+    return (f"CASE WHEN count({col}){f} > 0 THEN "
+            f"CAST(sum(CAST({col} AS DECIMAL(38,3))){f} AS DOUBLE) / count({col}){f} END")
+
+
+def _median(col: str) -> str:
+    """The middle value, or the mean of the two middle values."""
+    vals = f"list_sort(list({col}) FILTER (WHERE {col} IS NOT NULL))"
+    n = f"count({col})"
+    return (f"CASE WHEN {n} > 0 THEN ({vals}[CAST(floor(({n} + 1) / 2) AS BIGINT)] + "
+            f"{vals}[CAST(floor({n} / 2) + 1 AS BIGINT)]) / 2 END")
+
+
 def _tier(text: str, tiers) -> str:
     whens = " ".join(
         "WHEN " + " OR ".join(f"contains({text}, {_quote(k)})" for k in kws) + f" THEN {_quote(label)}"
@@ -161,16 +176,16 @@ def with_fact(select: str) -> str:
 
 _MONTH = "CAST(date_trunc('month', batch_date) AS DATE)"
 
-COMPANY_SUMMARY_SQL = with_fact("""
+COMPANY_SUMMARY_SQL = with_fact(f"""
 SELECT companyname, count(*) AS postings, count(companyrating) AS rated_postings,
-       avg(companyrating) AS mean_rating, count(averagesalary) AS salaried_postings,
-       avg(averagesalary) AS mean_salary, min(batch_date) AS first_day, max(batch_date) AS last_day
+       {_mean('companyrating')} AS mean_rating, count(averagesalary) AS salaried_postings,
+       {_mean('averagesalary')} AS mean_salary, min(batch_date) AS first_day, max(batch_date) AS last_day
 FROM fact GROUP BY companyname
 """)
 
 SALARY_TREND_SQL = with_fact(f"""
 SELECT {_MONTH} AS period_start, count(*) AS postings, count(averagesalary) AS salaried_postings,
-       min(averagesalary) AS lowest_salary, avg(averagesalary) AS mean_salary,
+       min(averagesalary) AS lowest_salary, {_mean('averagesalary')} AS mean_salary,
        max(averagesalary) AS highest_salary
 FROM fact GROUP BY 1
 """)
@@ -183,16 +198,16 @@ SELECT period_start, skill, postings, mentions, mentions / postings AS share FRO
 ) UNPIVOT (mentions FOR skill IN ({", ".join(SKILLS)}))
 """)
 
-SENIORITY_SALARY_SUMMARY_SQL = with_fact("""
+SENIORITY_SALARY_SUMMARY_SQL = with_fact(f"""
 SELECT x.experience, count(*) AS postings, count(f.averagesalary) AS salaried_postings,
-       avg(f.averagesalary) AS mean_salary
+       {_mean('f.averagesalary')} AS mean_salary
 FROM fact f LEFT JOIN dim_experience x ON x.experiencekey = f.experiencekey
 GROUP BY x.experience
 """)
 
-SLICE_BY_DIMENSIONS_SQL = with_fact("""
+SLICE_BY_DIMENSIONS_SQL = with_fact(f"""
 SELECT s.sector, x.experience, count(*) AS postings, count(f.averagesalary) AS salaried_postings,
-       avg(f.averagesalary) AS mean_salary
+       {_mean('f.averagesalary')} AS mean_salary
 FROM fact f
 LEFT JOIN dim_sector s ON s.sectorkey = f.sectorkey
 LEFT JOIN dim_experience x ON x.experiencekey = f.experiencekey
@@ -295,9 +310,9 @@ LEFT JOIN dim_experience x ON x.experiencekey = f.experiencekey
 GROUP BY d.education
 """)
 
-SALARY_BY_STATE_SQL = with_fact("""
+SALARY_BY_STATE_SQL = with_fact(f"""
 SELECT s.stateabbrev, s.statename, count(*) AS postings, count(f.averagesalary) AS salaried_postings,
-       avg(f.averagesalary) AS mean_salary, median(f.averagesalary) AS median_salary
+       {_mean('f.averagesalary')} AS mean_salary, {_median('f.averagesalary')} AS median_salary
 FROM fact f LEFT JOIN dim_states s ON s.statekey = f.statekey
 GROUP BY s.stateabbrev, s.statename
 """)
@@ -316,9 +331,9 @@ FROM fact"""
 SALARY_BY_SKILL_SQL = with_fact("\nUNION ALL\n".join(
     f"""SELECT '{s}' AS skill, count(*) FILTER (WHERE {s} = 1) AS mentions,
        count(averagesalary) FILTER (WHERE {s} = 1) AS salaried_with,
-       avg(averagesalary) FILTER (WHERE {s} = 1) AS mean_salary_with,
+       {_mean('averagesalary', f'{s} = 1')} AS mean_salary_with,
        count(averagesalary) FILTER (WHERE {s} = 0) AS salaried_without,
-       avg(averagesalary) FILTER (WHERE {s} = 0) AS mean_salary_without
+       {_mean('averagesalary', f'{s} = 0')} AS mean_salary_without
 FROM fact""" for s in SKILLS))
 
 SKILL_DEMAND_BY_STATE_SQL = with_fact(f"""
@@ -339,11 +354,11 @@ FROM (
 ) UNPIVOT INCLUDE NULLS (mentions FOR skill IN ({", ".join(SKILLS)}))
 """)
 
-COMPANY_SALARY_RANK_SQL = with_fact("""
+COMPANY_SALARY_RANK_SQL = with_fact(f"""
 SELECT sector, companyname, salaried_postings, mean_salary,
        CAST(rank() OVER (PARTITION BY sector ORDER BY mean_salary DESC) AS INTEGER) AS rank
 FROM (
-  SELECT s.sector, f.companyname, count(*) AS salaried_postings, avg(f.averagesalary) AS mean_salary
+  SELECT s.sector, f.companyname, count(*) AS salaried_postings, {_mean('f.averagesalary')} AS mean_salary
   FROM fact f LEFT JOIN dim_sector s ON s.sectorkey = f.sectorkey
   WHERE f.averagesalary IS NOT NULL
   GROUP BY s.sector, f.companyname

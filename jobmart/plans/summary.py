@@ -2,8 +2,9 @@
 
 Each processing of a set of days stores, per day and company, that day's
 contribution (postings, rated postings and their rating sum, salaried postings and
-their salary sum). Reprocessing a day replaces its contribution. The summary is
-then upserted by company: only companies whose contributions changed are
+their salary sum; sums are exact decimals, so merging never changes a mean).
+Reprocessing a day replaces its contribution. The summary is then upserted by
+company: only companies whose contributions changed are
 recomputed (from all their days), everything else is carried over, and the result
 becomes a new version of the table.
 """
@@ -24,9 +25,9 @@ CONTRIB_SCHEMA = T.StructType([
     T.StructField("companyname", T.StringType()),
     T.StructField("postings", T.LongType()),
     T.StructField("rated_postings", T.LongType()),
-    T.StructField("rating_sum", T.DoubleType()),
+    T.StructField("rating_sum", T.DecimalType(38, 3)),
     T.StructField("salaried_postings", T.LongType()),
-    T.StructField("salary_sum", T.DoubleType()),
+    T.StructField("salary_sum", T.DecimalType(38, 3)),
     T.StructField("batch_date", T.DateType()),
 ])
 
@@ -39,9 +40,9 @@ def day_contributions(fact: DataFrame) -> DataFrame:
     return fact.groupBy("batch_date", "companyname").agg(
         F.count(F.lit(1)).alias("postings"),
         F.count("companyrating").alias("rated_postings"),
-        F.sum("companyrating").alias("rating_sum"),
+        F.sum(F.col("companyrating").cast("decimal(38,3)")).alias("rating_sum"),
         F.count("averagesalary").alias("salaried_postings"),
-        F.sum("averagesalary").alias("salary_sum"),
+        F.sum(F.col("averagesalary").cast("decimal(38,3)")).alias("salary_sum"),
     ).select(*[f.name for f in CONTRIB_SCHEMA.fields])
 
 
@@ -50,9 +51,11 @@ def summarise(contrib: DataFrame) -> DataFrame:
     return contrib.groupBy("companyname").agg(
         F.sum("postings").cast("bigint").alias("postings"),
         F.sum("rated_postings").cast("bigint").alias("rated_postings"),
-        (F.sum("rating_sum") / F.sum("rated_postings")).alias("mean_rating"),
+        F.when(F.sum("rated_postings") > 0,
+               F.sum("rating_sum").cast("double") / F.sum("rated_postings")).alias("mean_rating"),
         F.sum("salaried_postings").cast("bigint").alias("salaried_postings"),
-        (F.sum("salary_sum") / F.sum("salaried_postings")).alias("mean_salary"),
+        F.when(F.sum("salaried_postings") > 0,
+               F.sum("salary_sum").cast("double") / F.sum("salaried_postings")).alias("mean_salary"),
         F.min("batch_date").alias("first_day"),
         F.max("batch_date").alias("last_day"),
     ).select(*SUMMARY_COLUMNS)
