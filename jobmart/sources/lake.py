@@ -14,6 +14,7 @@ ever deleted.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,21 @@ def _ddl(schema: T.StructType, skip=()) -> str:
     )
 
 
+@contextmanager
+def dynamic_overwrite(spark: SparkSession):
+    """Overwrite only the partitions a write produces, for the duration of the block."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
+        else:
+            spark.conf.unset(key)
+
+
 @dataclass
 class Lake:
     """Paths and table names of one lake root."""
@@ -163,7 +179,9 @@ class Lake:
         if stale:
             present = {r[0] for r in rows.select("batch_date").distinct().collect()}
             stale = stale - present
-        out.write.insertInto(table, overwrite=True)
+        # Only the days present are replaced, whatever the session's default mode.
+        with dynamic_overwrite(self.spark):
+            out.write.insertInto(table, overwrite=True)
         schema = self.spark.table(table).schema
         no_rows = ", ".join(
             f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"

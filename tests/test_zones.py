@@ -92,3 +92,17 @@ def test_land_raw_batches_round_trip(spark, small):
     first = glob.glob(f"{root}/Raw_*/*.json")[0]
     rec = json.loads(open(first, encoding="utf-8").readline())
     assert set(rec) == set(P.RAW_FIELDS)
+
+
+def test_day_replacement_does_not_depend_on_session_mode(spark):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        lake = Lake(spark, tempfile.mkdtemp(prefix="lake-"))
+        day1 = log_rows([{"JobTitle": "a"}], "landing/q/Raw_20230719.json")
+        day2 = log_rows([{"JobTitle": "b"}], "landing/q/Raw_20230720.json")
+        write_clean_zone(lake, landing_frame(spark, day1 + day2))
+        d1 = dt.date(2023, 7, 19)
+        write_clean_zone(lake, landing_frame(spark, day1 + day2), d1, d1)
+        assert spark.table("clean.postings").count() == 2
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
