@@ -102,7 +102,10 @@ WHERE "CompanyName" IS NOT NULL AND "JobTitle" IS NOT NULL AND "JobLocation" IS
 _SALARY = ("replace(split_part(replace(replace(jobsalary, 'Employer Provided Salary:', ''), "
            "' (Jobboard est.)', ''), ' Per Hour', 1), '$', '')")
 
-ENRICHED_SQL = f"""
+def _enriched_sql(keep_commas: bool = False) -> str:
+    name = ("trim(split_part(companyname, chr(10), 1), ' ')" if keep_commas else
+            "trim(replace(split_part(companyname, chr(10), 1), ',', ''), ' ')")
+    return f"""
 WITH clean AS ({CLEAN_SQL}),
 s AS (
   SELECT *, trim(split_part({_SALARY}, ' - ', 1), ' ') AS lo_text,
@@ -111,7 +114,7 @@ s AS (
   FROM clean
 )
 SELECT date,
-       trim(replace(split_part(companyname, chr(10), 1), ',', ''), ' ') AS companyname,
+       {name} AS companyname,
        companyrating, companyrevenue, companysector, companyindustry, companysize,
        trim(string_split(companytype, ' - ')[-1], ' ') AS companytype,
        companyyearfounded, easyapply,
@@ -128,6 +131,9 @@ SELECT date,
 FROM s
 """
 
+
+ENRICHED_SQL = _enriched_sql()
+
 # (dimension, key, label, enriched column, falls back to 'Other / Unknown')
 _LOOKUPS = (
     ("dim_cities", "citykey", "cityname", "jobcity", True),
@@ -153,8 +159,9 @@ def _lookup_joins() -> str:
     return "\n".join(out)
 
 
-FACT_SQL = f"""
-WITH e AS ({ENRICHED_SQL})
+def _fact_sql(keep_commas: bool = False) -> str:
+    return f"""
+WITH e AS ({_enriched_sql(keep_commas)})
 SELECT e.date, coalesce(e.companyname, 'Other / Unknown') AS companyname, e.companyrating,
        CAST(j5.revenuekey AS INTEGER) AS revenuekey, CAST(j3.sectorkey AS INTEGER) AS sectorkey,
        CAST(j4.industrykey AS INTEGER) AS industrykey, CAST(j2.sizekey AS INTEGER) AS sizekey,
@@ -169,6 +176,12 @@ FROM e
 """
 
 
+FACT_SQL = _fact_sql()
+
+# The first curated variant keeps commas in company names.
+FACT_KEEPING_COMMAS_SQL = _fact_sql(keep_commas=True)
+
+
 def with_fact(select: str) -> str:
     """A query over the fact, given as the CTE ``fact``."""
     return f"WITH fact AS ({FACT_SQL})\n{select}"
@@ -611,6 +624,7 @@ REFERENCE_SQL = {
 # Jobs whose written and read-back result equals one of the queries above.
 WRITTEN_RESULTS_SQL = {
     "curate_daily_batches": FACT_SQL,
+    "curate_daily_parquet": FACT_KEEPING_COMMAS_SQL,
     "backfill_history": WAREHOUSE_FACT_SQL,
     "load_fact_from_curated": WAREHOUSE_FACT_SQL,
     "stream_raw_to_clean": CLEAN_SQL,
