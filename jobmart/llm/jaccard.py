@@ -15,15 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.components import connected_components, kept
+from jobmart.llm.marks import marked, marks_of
 from jobmart.llm.texts import map_texts, mix, shingles_of, words_of
 
 WIDTH = 5
 SIMILAR = 80  # percent of the union that the intersection must reach
-BITMAP_BITS = 1 << 24  # 2 MB: the most that the driver and each task hold of the candidates
 EMPTY = np.uint64(0x1F83D9ABFB41BD6B)
 
 
@@ -172,51 +172,46 @@ def _similar_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
         keys.withColumn("lead", F.first("set_id").over(bucket)).withColumn("last", F.max("set_id").over(whole))
         .where("lead < last").select("key", "set_id", "lead").distinct()
     )
-    sets = kept(_candidate_sets(texts, shared))
     # First each set with one leader, which joins most groups; then whatever is still apart.
-    first = shared.where("lead < set_id").groupBy("set_id").agg(F.min("lead").alias("a")).select("a", F.col("set_id").alias("b"))
-    links = kept(_verified(first, sets))
+    first = shared.where("lead < set_id").groupBy("set_id").agg(F.min("lead").alias("lead"))
+    first = first.union(first.select("lead", "lead")).distinct()
+    group = Window.partitionBy("lead").orderBy("set_id")  # the leader is the smallest
+    met = _with_shingles(texts, first).withColumn("of_lead", F.first("shingles").over(group)).where("lead < set_id")
+    links = kept(met.where(_similar("shingles", "of_lead")).select(F.col("lead").alias("a"), F.col("set_id").alias("b")))
     part = connected_components(links).withColumnRenamed("node", "set_id")
     placed = shared.select("key", "set_id").join(part, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     span = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = placed.join(span, "key").join(sets.select("set_id", F.size("shingles").alias("n")), "set_id")
+    apart = placed.join(span, "key").join(nodes.groupBy("set_id").agg(F.first("n_shingles").alias("n")), "set_id")
     a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "component", "n"))) for x in "ab")
-    pairs = (
+    pairs = kept(
         a.join(b, "key").where(f"component_a < component_b and 100 * least(n_a, n_b) >= {SIMILAR} * greatest(n_a, n_b)")
         .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
     )
-    return links.union(_verified(pairs, sets))
+    if pairs.isEmpty():
+        return links
+    sets = kept(_with_shingles(texts, pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")))
+    of_a, of_b = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    return links.union(pairs.join(of_a, "a").join(of_b, "b").where(_similar("of_a", "of_b")).select("a", "b"))
 
 
-def _candidate_sets(texts: DataFrame, shared: DataFrame) -> DataFrame:
-    """The shingles of each set that shares a key: set_id, shingles.
+def _similar(a: str, b: str) -> Column:
+    both = F.size(F.array_intersect(a, b))
+    return 100 * both >= SIMILAR * (F.size(a) + F.size(b) - both)
 
-    A bitmap of fixed size keeps most other documents out of the shuffle; the join with
-    the names then is exact.
+
+def _with_shingles(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows of ``names`` with the shingles of their set_id.
+
+    A bitmap of fixed size keeps most other documents out of the shuffle, and equal sets
+    are made one before it; the join with the names then is exact.
     """
-    names = shared.select("set_id").distinct()
-    slot = F.pmod(F.col("set_id"), F.lit(BITMAP_BITS)) + 1  # Spark counts positions from 1
-    blocks = names.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
-    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for at, bits in blocks:  # at most BITMAP_BITS / 32768 rows
-        bitmap[(at - 1) * 4096 : at * 4096] = np.frombuffer(bits, np.uint8)
-    held = texts.sparkSession.sparkContext.broadcast(bitmap)
+    held = marks_of(names.select("set_id"))
 
     def wanted(batch: pa.RecordBatch) -> dict:
         sets = {_name(s): s for s in _sets(batch)}
-        rows = [(k, s) for k, s in sets.items() if k and held.value[k % BITMAP_BITS // 8] >> (k % 8) & 1]
-        return {"set_id": [k for k, _ in rows], "shingles": [s.view(np.int64) for _, s in rows]}
+        names = np.array(list(sets), np.int64)
+        names = names[marked(held.value, names)].tolist()
+        return {"set_id": names, "shingles": [sets[k].view(np.int64) for k in names]}
 
     sets = map_texts(texts, wanted, "set_id long, shingles array<long>")
-    return sets.join(names, "set_id", "leftsemi").dropDuplicates(["set_id"])
-
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are similar, by their whole shingles."""
-    a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(a, "a").join(b, "b").withColumn("both", both)
-        .where(f"100 * both >= {SIMILAR} * (size(of_a) + size(of_b) - both)").select("a", "b")
-    )
+    return sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")).join(names, "set_id")
