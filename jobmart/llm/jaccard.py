@@ -25,6 +25,7 @@ from jobmart.llm.texts import map_texts, mix, shingles_of, words_of
 WIDTH = 5
 SIMILAR = 80  # percent of the union that the intersection must reach
 EMPTY = np.uint64(0x1F83D9ABFB41BD6B)
+CELLS = 256  # of a set's profile: how many of its shingles fall into each
 
 
 class Pool(NamedTuple):
@@ -127,7 +128,8 @@ def _name(shingles: np.ndarray) -> int:
 
 def _describe(batch: pa.RecordBatch) -> dict:
     sets = _sets(batch)
-    return {"doc_id": batch.column("doc_id"), "n_shingles": [len(s) for s in sets], "set_id": [_name(s) for s in sets]}
+    profiles = [np.minimum(np.bincount(s.view(np.int64) & (CELLS - 1), minlength=CELLS), 255).astype(np.uint8).tobytes() for s in sets]
+    return {"doc_id": batch.column("doc_id"), "n_shingles": [len(s) for s in sets], "set_id": [_name(s) for s in sets], "profile": profiles}
 
 
 def _index(batch: pa.RecordBatch) -> dict:
@@ -154,7 +156,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     large group of near copies never gives all its pairs, and no link is missed.
     """
     texts = documents.select("doc_id", "text")
-    nodes = kept(map_texts(texts, _describe, "doc_id long, n_shingles long, set_id long"))
+    nodes = kept(map_texts(texts, _describe, "doc_id long, n_shingles long, set_id long, profile binary"))
     links = _similar_sets(texts, nodes)
     component = connected_components(links).withColumnRenamed("node", "set_id")
     placed = nodes.join(component, "set_id", "left").withColumn("root", F.coalesce("component", "set_id"))
@@ -174,6 +176,7 @@ def _similar_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     # First each set with one leader, which joins most groups; then whatever is still apart.
     first = shared.where("lead < set_id").groupBy("set_id").agg(F.min("lead").alias("lead"))
+    first = kept(_plausible(first.select(F.col("lead").alias("a"), F.col("set_id").alias("b")), nodes)).select(F.col("b").alias("set_id"), F.col("a").alias("lead"))
     first = first.union(first.select("lead", "lead")).distinct()
     group = Window.partitionBy("lead").orderBy("set_id")  # the leader is the smallest
     met = _with_shingles(texts, first).withColumn("of_lead", F.first("shingles").over(group)).where("lead < set_id")
@@ -181,12 +184,10 @@ def _similar_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     part = connected_components(links).withColumnRenamed("node", "set_id")
     placed = shared.select("key", "set_id").join(part, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     span = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = placed.join(span, "key").join(nodes.groupBy("set_id").agg(F.first("n_shingles").alias("n")), "set_id")
-    a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "component", "n"))) for x in "ab")
-    pairs = kept(
-        a.join(b, "key").where(f"component_a < component_b and 100 * least(n_a, n_b) >= {SIMILAR} * greatest(n_a, n_b)")
-        .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
-    )
+    apart = placed.join(span, "key")
+    a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "component"))) for x in "ab")
+    pairs = a.join(b, "key").where("component_a < component_b").select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+    pairs = kept(_plausible(pairs, nodes))
     if pairs.isEmpty():
         return links
     sets = kept(_with_shingles(texts, pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")))
@@ -194,6 +195,25 @@ def _similar_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return links.union(pairs.join(of_a, "a").join(of_b, "b").where(_similar("of_a", "of_b")).select("a", "b"))
 
 
+def _plausible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may be similar by their profiles alone.
+
+    Two sets differ in at least as many shingles as their profiles do, cell by cell, so no
+    similar pair is lost, and the shingles of most others needn't be fetched.
+    """
+    profiles = nodes.where("set_id <> 0").groupBy("set_id").agg(F.first("profile").alias("profile"), F.first("n_shingles").alias("n"))
+    of_a, of_b = (profiles.select(F.col("set_id").alias(x), F.col("profile").alias(f"profile_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+
+    def near(batches):
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(f"profile_{x}").to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16) for x in "ab")
+            size = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            keep = (100 + SIMILAR) * np.abs(a - b).sum(axis=1, dtype=np.int64) <= (100 - SIMILAR) * size
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "profile_a", "profile_b", "n_a", "n_b").mapInArrow(near, "a long, b long")
+
+
 def _similar(a: str, b: str) -> Column:
     both = F.size(F.array_intersect(a, b))
     return 100 * both >= SIMILAR * (F.size(a) + F.size(b) - both)

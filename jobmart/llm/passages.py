@@ -13,49 +13,48 @@ from jobmart.llm.texts import map_texts, mix, shingles_of, words_of
 
 WORDS, WIDTH, SIMILAR = 50, 5, 0.8
 SHORTEST = WORDS - WIDTH + 1  # in shingles
-HASHES = 3
+HASHES, AGREE = 4, 2  # hashes, and how many must bring two documents together
 GAP = 2 * WIDTH  # shingles that two changed words can break, between parts of one passage
 
 
-def compact_windows(values: np.ndarray) -> list[int]:
-    """Positions of the least value of every window of SHORTEST or more values.
+def compact_windows(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Positions in texts end to end of the least value of some window of SHORTEST values.
 
-    They are the nodes of the Cartesian tree whose range is that long; each stands for all
-    windows in its range that hold it. Of equal least values close together one is enough.
+    These are the nodes of each text's Cartesian tree whose range is that long; each stands
+    for all windows in its range that hold it. Of equal least values close together one in
+    SHORTEST is enough.
     """
-    found, ranges = [], [(0, len(values))]
-    while ranges:
-        a, b = ranges.pop()
-        if b - a < SHORTEST:
-            continue
-        part = values[a:b]
-        at = np.flatnonzero(part == part.min()) + a
-        last = -SHORTEST
-        for x in at.tolist():
-            if x - last >= SHORTEST:
-                found.append(x)
-                last = x
-        cuts = np.concatenate([[a - 1], at, [b]])
-        for i in np.flatnonzero(np.diff(cuts) > SHORTEST):
-            ranges.append((int(cuts[i]) + 1, int(cuts[i + 1])))
-    return found
+    if len(values) < SHORTEST:
+        return np.zeros(0, np.int64)
+    least = _sliding(np.minimum, values)  # of the window that begins at each place
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(len(values))
+    least[left[: len(least)] < SHORTEST] = 0  # it would go on in the next text
+    pad = np.zeros(SHORTEST - 1, values.dtype)
+    found = np.flatnonzero((_sliding(np.maximum, np.concatenate([pad, least, pad])) == values) & (values > 0))
+    new = np.append(True, (values[found[1:]] != values[found[:-1]]) | (np.diff(found) >= SHORTEST))[: len(found)]
+    begin = found[np.maximum.accumulate(np.where(new, np.arange(len(found)), 0))] if len(found) else found
+    step = (found - begin) // SHORTEST
+    return found[new | np.append(False, step[1:] != step[:-1])[: len(found)]]
+
+
+def _sliding(best: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The least or greatest of every SHORTEST neighbours, from spans that double."""
+    span = 1
+    while 2 * span <= SHORTEST:
+        values, span = best(values[:-span], values[span:]), 2 * span
+    rest = SHORTEST - span
+    return best(values[:-rest], values[rest:]) if rest else values
 
 
 def _windows(batch: pa.RecordBatch) -> dict:
     values, first = shingles_of(words_of(batch.column("text")), WIDTH)
-    keys, docs, places = [], [], []
-    for salt in range(HASHES):
-        hashed = mix(values, 11 + salt)
-        for doc, a, b in zip(batch.column("doc_id").to_pylist(), first[:-1], first[1:], strict=True):
-            if b - a >= SHORTEST:
-                at = np.array(compact_windows(hashed[a:b]), np.int32)
-                keys.append(hashed[a:b][at])
-                docs.append(np.full(len(at), doc))
-                places.append(at)
-    return {
-        "key": np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64),
-        "doc_id": np.concatenate([*docs, np.zeros(0, np.int64)]), "at": np.concatenate([*places, np.zeros(0, np.int32)]),
-    }
+    docs, parts = batch.column("doc_id").to_numpy(), []
+    for number in range(HASHES):
+        hashed = mix(values, 11 + number)
+        at = compact_windows(hashed, first)
+        text = np.searchsorted(first, at, side="right") - 1
+        parts.append((hashed[at].view(np.int64), np.full(len(at), 1 << number), docs[text], at - first[text]))
+    return dict(zip(("key", "hash", "doc_id", "at"), map(np.concatenate, zip(*parts, strict=True)), strict=True))
 
 
 def _around(shared: np.ndarray, at: int) -> tuple[int, int]:
@@ -108,18 +107,19 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     and similarity; a document with no such passage has no row, nor has a null, empty or
     short text. An empty table gives an empty result.
 
-    Windows with the same least hash meet under a key. In each key the occurrences are
-    compared with the first one alone, so a passage in many documents costs one comparison
-    for each. A passage whose least shingle is also common elsewhere is found by another of
-    the hashes.
+    Windows with the same least hash meet under a key, and documents that two or more
+    hashes bring together are compared. In each key the occurrences meet the first one
+    alone, so a passage in many documents costs one comparison for each. A passage whose
+    least shingle is also common elsewhere is found by the other hashes.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    windows = map_texts(texts, _windows, "key long, doc_id long, at int")
+    windows = map_texts(texts, _windows, "key long, hash int, doc_id long, at int")
     lead = F.first(F.struct("doc_id", "at")).over(Window.partitionBy("key").orderBy("doc_id", "at"))
     met = windows.withColumn("lead", lead).where("doc_id <> lead.doc_id")
     pairs = kept(
         met.groupBy("doc_id", F.col("lead.doc_id").alias("source_id"))
-        .agg(F.collect_set(F.struct("at", F.col("lead.at").alias("source_at"))).alias("meets"))
+        .agg(F.collect_set(F.struct("at", F.col("lead.at").alias("source_at"))).alias("meets"), F.bit_or("hash").alias("hashes"))
+        .where(F.bit_count("hashes") >= AGREE).drop("hashes")
     )
     held = marks_of(pairs.select("doc_id").union(pairs.select("source_id")).distinct())
 

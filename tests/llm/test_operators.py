@@ -126,3 +126,13 @@ def test_empty_tables(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(vectors, F.lit(True)).count() == 0
     assert licences.find_licences(empty, licences.known_licences(spark)).count() == 0
+
+
+def test_compact_windows_are_the_minima_of_all_windows():
+    draw = np.random.default_rng(6)
+    sizes = [0, 10, 46, 47, 300, 0, 120]
+    values = draw.permutation(np.arange(1, sum(sizes) + 1)).astype(np.uint64)
+    first = np.append(0, np.cumsum(sizes))
+    wanted = {a + i + int(np.argmin(values[a + i : a + i + 46])) for a, n in zip(first, sizes) for i in range(n - 45)}
+    assert passages.compact_windows(values, first).tolist() == sorted(wanted)
+    assert passages.compact_windows(np.full(200, 5, np.uint64), np.array([0, 200])).tolist() == [0, 46, 92, 138, 184]
