@@ -25,6 +25,7 @@ from jobmart.llm.texts import map_texts, mix, shingles_of, words_of
 WIDTH = 5
 SIMILAR = 80  # percent of the union that the intersection must reach
 EMPTY = np.uint64(0x1F83D9ABFB41BD6B)
+LEADERS = 6  # that a set is compared with before all that are still apart
 CELLS = 256  # of a set's profile: how many of its shingles fall into each
 
 
@@ -174,8 +175,11 @@ def _similar_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
         keys.withColumn("lead", F.first("set_id").over(bucket)).withColumn("last", F.max("set_id").over(whole))
         .where("lead < last").select("key", "set_id", "lead").distinct()
     )
-    # First each set with one leader, which joins most groups; then whatever is still apart.
-    first = shared.where("lead < set_id").groupBy("set_id").agg(F.min("lead").alias("lead"))
+    # First each set with the few leaders that most of its keys have, which joins most groups;
+    # then whatever is still apart.
+    most = Window.partitionBy("set_id").orderBy(F.desc("count"), "lead")
+    agreed = shared.where("lead < set_id").groupBy("set_id", "lead").count().withColumn("place", F.row_number().over(most))
+    first = agreed.where(F.col("place") <= LEADERS).select("set_id", "lead")
     first = kept(_plausible(first.select(F.col("lead").alias("a"), F.col("set_id").alias("b")), nodes)).select(F.col("b").alias("set_id"), F.col("a").alias("lead"))
     first = first.union(first.select("lead", "lead")).distinct()
     group = Window.partitionBy("lead").orderBy("set_id")  # the leader is the smallest
