@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import first_token, last_token
+from jobmart.functions.text import first_token, last_token, to_number
 from jobmart.vocab import HOURS_PER_YEAR, SALARY_LABELS
 
 
@@ -31,8 +31,8 @@ def salary_core(c: Column) -> Column:
 
 def annual_bound(bound: Column) -> Column:
     """One bound in dollars per year, by the K / hourly rule."""
-    thousands = F.replace(bound, F.lit("K"), F.lit("000")).try_cast("double")
-    hourly = bound.try_cast("double") * F.lit(HOURS_PER_YEAR)
+    thousands = to_number(F.replace(bound, F.lit("K"), F.lit("000")))
+    hourly = to_number(bound) * F.lit(HOURS_PER_YEAR)
     return F.when(bound.endswith("K"), thousands).otherwise(hourly)
 
 

@@ -58,6 +58,6 @@ def last_token(c: Column, sep: str) -> Column:
 
 
 def to_number(c: Column) -> Column:
-    """Parse text as a double; unparseable text and NaN give NULL."""
+    """Parse text as a double; unparseable text, NaN and infinities give NULL."""
     d = c.try_cast("double")
-    return F.when(~F.isnan(d), d)
+    return F.when(F.abs(d) < float("inf"), d)

@@ -87,13 +87,13 @@ class CompanySummary:
         self.lake.replace_days(new, self.contrib_table, days)
         affected = self.spark.read.parquet(affected_path)
         contrib = self.spark.table(self.contrib_table)
-        recomputed = summarise(contrib.join(affected, "companyname", "left_semi"))
         if self.version_path is not None:
+            recomputed = summarise(contrib.join(affected, "companyname", "left_semi"))
             kept = self.spark.read.parquet(self.version_path).join(
                 affected, "companyname", "left_anti")
             merged = kept.unionByName(recomputed)
-        else:
-            merged = recomputed
+        else:  # a new process: every day stored so far counts
+            merged = summarise(contrib)
         path = f"{self.root}/summary/v-{uuid.uuid4().hex}"
         merged.write.parquet(path)
         self.version_path = path

@@ -53,8 +53,9 @@ WAREHOUSE_SCHEMA = T.StructType(
 )
 
 # CSV dialect of the curated files: header, RFC 4180 quoting, and NULL written as
-# \N so that an empty string and a missing value stay apart.
-CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "escape": '"', "quote": '"'}
+# \N so that an empty string and a missing value stay apart. Fields may hold line breaks.
+CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "escape": '"', "quote": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def ensure_zones(spark: SparkSession, names=ZONES) -> None:
@@ -262,7 +263,7 @@ def load_parquet_files(spark: SparkSession, path, table: str = "warehouse.fact")
     ``batch_date`` comes from each row's ``date`` (``MM-dd-yyyy``).
     """
     rows = spark.read.parquet(*([path] if isinstance(path, str) else path))
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name)
+    cols = [F.col(f.name).try_cast(f.dataType).alias(f.name)
             for f in WAREHOUSE_SCHEMA.fields if f.name != "batch_date"]
     rows.select(*cols, F.try_to_date(F.col("date"), "MM-dd-yyyy").alias("batch_date")) \
         .write.insertInto(table)
