@@ -38,19 +38,13 @@ ATTRIBUTES = {
 }
 
 
-# Money and ratings are summed as exact decimals, so a mean does not depend on the
-# order in which partial sums meet (three decimals hold every salary the parser
-# produces: hourly figures have cents and a midpoint adds one more digit).
-MONEY = "decimal(38,3)"
-
-
-def _exact_sum(c):
-    """Order-independent sum of a double column (NULL when no values)."""
-    return F.sum(F.col(c).cast(MONEY) if isinstance(c, str) else c.cast(MONEY))
+def _total(c):
+    """Sum of a column as doubles (NULL when no values)."""
+    return F.sum((F.col(c) if isinstance(c, str) else c).cast("double"))
 
 
 def _mean(total, count):
-    """Mean from an exact decimal sum and a count; NULL when the count is 0."""
+    """Mean from a sum and a count; NULL when the count is 0."""
     return F.when(count > 0, total.cast("double") / count)
 
 
@@ -107,9 +101,9 @@ def company_summary(fact: DataFrame) -> DataFrame:
     return fact.groupBy("companyname").agg(
         F.count(F.lit(1)).alias("postings"),
         F.count("companyrating").alias("rated_postings"),
-        _mean(_exact_sum("companyrating"), F.count("companyrating")).alias("mean_rating"),
+        _mean(_total("companyrating"), F.count("companyrating")).alias("mean_rating"),
         F.count(SAL).alias("salaried_postings"),
-        _mean(_exact_sum(SAL), F.count(SAL)).alias("mean_salary"),
+        _mean(_total(SAL), F.count(SAL)).alias("mean_salary"),
         F.min("batch_date").alias("first_day"),
         F.max("batch_date").alias("last_day"),
     )
@@ -147,7 +141,7 @@ def company_salary_rank(fact: DataFrame, dims: dict[str, DataFrame],
                         min_salaried: int = 5) -> DataFrame:
     """Companies ranked by mean salary within their sector (enough salaried rows only)."""
     partial = fact.where(F.col(SAL).isNotNull()).groupBy("sectorkey", "companyname").agg(
-        F.count(F.lit(1)).alias("_n"), _exact_sum(SAL).alias("_s")
+        F.count(F.lit(1)).alias("_n"), _total(SAL).alias("_s")
     )
     per = with_labels(partial, dims, ["sector"]).groupBy("sector", "companyname").agg(
         F.sum("_n").cast("bigint").alias("salaried_postings"),
@@ -213,7 +207,7 @@ def salary_trend(fact: DataFrame, grain: str = "month") -> DataFrame:
         F.count(F.lit(1)).alias("postings"),
         F.count(SAL).alias("salaried_postings"),
         F.min(SAL).alias("lowest_salary"),
-        _mean(_exact_sum(SAL), F.count(SAL)).alias("mean_salary"),
+        _mean(_total(SAL), F.count(SAL)).alias("mean_salary"),
         F.max(SAL).alias("highest_salary"),
     )
 
@@ -332,9 +326,9 @@ def salary_by_skill(fact: DataFrame) -> DataFrame:
         aggs += [
             _sum_long(F.col(s)).alias(f"{s}_m"),
             F.count(F.when(on, F.col(SAL))).alias(f"{s}_nw"),
-            _mean(_exact_sum(F.when(on, F.col(SAL))), F.count(F.when(on, F.col(SAL)))).alias(f"{s}_mw"),
+            _mean(_total(F.when(on, F.col(SAL))), F.count(F.when(on, F.col(SAL)))).alias(f"{s}_mw"),
             F.count(F.when(off, F.col(SAL))).alias(f"{s}_no"),
-            _mean(_exact_sum(F.when(off, F.col(SAL))), F.count(F.when(off, F.col(SAL)))).alias(f"{s}_mo"),
+            _mean(_total(F.when(off, F.col(SAL))), F.count(F.when(off, F.col(SAL)))).alias(f"{s}_mo"),
         ]
     return fact.agg(*aggs).select(_skill_rows(lambda s: [
         ("mentions", F.col(f"{s}_m")),
@@ -384,7 +378,7 @@ def slice_by_dimensions(fact: DataFrame, dims: dict[str, DataFrame],
     """Postings, salaried postings and mean salary by any dimension attributes."""
     by = list(by)
     partial = fact.groupBy(*keys_of(by)).agg(
-        F.count(F.lit(1)).alias("_n"), F.count(SAL).alias("_ns"), _exact_sum(SAL).alias("_s")
+        F.count(F.lit(1)).alias("_n"), F.count(SAL).alias("_ns"), _total(SAL).alias("_s")
     )
     return with_labels(partial, dims, by).groupBy(*by).agg(
         F.sum("_n").cast("bigint").alias("postings"),
@@ -425,7 +419,7 @@ def salary_by_state(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     attrs = ["stateabbrev", "statename"]
     counts = with_labels(
         fact.groupBy("statekey").agg(
-            F.count(F.lit(1)).alias("_n"), F.count(SAL).alias("_ns"), _exact_sum(SAL).alias("_s")
+            F.count(F.lit(1)).alias("_n"), F.count(SAL).alias("_ns"), _total(SAL).alias("_s")
         ), dims, attrs,
     ).groupBy(*attrs).agg(
         F.sum("_n").cast("bigint").alias("postings"),

@@ -2,7 +2,7 @@
 
 Each processing of a set of days stores, per day and company, that day's
 contribution (postings, rated postings and their rating sum, salaried postings and
-their salary sum; sums are exact decimals, so merging never changes a mean).
+their salary sum; sums are doubles, so no digit is cut).
 Reprocessing a day replaces its contribution. The summary is then upserted by
 company: only companies whose contributions changed are
 recomputed (from all their days), everything else is carried over, and the result
@@ -25,9 +25,9 @@ CONTRIB_SCHEMA = T.StructType([
     T.StructField("companyname", T.StringType()),
     T.StructField("postings", T.LongType()),
     T.StructField("rated_postings", T.LongType()),
-    T.StructField("rating_sum", T.DecimalType(38, 3)),
+    T.StructField("rating_sum", T.DoubleType()),
     T.StructField("salaried_postings", T.LongType()),
-    T.StructField("salary_sum", T.DecimalType(38, 3)),
+    T.StructField("salary_sum", T.DoubleType()),
     T.StructField("batch_date", T.DateType()),
 ])
 
@@ -40,9 +40,9 @@ def day_contributions(fact: DataFrame) -> DataFrame:
     return fact.groupBy("batch_date", "companyname").agg(
         F.count(F.lit(1)).alias("postings"),
         F.count("companyrating").alias("rated_postings"),
-        F.sum(F.col("companyrating").cast("decimal(38,3)")).alias("rating_sum"),
+        F.sum(F.col("companyrating")).alias("rating_sum"),
         F.count("averagesalary").alias("salaried_postings"),
-        F.sum(F.col("averagesalary").cast("decimal(38,3)")).alias("salary_sum"),
+        F.sum(F.col("averagesalary")).alias("salary_sum"),
     ).select(*[f.name for f in CONTRIB_SCHEMA.fields])
 
 
