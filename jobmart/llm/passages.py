@@ -4,57 +4,57 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.components import kept
+from jobmart.llm.components import stored
 from jobmart.llm.marks import marked, marks_of
-from jobmart.llm.texts import map_texts, mix, shingles_of, words_of
+from jobmart.llm.texts import map_rows, map_texts, mix, raw_bytes, shingles_of, words_of
 
 WORDS, WIDTH, SIMILAR = 50, 5, 0.8
 SHORTEST = WORDS - WIDTH + 1  # in shingles
-HASHES, AGREE = 4, 2  # hashes, and how many must bring two documents together
+PAIRS = 2  # of hashes; windows meet where both hashes of a pair agree
 GAP = 2 * WIDTH  # shingles that two changed words can break, between parts of one passage
+REACH = SHORTEST + GAP  # how far a passage may go on beyond its last meeting
+BLOCK = 64
 
 
-def compact_windows(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Positions in texts end to end of the least value of some window of SHORTEST values.
+def compact_windows(one: np.ndarray, two: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where texts end to end have new least values of two hashes, and a key for each such pair.
 
-    These are the nodes of each text's Cartesian tree whose range is that long; each stands
-    for all windows in its range that hold it. Of equal least values close together one in
-    SHORTEST is enough.
+    Over all windows of SHORTEST values, a hash's least values are the nodes of each text's
+    Cartesian tree whose range is that long; a node stands for all windows in its range that
+    hold it. The windows in the ranges of a node of each hash share a key. The place given is
+    that of the first hash's least value.
     """
-    if len(values) < SHORTEST:
-        return np.zeros(0, np.int64)
-    least = _sliding(np.minimum, values)  # of the window that begins at each place
-    left = np.repeat(first[1:], np.diff(first)) - np.arange(len(values))
-    least[left[: len(least)] < SHORTEST] = 0  # it would go on in the next text
-    pad = np.zeros(SHORTEST - 1, values.dtype)
-    found = np.flatnonzero((_sliding(np.maximum, np.concatenate([pad, least, pad])) == values) & (values > 0))
-    new = np.append(True, (values[found[1:]] != values[found[:-1]]) | (np.diff(found) >= SHORTEST))[: len(found)]
-    begin = found[np.maximum.accumulate(np.where(new, np.arange(len(found)), 0))] if len(found) else found
-    step = (found - begin) // SHORTEST
-    return found[new | np.append(False, step[1:] != step[:-1])[: len(found)]]
-
-
-def _sliding(best: np.ufunc, values: np.ndarray) -> np.ndarray:
-    """The least or greatest of every SHORTEST neighbours, from spans that double."""
+    if len(one) < SHORTEST:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    least, other = _sliding(one), _sliding(two)  # of the window that begins at each place
+    new = np.append(True, (least[1:] != least[:-1]) | (other[1:] != other[:-1]))
+    new[first[first < len(new)]] = True
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(len(one))
+    begin = np.flatnonzero(new & (left[: len(new)] >= SHORTEST))  # else it would go on in the next text
+    at = begin + np.lib.stride_tricks.sliding_window_view(one, SHORTEST)[begin].argmin(axis=1)
+    return at, mix(least[begin] ^ mix(other[begin], 5))
+
+
+def _sliding(values: np.ndarray) -> np.ndarray:
+    """The least of every SHORTEST neighbours, from spans that double."""
     span = 1
     while 2 * span <= SHORTEST:
-        values, span = best(values[:-span], values[span:]), 2 * span
+        values, span = np.minimum(values[:-span], values[span:]), 2 * span
     rest = SHORTEST - span
-    return best(values[:-rest], values[rest:]) if rest else values
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
 def _windows(batch: pa.RecordBatch) -> dict:
     values, first = shingles_of(words_of(batch.column("text")), WIDTH)
     docs, parts = batch.column("doc_id").to_numpy(), []
-    for number in range(HASHES):
-        hashed = mix(values, 11 + number)
-        at = compact_windows(hashed, first)
+    for number in range(PAIRS):
+        at, key = compact_windows(mix(values, 11 + number), mix(values, 31 + number), first)
         text = np.searchsorted(first, at, side="right") - 1
-        parts.append((hashed[at].view(np.int64), np.full(len(at), 1 << number), docs[text], at - first[text]))
-    return dict(zip(("key", "hash", "doc_id", "at"), map(np.concatenate, zip(*parts, strict=True)), strict=True))
+        parts.append((mix(key, number).view(np.int64), docs[text], at - first[text]))
+    return dict(zip(("key", "doc_id", "at"), map(np.concatenate, zip(*parts, strict=True)), strict=True))
 
 
 def _around(shared: np.ndarray, at: int) -> tuple[int, int]:
@@ -66,14 +66,69 @@ def _around(shared: np.ndarray, at: int) -> tuple[int, int]:
     return int(places[cuts[k - 1] + 1 if k else 0]), int(places[cuts[k] if k < len(cuts) else -1]) + 1
 
 
+def _parts(batch: pa.RecordBatch) -> dict:
+    """Where two texts may have a passage in common: runs of meetings that keep their distance.
+
+    A passage reaches less than REACH beyond its outermost meetings, as each of its windows
+    has one. Ranges are rounded to BLOCK, so a text has few different ones however many
+    others meet it.
+    """
+    rows: dict[str, list] = {c: [] for c in ("doc_id", "low", "high", "source_id", "source_low", "source_high", "meets")}
+    columns = (batch.column(c).to_pylist() for c in ("doc_id", "source_id", "meets"))
+    for doc, source, meets in zip(*columns, strict=True):
+        at, other = np.array([(m["at"], m["source_at"]) for m in meets], np.int64).T
+        apart = at - other
+        order = np.argsort(apart, kind="stable")
+        band = np.empty(len(at), np.int64)
+        band[order] = np.append(0, np.cumsum(np.diff(apart[order]) > GAP))
+        order = np.lexsort((at, band))
+        at, other, band = at[order], other[order], band[order]
+        cuts = np.flatnonzero((np.diff(band) > 0) | (np.diff(at) > REACH)) + 1
+        for x, y in zip(np.split(at, cuts), np.split(other, cuts), strict=True):
+            ends = [(max(0, int(p.min()) - REACH) // BLOCK * BLOCK, -(-(int(p.max()) + REACH) // BLOCK) * BLOCK) for p in (x, y)]
+            meets = [{"at": int(i) - ends[0][0], "source_at": int(k) - ends[1][0]} for i, k in zip(x, y, strict=True)]
+            for c, v in zip(rows, (doc, *ends[0], source, *ends[1], meets), strict=True):
+                rows[c].append(v)
+    return rows
+
+
+def _cut(batch: pa.RecordBatch) -> dict:
+    """The words under each wanted range of shingles, and the character where they begin."""
+    words = words_of(batch.column("text"))
+    data, _ = raw_bytes(batch.column("text"))
+    chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    rows: dict[str, list] = {c: [] for c in ("doc_id", "low", "high", "begin", "part")}
+    for i, (doc, ranges) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("ranges").to_pylist(), strict=True)):
+        first, last = words.first[i], words.first[i + 1]
+        for low, high in ((r["low"], r["high"]) for r in ranges):
+            a, b = words.starts[first + low], words.ends[min(first + high + WIDTH - 1, last) - 1]
+            for c, v in zip(rows, (doc, low, high, chars[a] - chars[words.offsets[i]], data[a:b].tobytes()), strict=True):
+                rows[c].append(v)
+    return rows
+
+
+def _unbroken(shared: np.ndarray, low: int, high: int) -> list[tuple[int, int]]:
+    """Runs of at least SHORTEST shared shingles, without gaps, in a range."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], shared[low:high], [False]])))
+    return [(low + int(a), low + int(b)) for a, b in edges.reshape(-1, 2) if b - a >= SHORTEST]
+
+
+def _similarity(passage: np.ndarray, source: np.ndarray, at: int) -> float:
+    """Jaccard similarity of a passage and the part of the source around a common shingle."""
+    low, high = _around(np.isin(source, passage), at)
+    both = len(np.intersect1d(passage, source[low:high]))
+    return both / (len(np.unique(passage)) + len(np.unique(source[low:high])) - both)
+
+
 def _compare(batch: pa.RecordBatch) -> dict:
-    """Passages of each text that are like one in the source text around a common shingle."""
-    own, other = words_of(batch.column("text")), words_of(batch.column("source_text"))
+    """Passages of each part that are like one in the source's part around a common shingle."""
+    own, other = words_of(batch.column("part")), words_of(batch.column("source_part"))
     (a, first_a), (b, first_b) = shingles_of(own, WIDTH), shingles_of(other, WIDTH)
-    ids = zip(batch.column("doc_id").to_pylist(), batch.column("source_id").to_pylist(), batch.column("meets").to_pylist(), strict=True)
+    data, _ = raw_bytes(batch.column("part"))
+    chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     rows: dict[str, list] = {c: [] for c in ("doc_id", "start", "end", "source_id", "similarity")}
-    texts = batch.column("text").cast(pa.large_binary())
-    for i, (doc, source, meets) in enumerate(ids):
+    columns = (batch.column(c).to_pylist() for c in ("doc_id", "source_id", "begin", "meets"))
+    for i, (doc, source, begin, meets) in enumerate(zip(*columns, strict=True)):
         x, y = a[first_a[i] : first_a[i + 1]], b[first_b[i] : first_b[i + 1]]
         shared, done = np.isin(x, y), -1
         for meet in sorted(meets, key=lambda m: m["at"]):
@@ -82,18 +137,16 @@ def _compare(batch: pa.RecordBatch) -> dict:
             low, high = _around(shared, meet["at"])
             if high - low < SHORTEST:
                 continue
-            p = x[low:high]
-            left, right = _around(np.isin(y, p), meet["source_at"])
-            both = len(np.intersect1d(p, y[left:right]))
-            alike = both / (len(np.unique(p)) + len(np.unique(y[left:right])) - both)
-            if alike >= SIMILAR:
-                done = high
-                w, base = own.first[i], own.offsets[i]
-                text = texts[i].as_py()
-                start = len(text[: own.starts[w + low] - base].decode("utf-8", "replace"))
-                length = len(text[own.starts[w + low] - base : own.ends[w + high + WIDTH - 2] - base].decode("utf-8", "replace"))
-                for c, v in zip(rows, (doc, start, start + length, source, alike), strict=True):
-                    rows[c].append(v)
+            done = high
+            found = [(low, high, _similarity(x[low:high], y, meet["source_at"]))]
+            if found[0][2] < SIMILAR:  # too much changed: take the long parts without a change
+                found = [(*run, _similarity(x[slice(*run)], y, int(np.argmax(y == x[run[0]])))) for run in _unbroken(shared, low, high)]
+            for low, high, alike in found:
+                if alike >= SIMILAR:
+                    w, base = own.first[i], begin - chars[own.offsets[i]]
+                    start, end = base + chars[own.starts[w + low]], base + chars[own.ends[w + high + WIDTH - 2]]
+                    for c, v in zip(rows, (doc, start, end, source, alike), strict=True):
+                        rows[c].append(v)
     return rows
 
 
@@ -107,29 +160,33 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     and similarity; a document with no such passage has no row, nor has a null, empty or
     short text. An empty table gives an empty result.
 
-    Windows with the same least hash meet under a key, and documents that two or more
-    hashes bring together are compared. In each key the occurrences meet the first one
-    alone, so a passage in many documents costs one comparison for each. A passage whose
-    least shingle is also common elsewhere is found by the other hashes.
+    Windows with the same least values of two hashes meet under a key. In each key the
+    occurrences meet the first one alone, so a passage in many documents costs one comparison
+    for each. Around meetings at like distances, that part of both texts is compared; the
+    rest of the texts stays where it is. Where a key leads to a document that has only a
+    common phrase, the other pair of hashes and the neighbouring windows find the passage.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    windows = map_texts(texts, _windows, "key long, hash int, doc_id long, at int")
-    lead = F.first(F.struct("doc_id", "at")).over(Window.partitionBy("key").orderBy("doc_id", "at"))
-    met = windows.withColumn("lead", lead).where("doc_id <> lead.doc_id")
-    pairs = kept(
-        met.groupBy("doc_id", F.col("lead.doc_id").alias("source_id"))
-        .agg(F.collect_set(F.struct("at", F.col("lead.at").alias("source_at"))).alias("meets"), F.bit_or("hash").alias("hashes"))
-        .where(F.bit_count("hashes") >= AGREE).drop("hashes")
-    )
-    held = marks_of(pairs.select("doc_id").union(pairs.select("source_id")).distinct())
-
-    def wanted(batches):
+    windows = stored(map_texts(texts, _windows, "key long, doc_id long, at int"))
+    # The first of a key by partial minima, then a join that splits frequent keys.
+    leads = windows.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("lead"), F.max("doc_id").alias("last"))
+    met = windows.join(leads.where("lead.doc_id < last"), "key").where("doc_id <> lead.doc_id")
+    meets = F.collect_set(F.struct("at", F.col("lead.at").alias("source_at")))
+    pairs = met.groupBy("doc_id", F.col("lead.doc_id").alias("source_id")).agg(meets.alias("meets"))
+    parts = stored(map_rows(pairs, _parts, "doc_id long, low int, high int, source_id long, source_low int, source_high int, meets array<struct<at int, source_at int>>"))
+    wanted = parts.select("doc_id", "low", "high").union(parts.select("source_id", "source_low", "source_high")).distinct()
+    held = marks_of(wanted.select("doc_id").distinct())
+
+    def involved(batches):
         for batch in batches:
             yield batch.filter(pa.array(marked(held.value, batch.column("doc_id").to_numpy())))
 
-    involved = texts.where("text is not null").mapInArrow(wanted, "doc_id long, text string")
-    both = pairs.join(involved, "doc_id").join(involved.toDF("source_id", "source_text"), "source_id")
-    found = map_texts(both, _compare, "doc_id long, start int, end int, source_id long, similarity double")
+    ranges = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    whole = texts.where("text is not null").mapInArrow(involved, "doc_id long, text string").join(ranges, "doc_id")
+    cut = stored(map_texts(whole, _cut, "doc_id long, low int, high int, begin int, part string"))
+    source = cut.select("doc_id", "low", "high", "part").toDF("source_id", "source_low", "source_high", "source_part")
+    both = parts.join(cut, ["doc_id", "low", "high"]).join(source, ["source_id", "source_low", "source_high"])
+    found = map_texts(both, _compare, "doc_id long, start int, end int, source_id long, similarity double", column="part")
     return found.groupBy("doc_id", "start", "end").agg(F.min("source_id").alias("source_id"), F.max("similarity").alias("similarity"))
 
 

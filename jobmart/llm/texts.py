@@ -125,22 +125,35 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
 
 
 def map_texts(
-    texts: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict] | dict], schema: str
+    texts: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict] | dict], schema: str, column: str = "text"
 ) -> DataFrame:
-    """Apply ``function`` to bounded slices of the rows; it gives columns, whole or in parts."""
+    """Apply ``function`` to slices of bounded size of the rows; it gives columns, whole or in parts."""
+    return map_rows(texts, function, schema, lambda batch: text_slices(batch, column))
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict] | dict], schema: str,
+    slices: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]] = lambda batch: iter([batch]),
+) -> DataFrame:
+    """Apply ``function`` to the slices of each batch; it gives columns, whole or in parts."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
     wanted = to_arrow_schema(_struct(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in slices(batch):
                 out = function(part)
                 for columns in [out] if isinstance(out, dict) else out:
-                    table = pa.table([pa.array(columns[f.name]).cast(f.type) for f in wanted], schema=wanted)
+                    table = pa.table([_column(columns[f.name], f.type) for f in wanted], schema=wanted)
                     yield from table.to_batches(max_chunksize=OUT_ROWS)
 
-    return texts.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
+
+
+def _column(values, kind: pa.DataType) -> pa.Array:
+    nested = isinstance(values, list) and pa.types.is_nested(kind)
+    return pa.array(values, kind) if nested else pa.array(values).cast(kind)
 
 
 def _struct(schema: str):
