@@ -128,11 +128,23 @@ def test_empty_tables(spark):
     assert licences.find_licences(empty, licences.known_licences(spark)).count() == 0
 
 
+def test_unchanged_part_of_an_altered_copy(spark):
+    # Made-up texts: a copy with so many changed words that only its middle counts as repeated.
+    first = [f"w{i}" for i in range(200)]
+    copy = [w if 60 <= i < 130 or i % 7 else "new" for i, w in enumerate(first)]
+    data = table(spark, [" ".join(first), " ".join(copy), " ".join(f"z{i}" for i in range(200))])
+    (found,) = passages.repeated_passages(data).collect()
+    assert (found.doc_id, found.source_id) == (1, 0)
+    held = " ".join(copy)[found.start : found.end].split()
+    assert set(first[60:130]) <= set(held) and "new" not in held
+
+
 def test_compact_windows_are_the_minima_of_all_windows():
     draw = np.random.default_rng(6)
     sizes = [0, 10, 46, 47, 300, 0, 120]
-    values = draw.permutation(np.arange(1, sum(sizes) + 1)).astype(np.uint64)
+    one, two = (draw.permutation(np.arange(1, sum(sizes) + 1)).astype(np.uint64) for _ in "ab")
     first = np.append(0, np.cumsum(sizes))
-    wanted = {a + i + int(np.argmin(values[a + i : a + i + 46])) for a, n in zip(first, sizes) for i in range(n - 45)}
-    assert passages.compact_windows(values, first).tolist() == sorted(wanted)
-    assert passages.compact_windows(np.full(200, 5, np.uint64), np.array([0, 200])).tolist() == [0, 46, 92, 138, 184]
+    windows = [slice(a + i, a + i + 46) for a, n in zip(first, sizes) for i in range(n - 45)]
+    wanted = {(w.start + int(np.argmin(one[w])), int(two[w].min())) for w in windows}
+    at, key = passages.compact_windows(one, two, first)
+    assert sorted(at.tolist()) == sorted(place for place, _ in wanted) and len(set(key.tolist())) == len(wanted)
