@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.operators import landing, quality
+from jobmart.operators import landing, quality, sightings, star
 from jobmart.operators.clean import cleaning_audit as audit_records
 from jobmart.operators.landing import current_uploads, distinct_records
 from jobmart.operators.star import denormalize_star as denormalize
@@ -19,7 +19,7 @@ from jobmart.plans.flow import (
     fact_from_log,
     load_inputs,
 )
-from jobmart.sources.tables import landing_log, read_dimensions
+from jobmart.sources.tables import landing_log, read_dimensions, read_table
 
 
 def _fact(spark, folder):
@@ -216,3 +216,13 @@ def approx_distinct_companies(spark: SparkSession, folder: str) -> DataFrame:
 def company_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Company spellings grouped by a normalised form."""
     return reports.company_name_variants(_fact(spark, folder)[0])
+
+
+def dimension_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that each validated dimension accepts in postings."""
+    return star.dimension_domains(read_dimensions(spark, folder))
+
+
+def listing_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How long listings of watched searches stay before they are opened or disappear."""
+    return sightings.listing_freshness(read_table(spark, folder, "listing_sightings"))

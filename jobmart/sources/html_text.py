@@ -113,24 +113,17 @@ def text_of(el: Element | None, skip: Element | None = None) -> str | None:
     if el is None:
         return None
     lines, current = [], []
-
-    def walk(node):
-        if isinstance(node, str):
-            current.append(node)
-            return
-        if node is skip or node.tag in SKIP_TEXT:
-            return
-        breaks = node.tag in LINE_BREAKING
-        if breaks:
-            lines.append("".join(current))
-            current.clear()
-        for child in node.children:
-            walk(child)
-        if breaks:
+    todo = [el]  # a stack, as pages may nest deeper than Python's calls; None ends a line
+    while todo:
+        node = todo.pop()
+        if node is None:
             lines.append("".join(current))
             current.clear()
-
-    walk(el)
+        elif isinstance(node, str):
+            current.append(node)
+        elif node is not skip and node.tag not in SKIP_TEXT:
+            ends = [None] if node.tag in LINE_BREAKING else []
+            todo += [*ends, *reversed(node.children), *ends]
     lines.append("".join(current))
     out = [_SPACE.sub(" ", ln).strip() for ln in lines]
     return "\n".join(ln for ln in out if ln)
