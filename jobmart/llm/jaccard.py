@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.llm.components import connected_components, kept
+from jobmart.llm.components import connected_components, stored
 from jobmart.llm.marks import marked, marks_of
 from jobmart.llm.texts import map_texts, mix, shingles_of, words_of
 
@@ -27,6 +28,8 @@ SIMILAR = 80  # percent of the union that the intersection must reach
 EMPTY = np.uint64(0x1F83D9ABFB41BD6B)
 LEADERS = 6  # that a set is compared with before all that are still apart
 CELLS = 256  # of a set's profile: how many of its shingles fall into each
+ODD = ("odd_0", "odd_1", "odd_2", "odd_3")  # one bit for each cell: whether its count is odd
+NODE = "doc_id long, n_shingles long, set_id long, profile binary, " + ", ".join(f"{name} long" for name in ODD)
 
 
 class Pool(NamedTuple):
@@ -129,14 +132,17 @@ def _name(shingles: np.ndarray) -> int:
 
 def _describe(batch: pa.RecordBatch) -> dict:
     sets = _sets(batch)
-    profiles = [np.minimum(np.bincount(s.view(np.int64) & (CELLS - 1), minlength=CELLS), 255).astype(np.uint8).tobytes() for s in sets]
-    return {"doc_id": batch.column("doc_id"), "n_shingles": [len(s) for s in sets], "set_id": [_name(s) for s in sets], "profile": profiles}
+    counts = np.array([np.bincount(s.view(np.int64) & (CELLS - 1), minlength=CELLS) for s in sets]).reshape(-1, CELLS)
+    odd = np.packbits(counts.astype(np.uint8) & 1, axis=1).view(np.int64)
+    profiles = [row.tobytes() for row in np.minimum(counts, 255).astype(np.uint8)]
+    columns = {"doc_id": batch.column("doc_id"), "n_shingles": [len(s) for s in sets], "set_id": [_name(s) for s in sets], "profile": profiles}
+    return columns | {name: odd[:, i].copy() for i, name in enumerate(ODD)}
 
 
 def _index(batch: pa.RecordBatch) -> dict:
-    sets = _sets(batch)
-    keys = [segment_keys(s) for s in sets]
-    names = np.array([_name(s) for s in sets], np.int64)
+    sets = {_name(s): s for s in _sets(batch)}  # copies in one batch are indexed once
+    keys = [segment_keys(s) for s in sets.values()]
+    names = np.array(list(sets), np.int64)
     key = np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)
     return {"key": key, "set_id": np.repeat(names, [len(k) for k in keys])}
 
@@ -157,7 +163,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     large group of near copies never gives all its pairs, and no link is missed.
     """
     texts = documents.select("doc_id", "text")
-    nodes = kept(map_texts(texts, _describe, "doc_id long, n_shingles long, set_id long, profile binary"))
+    nodes = stored(map_texts(texts, _describe, NODE))
     links = _similar_sets(texts, nodes)
     component = connected_components(links).withColumnRenamed("node", "set_id")
     placed = nodes.join(component, "set_id", "left").withColumn("root", F.coalesce("component", "set_id"))
@@ -171,7 +177,7 @@ def _similar_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     keys = map_texts(texts, _index, "key long, set_id long")
     bucket = Window.partitionBy("key").orderBy("set_id")
     whole = Window.partitionBy("key")
-    shared = kept(
+    shared = stored(
         keys.withColumn("lead", F.first("set_id").over(bucket)).withColumn("last", F.max("set_id").over(whole))
         .where("lead < last").select("key", "set_id", "lead").distinct()
     )
@@ -179,24 +185,35 @@ def _similar_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     # then whatever is still apart.
     most = Window.partitionBy("set_id").orderBy(F.desc("count"), "lead")
     agreed = shared.where("lead < set_id").groupBy("set_id", "lead").count().withColumn("place", F.row_number().over(most))
-    first = agreed.where(F.col("place") <= LEADERS).select("set_id", "lead")
-    first = kept(_plausible(first.select(F.col("lead").alias("a"), F.col("set_id").alias("b")), nodes)).select(F.col("b").alias("set_id"), F.col("a").alias("lead"))
-    first = first.union(first.select("lead", "lead")).distinct()
-    group = Window.partitionBy("lead").orderBy("set_id")  # the leader is the smallest
-    met = _with_shingles(texts, first).withColumn("of_lead", F.first("shingles").over(group)).where("lead < set_id")
-    links = kept(met.where(_similar("shingles", "of_lead")).select(F.col("lead").alias("a"), F.col("set_id").alias("b")))
+    first = agreed.where(F.col("place") <= LEADERS).select(F.col("lead").alias("a"), F.col("set_id").alias("b"))
+    links = _verified(texts, nodes, first)
     part = connected_components(links).withColumnRenamed("node", "set_id")
     placed = shared.select("key", "set_id").join(part, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     span = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = placed.join(span, "key")
-    a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "component"))) for x in "ab")
-    pairs = a.join(b, "key").where("component_a < component_b").select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
-    pairs = kept(_plausible(pairs, nodes))
-    if pairs.isEmpty():
-        return links
-    sets = kept(_with_shingles(texts, pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")))
+    sketch = nodes.where("set_id <> 0").groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("n_shingles", *ODD)))
+    apart = placed.join(span, "key").join(sketch, "set_id")
+    a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "component", "n_shingles", *ODD))) for x in "ab")
+    met = a.join(b, "key").where("component_a < component_b").where(_near_by_parity())
+    return links.union(_verified(texts, nodes, met.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()))
+
+
+def _near_by_parity() -> Column:
+    """Whether two sets of a bucket may be similar, by the parity of their profiles' cells.
+
+    Sets differ in at least one shingle for each cell whose parity differs, so no similar
+    pair is lost. Spark checks this within the join: sets that merely share a passage
+    give no row, however many they are.
+    """
+    differ = reduce(add, (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in ODD))
+    return (100 + SIMILAR) * differ <= (100 - SIMILAR) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+
+
+def _verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar, by their shingles."""
+    pairs = stored(_plausible(pairs, nodes))
+    sets = stored(_with_shingles(texts, pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")))
     of_a, of_b = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    return links.union(pairs.join(of_a, "a").join(of_b, "b").where(_similar("of_a", "of_b")).select("a", "b"))
+    return stored(pairs.join(of_b, "b").join(of_a, "a").where(_similar("of_a", "of_b")).select("a", "b"))
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
