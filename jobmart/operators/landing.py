@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from jobmart.functions.dates import is_json_file, local_day, named_day, named_day_text
-from jobmart.sources.tables import spread
 
 RECORD_KEY = ("source_file", "landed_at", "record_no")
+MERGE_KEY = ("batch_date", *RECORD_KEY)  # the day follows from the file's name
 
 
 def tag_files(log: DataFrame) -> DataFrame:
@@ -50,21 +50,18 @@ def latest_uploads(records: DataFrame) -> DataFrame:
     return records.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
 
 
-def current_uploads(log: DataFrame) -> DataFrame:
-    """Records of the current upload of every valid raw file, copies not yet merged.
+def current_records(rows: DataFrame, log: DataFrame, by_day: bool = False) -> DataFrame:
+    """One row per record of each file's newest upload, without the record key.
 
-    Merging copies is deferred (see :func:`distinct_records`) so the shuffle it
-    needs can run on narrow, already-derived rows instead of raw descriptions.
+    ``rows`` are derived from :func:`raw_records` of ``log`` row by row and still carry the
+    record key and ``batch_date``. Deriving first keeps raw descriptions out of the shuffle
+    that merges copies, and conditions on the day pass below it. ``by_day`` deals the rows
+    out in order of day, so that each task of a write by day holds few days.
     """
-    records = raw_records(log)
-    latest = latest_uploads(records)
-    return spread(records, *RECORD_KEY).join(latest, ["source_file", "landed_at"], "left_semi")
-
-
-def distinct_records(df: DataFrame, keep_key: bool = False) -> DataFrame:
-    """One row per landed record: rows equal in the record key are copies."""
-    out = df.dropDuplicates(list(RECORD_KEY))
-    return out if keep_key else out.drop(*RECORD_KEY)
+    dealt = rows.repartitionByRange(*MERGE_KEY) if by_day else rows.repartition(*MERGE_KEY)
+    latest = latest_uploads(raw_records(log))
+    # An inner join: Spark would move a semi join below the merge, to the raw rows.
+    return dealt.dropDuplicates(list(MERGE_KEY)).join(latest, ["source_file", "landed_at"]).drop(*RECORD_KEY)
 
 
 def quarantined_files(log: DataFrame) -> DataFrame:

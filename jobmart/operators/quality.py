@@ -72,21 +72,21 @@ CLEAN_15 = (
 )
 
 
-def repeated_postings(clean: DataFrame) -> DataFrame:
+def repeated_postings(clean: DataFrame, merged=lambda rows: rows) -> DataFrame:
     """Groups of clean rows equal in all 15 columns (NULLs equal) on one day.
 
     Comparing whole rows would shuffle every description. Instead a 64-bit hash of
-    the 15 columns is counted per day first (a small, map-side combined
-    aggregate); only rows whose hash occurs twice or more are then grouped on the
-    columns themselves, so hash collisions can add candidates but never change
-    the result.
+    the 15 columns is counted per day first; only rows whose hash occurs twice or more
+    are then grouped on the columns themselves, so hash collisions can add candidates
+    but never change the result. ``merged`` leaves one row for each record where ``clean``
+    still holds copies and replaced uploads; it sees hashes, then candidates only.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in CLEAN_15]).alias("_h")
-    hashed = clean.select(*CLEAN_15, row_hash)
-    candidates = hashed.groupBy("batch_date", "_h").agg(F.count(F.lit(1)).alias("_n")).where(
+    hashed = clean.withColumn("_h", F.xxhash64(*CLEAN_15))
+    narrow = merged(hashed.drop(*(c for c in CLEAN_15 if c != "batch_date")))
+    candidates = narrow.groupBy("batch_date", "_h").agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") > 1).select("batch_date", "_h")
     return (
-        hashed.join(candidates, ["batch_date", "_h"], "left_semi")
+        merged(hashed.join(candidates, ["batch_date", "_h"], "left_semi"))
         .groupBy(*CLEAN_15).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("batch_date", "companyname", "jobtitle", "joblocation", "jobsalary", "copies")

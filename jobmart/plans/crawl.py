@@ -89,7 +89,7 @@ def pages_to_fact(spark: SparkSession, folder: str, root: str | None = None) ->
     clean = clean_postings(records.select(*RAW_FIELDS, "batch_date"))
     lake.replace_days(clean, lake.clean_table())
     table = write_curated(lake, read_dimensions(spark, folder), fmt="csv")
-    return spark.table(table)
+    return lake.rows(table)
 
 
 def listing_page_agreement(spark: SparkSession, folder: str) -> DataFrame:

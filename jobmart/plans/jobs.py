@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators import landing, quality, sightings, star
 from jobmart.operators.clean import cleaning_audit as audit_records
-from jobmart.operators.landing import current_uploads, distinct_records
+from jobmart.operators.clean import clean_postings
+from jobmart.operators.landing import current_records, raw_records
 from jobmart.operators.star import denormalize_star as denormalize
 from jobmart.plans import reports
 from jobmart.plans.flow import (
@@ -65,19 +66,20 @@ def late_landings(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day counts of dropped records and rejected values."""
-    records = distinct_records(current_uploads(landing_log(spark, folder)))
-    return audit_records(records)
+    log = landing_log(spark, folder)
+    return audit_records(current_records(raw_records(log), log))
 
 
 def repeated_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean postings repeated on the same day."""
-    return quality.repeated_postings(clean_postings_view(spark, folder))
+    log = landing_log(spark, folder)
+    return quality.repeated_postings(clean_postings(raw_records(log)), lambda rows: current_records(rows, log))
 
 
 def reconcile_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day raw, clean and fact row counts."""
     log, dims = load_inputs(spark, folder)
-    records = distinct_records(current_uploads(log))
+    records = current_records(raw_records(log), log)
     return quality.reconcile_zones(records, clean_from_log(log), fact_from_log(log, dims))
 
 
@@ -95,7 +97,9 @@ def filter_by_skills(spark: SparkSession, folder: str, skills=("python", "sql"),
 
 def description_search(spark: SparkSession, folder: str, phrase: str = "kafka") -> DataFrame:
     """Clean postings whose description mentions a phrase."""
-    return reports.description_search(clean_postings_view(spark, folder), phrase)
+    log = landing_log(spark, folder)
+    hits = reports.description_search(clean_postings(raw_records(log)), phrase, landing.RECORD_KEY)
+    return current_records(hits, log)
 
 
 def company_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -494,9 +494,9 @@ def filter_by_skills(fact: DataFrame, skills=("python", "sql"), how: str = "all"
     return fact.where(cond)
 
 
-def description_search(clean: DataFrame, phrase: str = "kafka") -> DataFrame:
-    """Clean postings whose description contains ``phrase``, ignoring case."""
+def description_search(clean: DataFrame, phrase: str = "kafka", keep=()) -> DataFrame:
+    """Clean postings whose description contains ``phrase``, ignoring case; ``keep`` names more columns."""
     hit = F.contains(F.lower("jobdescription"), F.lower(F.lit(phrase)))
     return clean.where(hit).select(
-        "batch_date", "companyname", "jobtitle", "joblocation", "jobsalary"
+        "batch_date", "companyname", "jobtitle", "joblocation", "jobsalary", *keep
     )

@@ -156,6 +156,22 @@ class Lake:
         self.register("warehouse.fact", self.warehouse_path, WAREHOUSE_SCHEMA, "parquet")
         return "warehouse.fact"
 
+    def rows(self, table: str) -> DataFrame:
+        """The rows this lake holds now; they stay these when the name moves to another lake."""
+        return self.stored_rows(*{
+            "clean.postings": (self.clean_path, CLEAN_SCHEMA, "parquet"),
+            "curated.fact": (self.curated_csv_path, CURATED_SCHEMA, "csv", CSV_OPTIONS),
+            "curated.fact_parquet": (self.curated_parquet_path, CURATED_SCHEMA, "parquet"),
+            "warehouse.fact": (self.warehouse_path, WAREHOUSE_SCHEMA, "parquet"),
+        }[table])
+
+    def stored_rows(self, path: str, schema: T.StructType, fmt: str, options: dict | None = None) -> DataFrame:
+        """The rows of a folder partitioned by ``batch_date``; none when nothing was written yet."""
+        # An empty append creates the folder.
+        empty = self.spark.createDataFrame([], schema)
+        empty.write.mode("append").partitionBy("batch_date").format(fmt).options(**(options or {})).save(path)
+        return self.spark.read.schema(schema).options(**(options or {})).format(fmt).load(path).select(*schema.names)
+
     # ---------------------------------------------------------------- day replacement
 
     def partitions(self, table: str) -> set:

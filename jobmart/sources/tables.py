@@ -12,29 +12,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give CPU-heavy text work at least one partition per core.
-
-    A large table scans into many splits and is returned as is. A small file with
-    one row group scans into a single task; only then are its rows spread over the
-    cluster's parallelism, a shuffle that is small by construction. With ``keys``
-    the rows are hash-partitioned on them, so a later grouping on those keys finds
-    them already clustered and needs no second shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
 def landing_log(spark: SparkSession, folder: str) -> DataFrame:
     """The raw landing log: one row per record of every landed upload."""
     return read_table(spark, folder, "raw_postings")
 
 
 def stored_pages(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stored HTML pages (``posting_pages`` or ``search_pages``), spread for parsing."""
-    return spread(read_table(spark, folder, name))
+    """Stored HTML pages (``posting_pages`` or ``search_pages``)."""
+    return read_table(spark, folder, name)
 
 
 @dataclass(frozen=True)

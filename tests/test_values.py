@@ -39,11 +39,11 @@ def tagged(spark, records, dims=None):
     """Enriched rows (and the fact when ``dims`` is given) tagged by record number."""
     from jobmart.operators.clean import clean_postings
     from jobmart.operators.enrich import enrich_postings
-    from jobmart.operators.landing import current_uploads
+    from jobmart.operators.landing import raw_records
     from jobmart.operators.star import build_fact
 
     log = landing_frame(spark, log_rows(records))
-    enriched = enrich_postings(clean_postings(current_uploads(log)))
+    enriched = enrich_postings(clean_postings(raw_records(log)))
     if dims is not None:
         return {r.record_no: r for r in build_fact(enriched, dims).collect()}
     return {r.record_no: r for r in enriched.collect()}
