@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from functools import lru_cache, reduce
-from operator import add
+from operator import add, or_
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,7 @@ EMPTY = np.uint64(0x1F83D9ABFB41BD6B)
 LEADERS = 6  # that a set is compared with before all that are still apart
 CELLS = 256  # of a set's profile: how many of its shingles fall into each
 ODD = ("odd_0", "odd_1", "odd_2", "odd_3")  # one bit for each cell: whether its count is odd
+EARLIER = ("before_1", "before_2", "before_3")  # a set's keys just before a key, in rising order
 NODE = "doc_id long, n_shingles long, set_id long, profile binary, " + ", ".join(f"{name} long" for name in ODD)
 
 
@@ -191,9 +192,10 @@ def _similar_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     placed = shared.select("key", "set_id").join(part, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     span = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     sketch = nodes.where("set_id <> 0").groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("n_shingles", *ODD)))
-    apart = placed.join(span, "key").join(sketch, "set_id")
-    a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "component", "n_shingles", *ODD))) for x in "ab")
-    met = a.join(b, "key").where("component_a < component_b").where(_near_by_parity())
+    rising = Window.partitionBy("set_id").orderBy("key")
+    apart = placed.join(span, "key").join(sketch, "set_id").withColumns({c: F.lag("key", i).over(rising) for i, c in enumerate(EARLIER, 1)})
+    a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "component", "n_shingles", *ODD, *EARLIER))) for x in "ab")
+    met = a.join(b, "key").where("component_a < component_b").where(_near_by_parity()).where(~_met_before())
     return links.union(_verified(texts, nodes, met.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()))
 
 
@@ -208,6 +210,15 @@ def _near_by_parity() -> Column:
     return (100 + SIMILAR) * differ <= (100 - SIMILAR) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
 
 
+def _met_before() -> Column:
+    """Whether two sets of a bucket share one of the keys just before this one, and so met there.
+
+    At the smallest key that they share this is false, so each pair comes at least once.
+    """
+    same = reduce(or_, (F.col(f"{c}_a") == F.col(f"{d}_b") for c in EARLIER for d in EARLIER))
+    return F.coalesce(same, F.lit(False))
+
+
 def _verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that are similar, by their shingles."""
     pairs = stored(_plausible(pairs, nodes))
