@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.llm.exact import exact_duplicates
 from jobmart.llm.jaccard import similar_documents
-from jobmart.llm.language import identified, learn_profiles
+from jobmart.llm.language import identified
 from jobmart.llm.packing import pack_documents
 from jobmart.llm.passages import repeated_passages, without_passages
 from jobmart.llm.shipping import ship_package
@@ -22,7 +22,7 @@ from jobmart.session import checkpoint_root
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: those without text or without a letter."""
     ship_package(spark)
-    return identified(docs, learn_profiles(docs))
+    return identified(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -125,14 +125,15 @@ def identify(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame
     return map_texts(documents.select("doc_id", "text"), predict, "doc_id long, lang_pred string, score double")
 
 
-def identified(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
-    """The documents, with all their columns, whose text has a language.
+def identified(documents: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose text has a language to identify.
 
-    What ``identify`` calls ``und`` goes: null texts and those without a letter.
+    Null texts and those without a letter go, whether or not any row has a label.
     """
     def run(batches):
         for batch in batches:
             for part in text_slices(batch):
-                yield part.filter(pa.array([lang != UNKNOWN for lang in nearest_profile(part.column("text"), profiles)[0]]))
+                lettered = np.bincount(ngrams_of(part.column("text"))[0], minlength=len(part)) > 0
+                yield part.filter(pa.array(lettered))
 
     return documents.mapInArrow(run, documents.schema)

@@ -22,3 +22,12 @@ def test_stages_in_turn(spark, tmp_path):
     assert after[3] == {**after[2], 6: " and its own end of some words"}
     packed = p.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in packed) == [4, 6, 7, 8] and len({r.sequence_id for r in packed}) == 1
+
+
+def test_documents_without_labels_stay(spark, tmp_path):
+    rows = [(0, "A short clean text."), (1, "12 34 -- !!"), (2, None), (3, ""), (4, "é")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    left = p.keep_identified(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in left.collect()) == [0, 4]
+    unsure = p.keep_identified(spark, docs.fillna("und", ["lang"]), str(tmp_path))
+    assert sorted(r.doc_id for r in unsure.collect()) == [0, 4]
