@@ -107,10 +107,42 @@ def _cut(batch: pa.RecordBatch) -> dict:
     return rows
 
 
-def _unbroken(shared: np.ndarray, low: int, high: int) -> list[tuple[int, int]]:
-    """Runs of at least SHORTEST shared shingles, without gaps, in a range."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], shared[low:high], [False]])))
-    return [(low + int(a), low + int(b)) for a, b in edges.reshape(-1, 2) if b - a >= SHORTEST]
+def _longest(shared: np.ndarray) -> tuple[int, int]:
+    """The longest part in which at most one shingle in nine is not shared, without loose ends.
+
+    That share makes two texts 0.8 alike. An end with more changed than shared shingles goes,
+    as long as SHORTEST shingles stay.
+    """
+    total = np.append(0, np.cumsum(np.where(shared, 1, -8)))
+    best = np.maximum.accumulate(total[::-1])[::-1]
+    last = np.searchsorted(-best, -total, side="right") - 1
+    low = int(np.argmax(last - np.arange(len(total))))
+    high = int(last[low])
+    if high - low < SHORTEST:
+        return 0, 0
+    total = np.append(0, np.cumsum(np.where(shared[low:high], 1, -1)))
+    least = np.minimum.accumulate(total[: len(total) - SHORTEST])
+    end = int(np.argmax(total[SHORTEST:] - least))
+    return low + int(np.argmin(total[: end + 1])), low + end + SHORTEST
+
+
+def _alike(x: np.ndarray, y: np.ndarray, shared: np.ndarray, low: int, high: int) -> list[tuple[int, int, float]]:
+    """The longest parts of a range of x that are like a part of y, and how much."""
+    found, left = [], [(low, high)]
+    while left:
+        low, high = left.pop()
+        a, b = (low + i for i in _longest(shared[low:high]))
+        if a == b:
+            continue
+        begin = a + int(np.argmax(shared[a:b]))
+        alike = _similarity(x[a:b], y, int(np.argmax(y == x[begin])))
+        if alike >= SIMILAR:
+            found.append((a, b, alike))
+        else:  # changed in more places than its own shingles tell: take what has no change
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], shared[a:b], [False]]))).reshape(-1, 2) + a
+            found += [(int(i), int(k), _similarity(x[i:k], y, int(np.argmax(y == x[i])))) for i, k in edges if k - i >= SHORTEST]
+        left += [(low, a), (b, high)]
+    return found
 
 
 def _similarity(passage: np.ndarray, source: np.ndarray, at: int) -> float:
@@ -139,8 +171,8 @@ def _compare(batch: pa.RecordBatch) -> dict:
                 continue
             done = high
             found = [(low, high, _similarity(x[low:high], y, meet["source_at"]))]
-            if found[0][2] < SIMILAR:  # too much changed: take the long parts without a change
-                found = [(*run, _similarity(x[slice(*run)], y, int(np.argmax(y == x[run[0]])))) for run in _unbroken(shared, low, high)]
+            if found[0][2] < SIMILAR:  # too much changed: take the long parts that are alike
+                found = _alike(x, y, shared, low, high)
             for low, high, alike in found:
                 if alike >= SIMILAR:
                     w, base = own.first[i], begin - chars[own.offsets[i]]

@@ -139,6 +139,16 @@ def test_unchanged_part_of_an_altered_copy(spark):
     assert set(first[60:130]) <= set(held) and "new" not in held
 
 
+def test_nearly_unchanged_part_of_an_altered_copy(spark):
+    # Made-up texts: between stretches with many changed words, 70 words with a single one.
+    first = [f"w{i}" for i in range(200)]
+    copy = [w if 60 <= i < 130 and i != 95 or i % 7 and i != 95 else "new" for i, w in enumerate(first)]
+    (found,) = passages.repeated_passages(table(spark, [" ".join(first), " ".join(copy)])).collect()
+    held = " ".join(copy)[found.start : found.end].split()
+    assert (found.doc_id, found.source_id) == (1, 0) and found.similarity >= 0.8
+    assert set(copy[60:130]) <= set(held) and held.count("new") == 1
+
+
 def test_compact_windows_are_the_minima_of_all_windows():
     draw = np.random.default_rng(6)
     sizes = [0, 10, 46, 47, 300, 0, 120]
