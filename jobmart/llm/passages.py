@@ -14,44 +14,61 @@ from jobmart.llm.texts import map_rows, map_texts, mix, raw_bytes, shingles_of,
 WORDS, WIDTH, SIMILAR = 50, 5, 0.8
 SHORTEST = WORDS - WIDTH + 1  # in shingles
 PAIRS = 2  # of hashes; windows meet where both hashes of a pair agree
+# Passages of 50 words that are 0.8 alike have 20 shingles without a change in a row, longer
+# ones more, unless words moved. One run of RUN shingles is picked from each 20 in a row.
+RUN, RUNS = 10, 11
 GAP = 2 * WIDTH  # shingles that two changed words can break, between parts of one passage
 REACH = SHORTEST + GAP  # how far a passage may go on beyond its last meeting
 BLOCK = 64
 
 
-def compact_windows(one: np.ndarray, two: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def compact_windows(
+    one: np.ndarray, two: np.ndarray, first: np.ndarray, size: int = SHORTEST, reach: int = SHORTEST
+) -> tuple[np.ndarray, np.ndarray]:
     """Where texts end to end have new least values of two hashes, and a key for each such pair.
 
-    Over all windows of SHORTEST values, a hash's least values are the nodes of each text's
+    Over all windows of ``size`` values, which depend on ``reach`` places of the same text, a hash's least values are the nodes of each text's
     Cartesian tree whose range is that long; a node stands for all windows in its range that
     hold it. The windows in the ranges of a node of each hash share a key. The place given is
     that of the first hash's least value.
     """
-    if len(one) < SHORTEST:
+    if len(one) < size:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    least, other = _sliding(one), _sliding(two)  # of the window that begins at each place
+    least, other = _sliding(one, size), _sliding(two, size)  # of the window that begins at each place
     new = np.append(True, (least[1:] != least[:-1]) | (other[1:] != other[:-1]))
     new[first[first < len(new)]] = True
     left = np.repeat(first[1:], np.diff(first)) - np.arange(len(one))
-    begin = np.flatnonzero(new & (left[: len(new)] >= SHORTEST))  # else it would go on in the next text
-    at = begin + np.lib.stride_tricks.sliding_window_view(one, SHORTEST)[begin].argmin(axis=1)
+    begin = np.flatnonzero(new & (left[: len(new)] >= reach))  # else it would go on in the next text
+    at = begin + np.lib.stride_tricks.sliding_window_view(one, size)[begin].argmin(axis=1)
     return at, mix(least[begin] ^ mix(other[begin], 5))
 
 
-def _sliding(values: np.ndarray) -> np.ndarray:
-    """The least of every SHORTEST neighbours, from spans that double."""
+def _sliding(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of every ``size`` neighbours, from spans that double."""
     span = 1
-    while 2 * span <= SHORTEST:
+    while 2 * span <= size:
         values, span = np.minimum(values[:-span], values[span:]), 2 * span
-    rest = SHORTEST - span
+    rest = size - span
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
+def _sums(values: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every ``size`` neighbours, one for each value; the last ones lack neighbours."""
+    total = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
+    return mix(total[np.minimum(np.arange(len(values)) + size, len(values))] - total[:-1])
+
+
+def window_keys(values: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Places and keys under which the shingles of texts end to end meet, for each kind of key."""
+    pairs = [compact_windows(mix(values, 11 + n), mix(values, 31 + n), first) for n in range(PAIRS)]
+    runs = _sums(values, RUN)
+    return [*pairs, compact_windows(runs, runs, first, RUNS, RUN + RUNS - 1)]
+
+
 def _windows(batch: pa.RecordBatch) -> dict:
     values, first = shingles_of(words_of(batch.column("text")), WIDTH)
     docs, parts = batch.column("doc_id").to_numpy(), []
-    for number in range(PAIRS):
-        at, key = compact_windows(mix(values, 11 + number), mix(values, 31 + number), first)
+    for number, (at, key) in enumerate(window_keys(values, first)):
         text = np.searchsorted(first, at, side="right") - 1
         parts.append((mix(key, number).view(np.int64), docs[text], at - first[text]))
     return dict(zip(("key", "doc_id", "at"), map(np.concatenate, zip(*parts, strict=True)), strict=True))
@@ -196,7 +213,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     occurrences meet the first one alone, so a passage in many documents costs one comparison
     for each. Around meetings at like distances, that part of both texts is compared; the
     rest of the texts stays where it is. Where a key leads to a document that has only a
-    common phrase, the other pair of hashes and the neighbouring windows find the passage.
+    common phrase, the other keys and the neighbouring windows find the passage. Besides pairs
+    of least values, runs of unchanged shingles are keys: each near-repeat has at least one.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     windows = stored(map_texts(texts, _windows, "key long, doc_id long, at int"))

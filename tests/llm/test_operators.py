@@ -149,6 +149,25 @@ def test_nearly_unchanged_part_of_an_altered_copy(spark):
     assert set(copy[60:130]) <= set(held) and held.count("new") == 1
 
 
+def test_every_short_near_repeat_shares_a_key():
+    import pyarrow as pa
+
+    from jobmart.llm.texts import shingles_of, words_of
+
+    # Made-up texts: passages of 50 to 60 words, and each again with one word changed, added or left out.
+    draw, missed = np.random.default_rng(8), 0
+    for i in range(1500):
+        size = int(draw.integers(50, 61))
+        words = [f"p{i}_{k}" for k in range(size)]
+        at = int(draw.integers(0, size))
+        other = [*words[:at], *([], ["new"], ["new", words[at]])[0 if size > 50 and i % 3 == 0 else 1 + i % 2], *words[at + 1 :]]
+        around = lambda part, name: " ".join([f"{name}{i}_{k}" for k in range(60)] + part + [f"{name}{i}_{k}" for k in range(60, 120)])
+        one, two = (shingles_of(words_of(pa.array([around(part, name)]))) for part, name in ((words, "a"), (other, "b")))
+        keys = [[set(key.tolist()) for _, key in passages.window_keys(*text)] for text in (one, two)]
+        missed += not any(a & b for a, b in zip(*keys, strict=True))
+    assert missed == 0
+
+
 def test_compact_windows_are_the_minima_of_all_windows():
     draw = np.random.default_rng(6)
     sizes = [0, 10, 46, 47, 300, 0, 120]
