@@ -1,4 +1,4 @@
-"""A bitmap of fixed size that keeps rows without a partner out of a shuffle."""
+"""A bitmap that keeps rows without a partner out of a shuffle."""
 
 from __future__ import annotations
 
@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 BITS = 1 << 24  # 2 MB, whatever the number of ids
 
 
-def marks_of(ids: DataFrame) -> Broadcast:
+def marks_of(ids: DataFrame, bits: int = BITS) -> Broadcast:
     """Marks for the one long column of ``ids``; other ids may share a mark, none is missed."""
-    slot = F.pmod(F.col(ids.columns[0]), F.lit(BITS)) + 1  # Spark counts positions from 1
+    slot = F.pmod(F.col(ids.columns[0]), F.lit(bits)) + 1  # Spark counts positions from 1
     blocks = ids.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bitmap = np.zeros(BITS // 8, np.uint8)
-    for at, bits in blocks.collect():  # at most BITS / 32768 rows
+    bitmap = np.zeros(bits // 8, np.uint8)
+    for at, bits in blocks.collect():  # at most bits / 32768 rows
         bitmap[(at - 1) * 4096 : at * 4096] = np.frombuffer(bits, np.uint8)
     return ids.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def marked(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Whether each id has a mark."""
-    slot = ids % BITS
+    slot = ids % (8 * len(bitmap))
     return (bitmap[slot // 8] >> (slot % 8) & 1).astype(bool)

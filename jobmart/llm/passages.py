@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.components import stored
-from jobmart.llm.marks import marked, marks_of
+from jobmart.llm.marks import BITS, marked, marks_of
 from jobmart.llm.texts import map_rows, map_texts, mix, raw_bytes, shingles_of, words_of
 
 WORDS, WIDTH, SIMILAR = 50, 5, 0.8
@@ -74,6 +74,38 @@ def _windows(batch: pa.RecordBatch) -> dict:
     return dict(zip(("key", "doc_id", "at"), map(np.concatenate, zip(*parts, strict=True)), strict=True))
 
 
+def _same_windows(batch: pa.RecordBatch, bitmap: np.ndarray) -> dict:
+    """A hash of all shingles of each window whose first pair of least values has a mark."""
+    values, first = shingles_of(words_of(batch.column("text")), WIDTH)
+    one, two = mix(values, 11), mix(values, 31)
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(len(values))
+    at = np.flatnonzero(left >= SHORTEST)
+    if len(at):
+        key = mix(mix(_sliding(one, SHORTEST)[at] ^ mix(_sliding(two, SHORTEST)[at], 5)), 0).view(np.int64)
+        at = at[marked(bitmap, key)]
+    text = np.searchsorted(first, at, side="right") - 1
+    return {"key": _sums(values, SHORTEST)[at].view(np.int64), "doc_id": batch.column("doc_id").to_numpy()[text], "at": at - first[text]}
+
+
+def _same_meets(texts: DataFrame, leads: DataFrame) -> DataFrame:
+    """Where a window of 50 words stands that an earlier document holds word for word.
+
+    Under a key of least values only the first document is met, which may hold another
+    version of a passage. So wherever three or more windows share such a key, each meets the
+    first one with the very same words. Of neighbouring windows with one distance, which
+    are parts of one passage, the first and last shingle stay.
+    """
+    crowded = leads.where("n > 2").select("key")
+    bits = max(BITS, 1 << (16 * crowded.count()).bit_length())
+    marks = marks_of(crowded, min(bits, 1 << 30))
+    windows = map_texts(texts, lambda batch: _same_windows(batch, marks.value), "key long, doc_id long, at int")
+    earliest = F.first(F.struct("doc_id", "at")).over(Window.partitionBy("key").orderBy("doc_id", "at"))
+    met = windows.withColumn("lead", earliest).where("doc_id <> lead.doc_id")
+    place = [F.col("lead.doc_id").alias("source_id"), (F.col("at") - F.col("lead.at")).alias("apart"), F.floor(F.col("at") / SHORTEST).alias("block")]
+    met = met.groupBy("doc_id", *place).agg(F.array(F.min("at"), F.max("at") + SHORTEST - 1).alias("ends"))
+    return met.withColumn("at", F.explode("ends")).select("doc_id", "source_id", "at", (F.col("at") - F.col("apart")).alias("source_at"))
+
+
 def _around(shared: np.ndarray, at: int) -> tuple[int, int]:
     """The run of shared shingles around one of them, over gaps of at most GAP."""
     places = np.flatnonzero(shared)
@@ -211,7 +243,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     Windows with the same least values of two hashes meet under a key. In each key the
     occurrences meet the first one alone, so a passage in many documents costs one comparison
-    for each. Around meetings at like distances, that part of both texts is compared; the
+    for each; windows with the very same words also meet by themselves, so that other
+    versions of a passage never hide a word-for-word repeat. Around meetings at like distances, that part of both texts is compared; the
     rest of the texts stays where it is. Where a key leads to a document that has only a
     common phrase, the other keys and the neighbouring windows find the passage. Besides pairs
     of least values, runs of unchanged shingles are keys: each near-repeat has at least one.
@@ -219,10 +252,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     windows = stored(map_texts(texts, _windows, "key long, doc_id long, at int"))
     # The first of a key by partial minima, then a join that splits frequent keys.
-    leads = windows.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("lead"), F.max("doc_id").alias("last"))
-    met = windows.join(leads.where("lead.doc_id < last"), "key").where("doc_id <> lead.doc_id")
-    meets = F.collect_set(F.struct("at", F.col("lead.at").alias("source_at")))
-    pairs = met.groupBy("doc_id", F.col("lead.doc_id").alias("source_id")).agg(meets.alias("meets"))
+    leads = windows.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("lead"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    leads = stored(leads.where("lead.doc_id < last"))
+    met = windows.join(leads.drop("n", "last"), "key").where("doc_id <> lead.doc_id")
+    met = met.select("doc_id", F.col("lead.doc_id").alias("source_id"), "at", F.col("lead.at").alias("source_at"))
+    meets = F.collect_set(F.struct("at", "source_at"))
+    pairs = met.union(_same_meets(texts, leads)).groupBy("doc_id", "source_id").agg(meets.alias("meets"))
     parts = stored(map_rows(pairs, _parts, "doc_id long, low int, high int, source_id long, source_low int, source_high int, meets array<struct<at int, source_at int>>"))
     wanted = parts.select("doc_id", "low", "high").union(parts.select("source_id", "source_low", "source_high")).distinct()
     held = marks_of(wanted.select("doc_id").distinct())

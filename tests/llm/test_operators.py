@@ -149,6 +149,23 @@ def test_nearly_unchanged_part_of_an_altered_copy(spark):
     assert set(copy[60:130]) <= set(held) and held.count("new") == 1
 
 
+def test_repeats_behind_earlier_versions(spark):
+    # Made-up texts: fifty altered versions of each passage, then two documents that share it word for word.
+    draw, texts = np.random.default_rng(9), []
+    for p in range(10):
+        passage = [f"p{p}_{i}" for i in range(60 + 10 * p)]
+        for v in range(50):
+            shift = int(draw.integers(0, 20))
+            texts.append(" ".join(f"new{p}_{v}_{i}" if i % 20 == shift else w for i, w in enumerate(passage)))
+        texts += [" ".join([f"{name}{p}_{i}" for i in range(30)] + passage) for name in "ab"]
+    found = {}
+    for r in passages.repeated_passages(table(spark, texts)).collect():
+        found.setdefault(r.doc_id, []).append((r.source_id, texts[r.doc_id][r.start : r.end]))
+    for p in range(10):
+        later = 52 * p + 51
+        assert (later - 1, texts[later].split(" ", 30)[30]) in found.get(later, [])
+
+
 def test_every_short_near_repeat_shares_a_key():
     import pyarrow as pa
 
