@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Words that licence texts spell in more than one way, with the spelling that counts.
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "sub license": "sublicense", "non commercial": "noncommercial",
-    "copyright owner": "copyright holder", "favour": "favor", "organisation": "organization", "per cent": "percent",
+    "copyright owner": "copyright holder", "copyright holders": "copyright holder", "favour": "favor", "organisation": "organization", "per cent": "percent",
 }
 
 # Well-known short notices and licences, as (identifier, text).
@@ -37,14 +40,34 @@ THIS SOFTWARE."""),
 )
 
 
+# What follows "copyright" where a line of a licence's own text happens to begin with it.
+PROSE = (
+    "notices?|holders?|owners?|laws?|licen[cs]es?|licen[cs]ed|interests?|disclaimers?|statements?|permission|and|or|of|in|to|on|is|as|for|with|"
+    "the|this|that|treaty|treaties|act|protection|status|doctrines?|infringement|ownership|permissions?|resulting|under|will|can|applies|rights?|it"
+)
+# Comment signs may stand before a copyright line; a bare "(c)" also numbers paragraphs, so it needs a year.
+COPYRIGHT = (
+    rf"(?m)^[^\p{{L}}\p{{N}}\n]{{0,9}}(?:(?:\(c\)|©)[ \t]*)?(?:copyright(?![\p{{L}}])(?![ \t]*$)(?![ \t,.;]+(?:{PROSE})\b)|©|\(c\)(?=[^\n]*\b(?:19|20)[0-9]{{2}}\b))[^\n]*$"
+)
+TITLE = r"\A\s*(?![^\n]*\b(?:under|is)\b)(?:[^\s]+[ \t]+){0,5}licen[cs]e\b[^\p{L}\n]*(?:\([^)\n]*\))?[^\p{L}\n]*\n(?=\s*\S)"
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The notices and licences above: licence, text."""
-    return spark.createDataFrame(list(KNOWN), "licence string, text string")
+    """The notices and licences above and the full texts in ``licence_texts``: licence, text.
+
+    Full texts also count without the advice after their terms, and without section numbers.
+    """
+    files = (f for f in resources.files("jobmart.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt"))
+    full = [(f.name.removesuffix(".txt").split("_")[0], f.read_text("utf-8")) for f in files]
+    end = "END OF TERMS AND CONDITIONS"
+    full += [(name, text[: text.index(end) + more]) for name, text in full if end in text for more in (0, len(end))]
+    full += [(name, re.sub(r"(?m)^\s*[0-9]+\. ", "", text)) for name, text in full]
+    return spark.createDataFrame([*KNOWN, *full], "licence string, text string")
 
 
 def canonical(text: Column) -> Column:
-    """A text's words without case, punctuation, copyright lines and variant spellings."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\n]{0,9}?(copyright|\(c\)|©)[ \t]+(\(c\)|©|[0-9])[^\n]*$", " ")
+    """A text's words without case, punctuation, title, copyright lines and variant spellings."""
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT, " "), TITLE, " ")
     text = F.regexp_replace(F.regexp_replace(text, r"all rights reserved", " "), r"[^\p{L}\p{N}]+", " ")
     for other, counts in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {other} "), F.lit(f" {counts} ")) if " " in other else F.replace(text, F.lit(other), F.lit(counts))

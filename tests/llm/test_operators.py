@@ -1,6 +1,8 @@
 """Operators without an exact counterpart in SQL, on small tables with odd rows."""
 
 import math
+import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -82,6 +84,22 @@ def test_licences(spark):
     assert len(found) == len(texts) and all(found[i] == (None, []) for i in range(4, len(texts)))
 
 
+def test_full_licence_texts_in_usual_forms(spark):
+    known = [(r.licence, r.text) for r in licences.known_licences(spark).collect()]
+    whole = dict(reversed(known))  # the first text of each licence
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(whole)
+    # Made-up owners, in the forms that copyright lines take.
+    owners = ["Copyright Jane Doe 2020", "Copyright (c) 2020 Jane Doe", "© Jane Doe", "(c) Jane Doe, 2020", "Copyright: 2019-2020, Jane Doe", "Copyright Jane Doe"]
+    cases = [(name, f"{title}\n\n{owner}\n\n{whole[name]}") for name, title in (("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"), ("ISC", "ISC License")) for owner in owners]
+    cases += [("BSD-3-Clause", "BSD 3-Clause License\n\n" + re.sub(r"(?m)^\d\. ", "* ", whole["BSD-3-Clause"]))]
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(" ".join(p.split()), width, break_long_words=False, break_on_hyphens=False) for p in re.split(r"\n\s*\n", text))
+    # Where lines break must not matter, save in the header and the advice after the terms.
+    cases += [(name, text) for name, text in whole.items()]
+    cases += [(name, wrap(whole[name], width)) for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "MPL-2.0") for width in range(50, 110, 7)]
+    found = {r.doc_id: r.licence for r in licences.find_licences(table(spark, [text for _, text in cases]), licences.known_licences(spark)).collect()}
+    assert [(name, i, text[:60]) for i, (name, text) in enumerate(cases) if found[i] != name] == []
+
+
 def test_language_model_counts_and_probabilities(spark):
     texts = [*ODD, "the cat sat", "The cat ran", "the dog sat on the cat"] * 3
     data = table(spark, texts)
