@@ -31,7 +31,7 @@ def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
     return turned / np.linalg.norm(turned, axis=1, keepdims=True)
 
 
-def buckets(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
+def buckets(vectors: np.ndarray, table: int, probes: int | None) -> np.ndarray:
     """The signed axes nearest to each vector, nearest first."""
     turned = rotated(vectors, table)
     return np.argsort(-np.concatenate([turned, -turned], axis=1), axis=1, kind="stable")[:, :probes]
@@ -42,8 +42,11 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & fine & F.exists(vector, lambda x: x != 0)
 
 
-def _hashed(rows: DataFrame, probes: int) -> DataFrame:
-    """A row for each table and probed bucket: size, table, bucket, name, vector and ids."""
+def _hashed(rows: DataFrame, probes: int | None, tables: int = TABLES) -> DataFrame:
+    """A row for each table and probed bucket: size, table, bucket, name, vector and ids.
+
+    Without a number of probes every bucket is probed.
+    """
 
     def run(batches):
         for batch in batches:
@@ -52,7 +55,7 @@ def _hashed(rows: DataFrame, probes: int) -> DataFrame:
             for size in np.unique(sizes):
                 part = pa.Table.from_batches([batch.filter(pa.array(sizes == size))])
                 values = part["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, size)
-                for table in range(TABLES):
+                for table in range(tables):
                     found = buckets(values, table, probes)
                     for probe in range(found.shape[1]):
                         n = len(part)
@@ -76,7 +79,8 @@ def nearest(vectors: DataFrame, wanted: Column, count: int = 10) -> DataFrame:
     Each vector is in one bucket of every table and a query looks into several. Equal
     vectors are searched as one with the smallest ids it can need, so a vector that a third
     of all rows share costs one row. Within a bucket distances are computed in blocks and
-    only the nearest of each query leave it.
+    only the nearest of each query leave it. A query whose buckets hold too few others then
+    looks into all buckets of one table, which hold every vector.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), wanted.alias("asks")).where(_usable(F.col("vector")))
     rows = rows.select("vec_id", F.transform("vector", lambda x: x + 0.0).alias("vector"), "asks")
@@ -86,8 +90,6 @@ def nearest(vectors: DataFrame, wanted: Column, count: int = 10) -> DataFrame:
     asking = kept(rows.where("asks").join(groups.select("vector", "name"), "vector").select("vec_id", "name", "vector"))
     queries = asking.groupBy("name").agg(F.first("vector").alias("vector")).withColumn("ids", F.array().cast("array<long>"))
     blocks = 1 + groups.count() // (32 * BLOCK_ROWS)
-    held = _hashed(groups.select("name", "vector", "ids"), 1).withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int"))
-    asked = _hashed(queries, PROBES).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(found: pa.Table) -> pa.Table:
         sizes = pa.compute.list_value_length(found["ids"]).to_numpy()
@@ -105,9 +107,21 @@ def nearest(vectors: DataFrame, wanted: Column, count: int = 10) -> DataFrame:
                     column.append(x)
         return pa.table({"name": pa.array(out[0], pa.int64()), "found": pa.array(out[1], pa.int64()), "score": pa.array(out[2], pa.float64())})
 
-    near = held.unionByName(asked).groupBy("size", "table", "bucket", "block").applyInArrow(search, "name long, found long, score double")
     best = Window.partitionBy("name").orderBy("score", "found")
-    near = near.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1)
+
+    def nearby(stored: DataFrame, asking: DataFrame, probes: int | None, tables: int) -> DataFrame:
+        held = _hashed(stored.select("name", "vector", "ids"), 1, tables).withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int"))
+        asked = _hashed(asking, probes, tables).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        near = held.unionByName(asked).groupBy("size", "table", "bucket", "block").applyInArrow(search, "name long, found long, score double")
+        return near.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1).drop("place")
+
+    near = kept(nearby(groups, queries, PROBES, TABLES))
+    enough = near.groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") > count)
+    few = kept(queries.join(enough, "name", "leftanti").select(queries.columns))
+    if not few.isEmpty():
+        sizes = few.select(F.size("vector").alias("size")).distinct()
+        alike = groups.withColumn("size", F.size("vector")).join(sizes, "size", "leftsemi")
+        near = near.join(few, "name", "leftanti").union(nearby(alike, few, None, 1))
     others = asking.select(F.col("vec_id").alias("query_id"), "name").join(near, "name").where("query_id <> found")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "found"))
     return others.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", F.col("found").alias("vec_id"), "score")

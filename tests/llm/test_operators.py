@@ -40,6 +40,19 @@ def test_nearest_neighbours_against_all_distances(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_neighbours_in_small_tables_and_of_rare_sizes(spark):
+    draw = np.random.default_rng(5)
+    sizes = [64] * 12 + [32] * 11 + [8] * 4 + [16] * 200
+    rows = [(i, [float(x) for x in draw.normal(size=n)]) for i, n in enumerate(sizes)]
+    found = {}
+    for r in neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 40).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    assert [len(found[i]) for i in range(40)] == [10] * 23 + [3] * 4 + [10] * 13
+    for i in range(27):
+        others = {k for k, n in enumerate(sizes) if k != i and n == sizes[i]}
+        assert {v for _, v in found[i]} <= others and [n for n, _ in sorted(found[i])] == list(range(1, len(found[i]) + 1))
+
+
 def test_languages_of_held_out_and_odd_texts(spark):
     known = [("the cat sat on the mat with the other cats", "en"), ("le chat est sur la table avec les autres", "fr"), (None, "en"), ("x", None)]
     profiles = language.learn_profiles(spark.createDataFrame(known * 3, "text string, lang string"))
