@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.llm import exact, jaccard, language, licences, neighbours, ngrams, packing, passages, pieces, quality
+from jobmart.llm import exact, jaccard, language, licences, neighbours, ngrams, packing, passages, pieces, quality, urls
 from jobmart.llm.components import kept
 from jobmart.llm.shipping import ship_package
 from jobmart.sources.tables import read_table as stored_table
@@ -78,3 +78,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = ngrams.learn(documents.where(_part(10) != 0))
     found = ngrams.score(documents, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
     return found.select("doc_id", (_part(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+# Sites whose pages are wanted or not, known beforehand.
+KNOWN_SITES = [
+    urls.Rule("allow", "com", "/"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each stored page, by its address."""
+    return urls.judge_urls(stored_table(spark, folder, "pages"), KNOWN_SITES)
