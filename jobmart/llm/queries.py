@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.llm import exact, jaccard, language, licences, neighbours, ngrams, packing, passages, pieces, quality, urls
+from jobmart.llm import alignment, exact, jaccard, language, licences, neighbours, ngrams, packing, passages, pieces, quality, urls
 from jobmart.llm.components import kept
 from jobmart.llm.shipping import ship_package
 from jobmart.sources.tables import read_table as stored_table
@@ -93,3 +93,8 @@ KNOWN_SITES = [
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each stored page, by its address."""
     return urls.judge_urls(stored_table(spark, folder, "pages"), KNOWN_SITES)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document, and how usual their links are."""
+    return alignment.align(read_table(spark, folder, "documents"))
