@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from jobmart.functions.dates import is_json_file, local_day, named_day, named_day_text
+from jobmart.functions.dates import (
+    file_name,
+    is_json_file,
+    local_day,
+    named_day,
+    named_day_text,
+)
 
 RECORD_KEY = ("source_file", "landed_at", "record_no")
 MERGE_KEY = ("batch_date", *RECORD_KEY)  # the day follows from the file's name
@@ -93,17 +99,23 @@ def late_landings(log: DataFrame) -> DataFrame:
     )
 
 
-def route_batches(files: DataFrame, path_col: str = "path") -> DataFrame:
-    """Where each newly landed file goes: its scrape day and the clean table it feeds.
+def route_landed_files(log: DataFrame) -> DataFrame:
+    """Where each landed ``.json`` file goes: its raw table, its clean table and its scrape day.
 
-    Object-store keys arrive URL-encoded; the day is the ``Raw_YYYYMMDD`` of the
-    decoded file name and the target is named ``Clean_YYYYMMDD``.
+    ``source_file`` is an object key encoded as in a URL, and is decoded first: percent escapes
+    stand for UTF-8 bytes, a plus sign for a space. The raw table is named for the file, up to
+    its first dot; the clean table for what follows the first four characters (``Raw_``). Names
+    whose next eight characters are no date are quarantined. A key with a malformed escape
+    can't be decoded and isn't routed.
     """
-    decoded = F.try_url_decode(F.col(path_col))
-    day_text = named_day_text(decoded)
-    return files.select(
-        F.col(path_col),
-        decoded.alias("source_file"),
-        named_day(decoded).alias("batch_date"),
-        F.when(named_day(decoded).isNotNull(), F.concat(F.lit("Clean_"), day_text)).alias("target"),
+    key = F.try_url_decode(F.col("source_file"))
+    raw_table = F.substring_index(file_name(key), ".", 1)
+    rest = F.substring(raw_table, 5, 2**31 - 1)
+    day = F.try_to_date(F.when(rest.rlike(r"\A[0-9]{8}"), F.left(rest, F.lit(8))), "yyyyMMdd")
+    return log.select("source_file").distinct().where(is_json_file(key)).select(
+        "source_file",
+        raw_table.alias("raw_table"),
+        F.concat(F.lit("Clean_"), rest).alias("clean_table"),
+        day.alias("batch_date"),
+        day.isNull().alias("quarantined"),
     )

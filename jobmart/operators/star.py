@@ -99,7 +99,7 @@ def denormalize_star(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def jdbc_types(fact: DataFrame) -> DataFrame:
+def export_types(fact: DataFrame) -> DataFrame:
     """Fact columns as the relational export stores them.
 
     ``date`` becomes a DATE, keys, year and age smallint, flags boolean;
@@ -123,7 +123,7 @@ def write_jdbc(fact: DataFrame, url: str, table: str, properties: dict | None =
 
     Spark creates the table on first write (append mode creates it when absent).
     """
-    jdbc_types(fact).write.jdbc(url, table, mode="append", properties=properties or {})
+    export_types(fact).write.jdbc(url, table, mode="append", properties=properties or {})
 
 
 def dimension_domains(dims: dict[str, DataFrame]) -> DataFrame:

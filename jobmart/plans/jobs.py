@@ -230,3 +230,30 @@ def dimension_domains(spark: SparkSession, folder: str) -> DataFrame:
 def listing_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """How long listings of watched searches stay before they are opened or disappear."""
     return sightings.listing_freshness(read_table(spark, folder, "listing_sightings"))
+
+
+def route_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each landed raw file goes, by its name."""
+    return landing.route_landed_files(landing_log(spark, folder))
+
+
+def reposted_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Roles that a company posts again on later days."""
+    return reports.reposted_roles(clean_postings_view(spark, folder))
+
+
+def unmatched_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting values that the dimensions lack."""
+    return reports.unmatched_labels(enrich_postings(spark, folder), read_dimensions(spark, folder))
+
+
+def weekly_skill_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill share per state and ISO week."""
+    fact, dims = _fact(spark, folder)
+    return reports.weekly_skill_share_by_state(fact, dims)
+
+
+def salary_by_company_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Median salary by company size band and seniority."""
+    fact, dims = _fact(spark, folder)
+    return reports.salary_by_company_size(fact, dims)

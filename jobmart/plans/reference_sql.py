@@ -498,13 +498,83 @@ def _warehouse_select() -> str:
               "sizekey", "typekey", "educationkey", "experiencekey", "companyyearfounded",
               "companyage", "easyapply", "citykey", "statekey", "minsalary", "maxsalary",
               "averagesalary") + SKILLS + ("batch_date",):
-        cols.append(f"CAST({c} AS SMALLINT) AS {c}" if c in _SMALL else c)
+        cols.append(f"TRY_CAST({c} AS SMALLINT) AS {c}" if c in _SMALL else c)
     return "SELECT " + ", ".join(cols) + " FROM fact"
 
 
 # The fact with warehouse types, as loads into the warehouse leave it.
 WAREHOUSE_FACT_SQL = with_fact(_warehouse_select())
 
+PARQUET_WAREHOUSE_FACT_SQL = f"WITH fact AS ({FACT_KEEPING_COMMAS_SQL})\n{_warehouse_select()}"
+
+STAGED_EXPORT_SQL = f"""
+SELECT * EXCLUDE (batch_date) REPLACE (batch_date AS date, {", ".join(f"{s} = 1 AS {s}" for s in SKILLS)})
+FROM ({WAREHOUSE_FACT_SQL})
+"""
+
+REFRESHED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS table_rows, {postings} AS postings FROM ({sql})"
+    for name, postings, sql in (
+        ("companies", "CAST(coalesce(sum(postings), 0) AS BIGINT)", COMPANY_SUMMARY_SQL),
+        ("requirements", "CAST(coalesce(sum(postings), 0) AS BIGINT)", REQUIREMENT_TREND_SQL),
+        ("salaries", "CAST(coalesce(sum(postings), 0) AS BIGINT)", SALARY_TREND_SQL),
+        ("postings", "count(*)", DENORMALIZE_STAR_SQL),
+    ))
+
+SALARY_BY_COMPANY_SIZE_SQL = with_fact(f"""
+SELECT z.size, x.experience, count(*) AS postings, count(f.averagesalary) AS salaried_postings,
+       {_median('f.averagesalary')} AS median_salary
+FROM fact f LEFT JOIN dim_size z ON z.sizekey = f.sizekey
+LEFT JOIN dim_experience x ON x.experiencekey = f.experiencekey
+GROUP BY z.size, x.experience
+""")
+
+WEEKLY_SKILL_SHARE_BY_STATE_SQL = with_fact(f"""
+SELECT week_start, stateabbrev, skill, postings, mentions, mentions / postings AS share FROM (
+  SELECT CAST(date_trunc('week', f.batch_date) AS DATE) AS week_start, s.stateabbrev,
+         count(*) AS postings, {", ".join(f"sum(f.{k}) AS {k}" for k in SKILLS)}
+  FROM fact f LEFT JOIN dim_states s ON s.statekey = f.statekey
+  GROUP BY 1, 2
+) UNPIVOT INCLUDE NULLS (mentions FOR skill IN ({", ".join(SKILLS)}))
+""")
+
+UNMATCHED_LABELS_SQL = f"WITH e AS ({ENRICHED_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{column}' AS column_name, {column} AS value, count(*) AS postings FROM e "
+    f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {label} FROM {table} WHERE {label} IS NOT NULL) "
+    f"GROUP BY {column}"
+    for table, _, label, column, conform in _LOOKUPS if conform)
+
+REPOSTED_ROLES_SQL = f"""
+WITH roles AS (
+  SELECT trim(replace(split_part(companyname, chr(10), 1), ',', '')) AS companyname, jobtitle, joblocation, batch_date
+  FROM ({CLEAN_SQL})
+), days AS (
+  SELECT companyname, jobtitle, joblocation, batch_date, count(*) AS n,
+         batch_date - lag(batch_date) OVER (
+           PARTITION BY companyname, jobtitle, joblocation ORDER BY batch_date) AS gap
+  FROM roles WHERE companyname IS NOT NULL AND jobtitle IS NOT NULL AND joblocation IS NOT NULL
+  GROUP BY companyname, jobtitle, joblocation, batch_date
+)
+SELECT companyname, jobtitle, joblocation, CAST(sum(n) AS BIGINT) AS postings, count(*) AS days,
+       min(batch_date) AS first_day, max(batch_date) AS last_day, CAST(max(gap) AS INTEGER) AS longest_gap
+FROM days GROUP BY companyname, jobtitle, joblocation HAVING count(*) > 1
+"""
+
+ROUTE_LANDED_FILES_SQL = """
+WITH keys AS (
+  SELECT DISTINCT source_file, url_decode(replace(source_file, '+', ' ')) AS key FROM raw_postings
+), names AS (
+  SELECT source_file, split_part(regexp_extract(key, '[^/]*$'), '.', 1) AS raw_table FROM keys WHERE suffix(key, '.json')
+), dated AS (
+  SELECT *, CAST(TRY_STRPTIME(nullif(regexp_extract(substring(raw_table, 5), '^[0-9]{8}'), ''), '%Y%m%d') AS DATE)
+    AS batch_date
+  FROM names
+)
+SELECT source_file, raw_table, 'Clean_' || substring(raw_table, 5) AS clean_table, batch_date,
+       batch_date IS NULL AS quarantined
+FROM dated
+"""
+
 # Per-day skill counts, the day grain of the skill trend.
 DAILY_SKILL_COUNTS_SQL = with_fact(f"""
 SELECT period_start, skill, postings, mentions, mentions / postings AS share FROM (
@@ -619,6 +689,11 @@ REFERENCE_SQL = {
     "reconcile_zones": RECONCILE_ZONES_SQL,
     "late_landings": LATE_LANDINGS_SQL,
     "company_name_variants": COMPANY_NAME_VARIANTS_SQL,
+    "salary_by_company_size": SALARY_BY_COMPANY_SIZE_SQL,
+    "weekly_skill_share_by_state": WEEKLY_SKILL_SHARE_BY_STATE_SQL,
+    "unmatched_labels": UNMATCHED_LABELS_SQL,
+    "reposted_roles": REPOSTED_ROLES_SQL,
+    "route_landed_files": ROUTE_LANDED_FILES_SQL,
 }
 
 # Jobs whose written and read-back result equals one of the queries above.
@@ -627,6 +702,9 @@ WRITTEN_RESULTS_SQL = {
     "curate_daily_parquet": FACT_KEEPING_COMMAS_SQL,
     "backfill_history": WAREHOUSE_FACT_SQL,
     "load_fact_from_curated": WAREHOUSE_FACT_SQL,
+    "load_fact_from_parquet": PARQUET_WAREHOUSE_FACT_SQL,
+    "stage_fact_export": STAGED_EXPORT_SQL,
+    "refresh_dashboard_tables": REFRESHED_TABLES_SQL,
     "stream_raw_to_clean": CLEAN_SQL,
     "stream_clean_to_curated": FACT_SQL,
     "stream_auto_load": WAREHOUSE_FACT_SQL,

@@ -11,6 +11,7 @@ to the shuffle, not its postings.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from jobmart.functions.dates import period_start
+from jobmart.operators.enrich import company_name
+from jobmart.operators.ranking import rank_in_groups
+from jobmart.sources.tables import DIMENSIONS
 from jobmart.vocab import FALLBACK_LABEL, SKILLS
 
 SAL = "averagesalary"
@@ -147,8 +151,7 @@ def company_salary_rank(fact: DataFrame, dims: dict[str, DataFrame],
         F.sum("_n").cast("bigint").alias("salaried_postings"),
         _mean(F.sum("_s"), F.sum("_n")).alias("mean_salary"),
     ).where(F.col("salaried_postings") >= min_salaried)
-    w = Window.partitionBy("sector").orderBy(F.desc("mean_salary"))
-    return per.withColumn("rank", F.rank().over(w).cast("int"))
+    return rank_in_groups(per, "sector", "mean_salary")
 
 
 def company_name_variants(fact: DataFrame) -> DataFrame:
@@ -221,23 +224,14 @@ def remote_share_trend(enriched: DataFrame) -> DataFrame:
 
 
 def skill_share_change(fact: DataFrame) -> DataFrame:
-    """Month-over-month change of each skill's share of postings."""
-    cur = skill_demand_trend(fact, "month").select(
+    """Per month and skill: share and its change against the previous calendar month."""
+    months = Window.partitionBy("skill").orderBy("month_start")
+    follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
+    return skill_demand_trend(fact, "month").select(
         F.col("period_start").alias("month_start"), "skill", "share"
-    )
-    prev = cur.select(
-        F.add_months("month_start", 1).alias("_next"),
-        F.col("skill").alias("_skill"),
-        F.col("share").alias("previous_share"),
-    )
-    return cur.join(
-        prev,
-        (F.col("month_start") == F.col("_next")) & (F.col("skill") == F.col("_skill")),
-        "left",
-    ).select(
-        "month_start", "skill", "share", "previous_share",
-        (F.col("share") - F.col("previous_share")).alias("change"),
-    )
+    ).withColumn(
+        "previous_share", F.when(follows, F.lag("share").over(months))
+    ).withColumn("change", F.col("share") - F.col("previous_share"))
 
 
 def date_dimension(fact: DataFrame) -> DataFrame:
@@ -248,19 +242,26 @@ def date_dimension(fact: DataFrame) -> DataFrame:
     )
 
 
+def every_day(per_day: DataFrame) -> DataFrame:
+    """Rows per ``day`` with the days missing between them, whose numbers are 0.
+
+    The gaps follow from neighbouring days, so ``per_day`` is computed once.
+    """
+    following = F.date_sub(F.lead("day").over(Window.orderBy("day")), 1)
+    spans = per_day.withColumn("_last", F.coalesce(following, "day")).withColumn(
+        "_day", F.explode(F.sequence("day", "_last")))
+    counts = [F.when(F.col("_day") == F.col("day"), F.col(c)).otherwise(0).alias(c)
+              for c in per_day.columns if c != "day"]
+    return spans.select(F.col("_day").alias("day"), *counts)
+
+
 def daily_posting_counts(fact: DataFrame) -> DataFrame:
     """Postings, distinct companies and salaried postings for every calendar day."""
-    per_day = fact.groupBy(F.col("batch_date").alias("day")).agg(
+    return every_day(fact.groupBy(F.col("batch_date").alias("day")).agg(
         F.count(F.lit(1)).alias("postings"),
         F.count_distinct("companyname").alias("companies"),
         F.count(SAL).alias("salaried_postings"),
-    )
-    days = date_dimension(fact).select(F.col("date").alias("day"))
-    return days.join(per_day, "day", "left").select(
-        "day",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("postings", "companies", "salaried_postings")],
-    )
+    ))
 
 
 def rolling_skill_share(fact: DataFrame, window_days: int = 28) -> DataFrame:
@@ -268,9 +269,7 @@ def rolling_skill_share(fact: DataFrame, window_days: int = 28) -> DataFrame:
     per_day = fact.groupBy(F.col("batch_date").alias("day")).agg(
         F.count(F.lit(1)).alias("_n"), *[_sum_long(s).alias(s) for s in SKILLS]
     )
-    days = date_dimension(fact).select(F.col("date").alias("day"))
-    filled = days.join(per_day, "day", "left").na.fill(0)
-    long = filled.select(
+    long = every_day(per_day).select(
         "day",
         _skill_rows(lambda s: [("_n", F.col("_n")), ("_m", F.col(s))]),
     ).withColumn("_d", F.unix_date("day"))
@@ -339,22 +338,32 @@ def salary_by_skill(fact: DataFrame) -> DataFrame:
     ]))
 
 
-def skill_demand_by_state(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Per state abbreviation and skill: postings, mentions and share."""
-    partial = fact.groupBy("statekey").agg(
+def skill_demand_by_state(fact: DataFrame, dims: dict[str, DataFrame], grain: str | None = None) -> DataFrame:
+    """Per state abbreviation and skill: postings, mentions and share.
+
+    With a ``grain`` (day, week or month) also per period, in ``period_start``.
+    """
+    period = [period_start(F.col("batch_date"), grain).alias("period_start")] if grain else []
+    partial = fact.groupBy(*period, "statekey").agg(
         F.count(F.lit(1)).alias("_n"), *[_sum_long(s).alias(s) for s in SKILLS]
     )
-    per = with_labels(partial, dims, ["stateabbrev"]).groupBy("stateabbrev").agg(
+    by = [*(["period_start"] if grain else []), "stateabbrev"]
+    per = with_labels(partial, dims, ["stateabbrev"]).groupBy(*by).agg(
         F.sum("_n").cast("bigint").alias("postings"),
         *[F.sum(s).cast("bigint").alias(s) for s in SKILLS],
     )
-    return per.select("stateabbrev", _skill_rows(lambda s: [
+    return per.select(*by, _skill_rows(lambda s: [
         ("postings", F.col("postings")),
         ("mentions", F.col(s)),
         ("share", F.col(s) / F.col("postings")),
     ]))
 
 
+def weekly_skill_share_by_state(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per ISO week, state and skill: postings, mentions and share."""
+    return skill_demand_by_state(fact, dims, "week").withColumnRenamed("period_start", "week_start")
+
+
 def skill_rank_by_experience(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The twelve skills ranked by mentions within each experience level."""
     partial = fact.groupBy("experiencekey").agg(
@@ -409,47 +418,48 @@ def education_experience_matrix(fact: DataFrame, dims: dict[str, DataFrame]) ->
     ).withColumn("total", F.col("entry") + F.col("mid") + F.col("senior") + F.col("other_unknown"))
 
 
-def salary_by_state(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Per state: postings, salaried postings, mean and exact median salary.
+def salary_distribution(fact: DataFrame, dims: dict[str, DataFrame], attrs) -> DataFrame:
+    """Per group of dimension attributes: postings, salaried ones, mean and exact median salary.
 
-    The median is exact without holding a state's salaries in one buffer: salaries
-    are counted per distinct value (map-side combined), and the middle positions
-    are found from running counts over the distinct values of each state.
+    The median is exact without holding a group's salaries in one buffer: rows are
+    counted per distinct salary (map-side combined), and the middle positions are
+    found from running counts over the distinct salaries of each group.
     """
-    attrs = ["stateabbrev", "statename"]
-    counts = with_labels(
-        fact.groupBy("statekey").agg(
-            F.count(F.lit(1)).alias("_n"), F.count(SAL).alias("_ns"), _total(SAL).alias("_s")
-        ), dims, attrs,
-    ).groupBy(*attrs).agg(
-        F.sum("_n").cast("bigint").alias("postings"),
-        F.sum("_ns").cast("bigint").alias("salaried_postings"),
-        _mean(F.sum("_s"), F.sum("_ns")).alias("mean_salary"),
-    )
+    attrs = list(attrs)
     values = with_labels(
-        fact.where(F.col(SAL).isNotNull()).groupBy("statekey", F.col(SAL).alias("_v")).agg(
-            F.count(F.lit(1)).alias("_c")
-        ), dims, attrs,
+        fact.groupBy(*keys_of(attrs), F.col(SAL).alias("_v")).agg(F.count(F.lit(1)).alias("_c")),
+        dims, attrs,
     ).groupBy(*attrs, "_v").agg(F.sum("_c").alias("_c"))
-    state = Window.partitionBy(*attrs)
-    running = state.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = values.select(
-        *attrs, "_v",
-        F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(state).alias("_tot"),
+    group = Window.partitionBy(*attrs)
+    running = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    salaried = F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)
+    ranked = values.withColumn("_s", salaried).select(
+        *attrs, "_v", "_c", "_s",
+        F.sum("_s").over(running).alias("_cum"), F.sum("_s").over(group).alias("_tot"),
     )
-    lo = F.floor((F.col("_tot") + 1) / 2)
-    hi = F.floor(F.col("_tot") / 2) + 1
-    medians = ranked.groupBy(*attrs).agg(
-        ((F.min(F.when(F.col("_cum") >= lo, F.col("_v")))
-          + F.min(F.when(F.col("_cum") >= hi, F.col("_v")))) / 2).alias("median_salary")
-    )
-    return counts.join(medians, [counts[a].eqNullSafe(medians[a]) for a in attrs], "left").select(
-        *[counts[a] for a in attrs], "postings", "salaried_postings", "mean_salary",
-        "median_salary",
+
+    def value_at(position):
+        return F.min(F.when(F.col("_cum") >= position, F.col("_v")))
+
+    return ranked.groupBy(*attrs).agg(
+        F.sum("_c").cast("bigint").alias("postings"),
+        F.sum("_s").cast("bigint").alias("salaried_postings"),
+        _mean(F.sum(F.col("_v") * F.col("_s")), F.sum("_s")).alias("mean_salary"),
+        ((value_at(F.floor((F.col("_tot") + 1) / 2)) + value_at(F.floor(F.col("_tot") / 2) + 1)) / 2)
+        .alias("median_salary"),
     )
 
 
+def salary_by_state(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per state: postings, salaried postings, mean and exact median salary."""
+    return salary_distribution(fact, dims, ["stateabbrev", "statename"])
+
+
+def salary_by_company_size(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per company size band and seniority: postings, salaried ones and the median salary."""
+    return salary_distribution(fact, dims, ["size", "experience"]).drop("mean_salary")
+
+
 def approx_salary_quantiles(fact: DataFrame, dims: dict[str, DataFrame],
                             accuracy: int = 10000) -> DataFrame:
     """Salary quartiles and 90th percentile per experience level, from a sketch.
@@ -500,3 +510,43 @@ def description_search(clean: DataFrame, phrase: str = "kafka", keep=()) -> Data
     return clean.where(hit).select(
         "batch_date", "companyname", "jobtitle", "joblocation", "jobsalary", *keep
     )
+
+
+# ------------------------------------------------------- checks of labels and crawling
+
+def unmatched_labels(enriched: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Posting values that no label of their dimension equals, with their postings.
+
+    These fall back to ``Other / Unknown`` in the fact. Values are counted first, so only
+    distinct ones meet the dimensions.
+    """
+    checked = [d for d in DIMENSIONS if d.conform]
+    cells = F.inline(F.array(*[
+        F.struct(F.lit(d.source).alias("column_name"), F.col(d.source).alias("value")) for d in checked
+    ]))
+    counts = enriched.select(cells).where("value is not null").groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("postings"))
+    labels = reduce(DataFrame.union, [
+        dims[d.table].select(F.lit(d.source).alias("column_name"), F.col(d.label).alias("value"))
+        for d in checked
+    ])
+    return counts.join(labels, ["column_name", "value"], "left_anti")
+
+
+def reposted_roles(clean: DataFrame) -> DataFrame:
+    """Roles that a company posts on several days, with the longest gap between two of them.
+
+    A role is a company's name without its rating line, a title and a location. Rows are
+    counted per role and day first, so a role posted very often is at most one row a day.
+    """
+    role = ["companyname", "jobtitle", "joblocation"]
+    days = clean.withColumn("companyname", company_name(F.col("companyname"))).dropna(subset=role).groupBy(
+        *role, "batch_date").agg(F.count(F.lit(1)).alias("_n"))
+    gap = F.date_diff("batch_date", F.lag("batch_date").over(Window.partitionBy(*role).orderBy("batch_date")))
+    return days.withColumn("_gap", gap).groupBy(*role).agg(
+        F.sum("_n").alias("postings"),
+        F.count(F.lit(1)).alias("days"),
+        F.min("batch_date").alias("first_day"),
+        F.max("batch_date").alias("last_day"),
+        F.max("_gap").alias("longest_gap"),
+    ).where("days > 1")

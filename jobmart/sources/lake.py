@@ -75,6 +75,16 @@ def _ddl(schema: T.StructType, skip=()) -> str:
     )
 
 
+def recover_partitions(spark: SparkSession, table: str) -> None:
+    """Let the catalog find the partitions stored in the table's folder."""
+    try:
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+    except Exception as err:
+        # A table whose folder does not exist yet has no partitions to recover.
+        if "does not exist" not in str(err):
+            raise
+
+
 @contextmanager
 def dynamic_overwrite(spark: SparkSession):
     """Overwrite only the partitions a write produces, for the duration of the block."""
@@ -132,12 +142,7 @@ class Lake:
             + (f"OPTIONS ({opts}) " if opts else "")
             + f"PARTITIONED BY (batch_date) LOCATION '{path}'"
         )
-        try:
-            self.spark.sql(f"MSCK REPAIR TABLE {table}")
-        except Exception as err:
-            # A table whose folder does not exist yet has no partitions to recover.
-            if "does not exist" not in str(err):
-                raise
+        recover_partitions(self.spark, table)
 
     def clean_table(self) -> str:
         self.register("clean.postings", self.clean_path, CLEAN_SCHEMA, "parquet")
@@ -245,32 +250,24 @@ def union_daily_batches(batches) -> DataFrame:
     return out
 
 
-def create_star_tables(spark: SparkSession, root: str) -> list[str]:
-    """Register the nine dimension tables and the fact at ``root``.
+def create_star_tables(spark: SparkSession, root: str, database: str = "warehouse") -> list[str]:
+    """Create the nine dimension tables and the fact under ``root`` where absent.
 
-    Tables are external: rows already stored at ``root`` stay in place.
+    Tables that exist stay as they are, rows included. New ones are external, so they show
+    the rows already stored at ``root``.
     """
     from jobmart.sources.dimension_files import DECLARED
 
-    ensure_zones(spark, ("warehouse",))
-    made = []
+    ensure_zones(spark, (database,))
     for table, cols in DECLARED.items():
         ddl = ", ".join(f"`{n}` {t.simpleString()}" for n, t, _ in cols)
-        spark.sql(f"DROP TABLE IF EXISTS warehouse.{table}")
-        spark.sql(f"CREATE TABLE warehouse.{table} ({ddl}) USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({ddl}) USING parquet "
                   f"LOCATION '{root.rstrip('/')}/{table}'")
-        made.append(f"warehouse.{table}")
-    spark.sql("DROP TABLE IF EXISTS warehouse.fact")
-    spark.sql(f"CREATE TABLE warehouse.fact ({_ddl(WAREHOUSE_SCHEMA)}) USING parquet "
-              f"PARTITIONED BY (batch_date) LOCATION '{root.rstrip('/')}/fact'")
-    try:
-        spark.sql("MSCK REPAIR TABLE warehouse.fact")
-    except Exception as err:
-        # A fresh location has no partitions to recover yet.
-        if "does not exist" not in str(err):
-            raise
-    made.append("warehouse.fact")
-    return made
+    if not spark.catalog.tableExists(f"{database}.fact"):
+        spark.sql(f"CREATE TABLE {database}.fact ({_ddl(WAREHOUSE_SCHEMA)}) USING parquet "
+                  f"PARTITIONED BY (batch_date) LOCATION '{root.rstrip('/')}/fact'")
+        recover_partitions(spark, f"{database}.fact")
+    return [f"{database}.{table}" for table in (*DECLARED, "fact")]
 
 
 def load_parquet_files(spark: SparkSession, path, table: str = "warehouse.fact") -> None:

@@ -4,7 +4,7 @@ import datetime as dt
 import tempfile
 
 from builders import default_dims
-from jobmart.operators.landing import route_batches
+from jobmart.operators.landing import route_landed_files
 from jobmart.operators.star import dimension_domains
 from jobmart.sources.lake import (
     create_star_tables,
@@ -14,13 +14,23 @@ from jobmart.sources.lake import (
 )
 
 
-def test_route_batches(spark):
-    df = spark.createDataFrame([("landing/q1/Raw_20230719.json",), ("landing/q%201/Raw_20231340.json",),
-                                ("notes.txt",)], "path string")
-    got = {r.path: (r.batch_date, r.target) for r in route_batches(df).collect()}
-    assert got["landing/q1/Raw_20230719.json"] == (dt.date(2023, 7, 19), "Clean_20230719")
-    assert got["landing/q%201/Raw_20231340.json"] == (None, None)
-    assert got["notes.txt"] == (None, None)
+def test_landed_files_go_to_the_tables_of_their_decoded_names(spark):
+    keys = ["landing/q1/Raw_20230719.json", "landing/q%201/Raw_20231340.json", "q/Raw_20230719%2Ejson", "q/Raw%5F2023071%39.v2.json",
+            "q+1/Raw+20230719.json", "Raw_20230719.JSON", "Raw_20230719.json.part", "q/Raw_2023+719.json", "q/abc.json", "q/Raw_202307199.json", "q/%C3%A9.json"]
+    log = spark.createDataFrame([(k,) for k in keys * 2], "source_file string")
+    found = route_landed_files(log)
+    day = dt.date(2023, 7, 19)
+    assert sorted(tuple(r) for r in found.collect()) == sorted([
+        (keys[0], "Raw_20230719", "Clean_20230719", day, False),
+        (keys[1], "Raw_20231340", "Clean_20231340", None, True),
+        (keys[2], "Raw_20230719", "Clean_20230719", day, False),
+        (keys[3], "Raw_20230719", "Clean_20230719", day, False),
+        (keys[4], "Raw 20230719", "Clean_20230719", day, False),
+        (keys[7], "Raw_2023 719", "Clean_2023 719", None, True),
+        (keys[8], "abc", "Clean_", None, True),
+        (keys[9], "Raw_202307199", "Clean_202307199", day, False),
+        (keys[10], "é", "Clean_", None, True),
+    ])
 
 
 def test_dimension_domains(spark):
