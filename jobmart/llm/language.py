@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.llm.texts import map_texts, raw_bytes, text_slices
+from jobmart.llm.texts import map_texts, mix, raw_bytes, text_slices
 
 # A profile is a language's, or a document's, most frequent n-grams of one to three characters.
 PROFILE = 300
 UNKNOWN = "und"
+# Bytes of text whose n-grams are sorted at a time, so that a very long text needs no more memory.
+BLOCK = 1 << 18
+LAST_LETTER = 0x323B0
 
 
 def _letters() -> np.ndarray:
-    """For each 16-bit code point its lower-cased letter, or 1 for anything else."""
-    table = np.ones(1 << 16, np.uint64)
-    for code in range(128, 1 << 16):
+    """For each code point its lower-cased letter, or 1 for anything else."""
+    table = np.ones(0x110000, np.uint32)
+    for code in range(128, LAST_LETTER):
         if chr(code).isalpha():
-            low = ord(chr(code).lower()[0])
-            table[code] = low if low < 1 << 16 else code
+            table[code] = ord(chr(code).lower()[0])
     table[65:91] = table[97:123] = np.arange(97, 123)
     return table
 
@@ -28,40 +31,65 @@ def _letters() -> np.ndarray:
 _table: list[np.ndarray] = []
 
 
+def _points(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The code points of UTF-8 text whose characters begin at ``starts``."""
+    points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    if len(points) == len(starts):
+        return points
+    # Invalid bytes: character by character, each of one code point.
+    return np.array([ord(data[i:j].tobytes().decode("utf-8", "replace")[0]) for i, j in zip(starts, [*starts[1:], len(data)], strict=True)], np.uint32)
+
+
 def ngrams_of(column: pa.Array, part: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct n-grams of each text, or of each ``part`` of the texts: part, n-gram, count.
 
-    Runs of anything but letters count as one gap. The letters of an n-gram lie in 16-bit
-    fields; code points above that range are folded into it.
+    Runs of anything but letters count as one gap. An n-gram is given as 48 bits of its hash.
     """
     if not _table:
         _table.append(_letters())
     data, offsets = raw_bytes(column)
-    heads = np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]  # offsets in code points
-    points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    if len(points) != heads[-1]:  # invalid bytes: each text apart
-        each = [np.frombuffer(data[a:b].tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        points, heads = np.concatenate([*each, np.zeros(0, np.uint32)]), np.append(0, np.cumsum([len(x) for x in each]))
-    code = _table[0][points & 0xFFFF]
-    text = np.repeat(np.arange(len(column)), np.diff(heads)).astype(np.uint64)
-    keep = np.ones(len(code), bool)
-    keep[1:] = (code[1:] != 1) | (code[:-1] != 1) | (text[1:] != text[:-1])
-    code, text = code[keep], text[keep]
-    owner = (text if part is None else part.astype(np.uint64)[text.astype(np.int64)]) << np.uint64(48)
-    grams = []
-    for n in (1, 2, 3):
-        if len(code) < n:
-            break
-        gram = code[: len(code) - n + 1].copy()
-        for j in range(1, n):
-            gram = gram << np.uint64(16) | code[j : len(code) - n + 1 + j]
-        inside = text[n - 1 :] == text[: len(text) - n + 1]
-        if n == 1:
-            inside &= gram != 1
-        grams.append((owner[: len(gram)] | gram)[inside])
-    found = np.sort(np.concatenate([*grams, np.zeros(0, np.uint64)]))
-    begins = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, np.int64)
-    return (found[begins] >> np.uint64(48)).astype(np.int64), found[begins] & np.uint64((1 << 48) - 1), np.diff(np.append(begins, len(found)))
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    codes, texts, at = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+    while at < len(data):
+        end = min(at + BLOCK, len(data))
+        while end < len(data) and data[end] & 0xC0 == 0x80:
+            end += 1
+        block = data[at:end]
+        first = (block & 0xC0) != 0x80
+        first[0] = True
+        starts = np.flatnonzero(first)
+        # The last two characters of the block before begin n-grams that end in this one.
+        old = len(codes)
+        codes = np.append(codes, _table[0][_points(block, starts)].astype(np.uint64))
+        texts = np.append(texts, np.searchsorted(offsets, starts + at, side="right") - 1)
+        keep = np.ones(len(codes), bool)
+        keep[1:] = (codes[1:] != 1) | (codes[:-1] != 1) | (texts[1:] != texts[:-1])
+        codes, texts = codes[keep], texts[keep]
+        owner = (texts if part is None else part[texts]).astype(np.uint64) << np.uint64(48)
+        grams = []
+        for n in (1, 2, 3):
+            begin = max(0, old - n + 1)
+            size = len(codes) - n + 1 - begin
+            if size <= 0:
+                continue
+            gram = codes[begin : begin + size].copy()
+            for j in range(1, n):
+                gram = gram << np.uint64(21) | codes[begin + j : begin + j + size]
+            inside = texts[begin + n - 1 :] == texts[begin : begin + size]
+            if n == 1:
+                inside &= gram != 1
+            grams.append(owner[begin : begin + size][inside] | mix(gram[inside]) >> np.uint64(16))
+        found, times = np.unique(np.concatenate([*grams, keys[0][:0]]), return_counts=True)
+        keys.append(found)
+        counts.append(times)
+        codes, texts, at = codes[-2:], texts[-2:], end
+    found, counted = np.concatenate(keys), np.concatenate(counts)
+    if len(keys) > 2:
+        order = np.argsort(found, kind="stable")
+        found, counted = found[order], counted[order]
+        begins = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        found, counted = found[begins], np.add.reduceat(counted, begins)
+    return (found >> np.uint64(48)).astype(np.int64), found & np.uint64((1 << 48) - 1), counted
 
 
 def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
@@ -86,8 +114,11 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
     return {lang: np.array(grams, np.uint64) for lang, grams in profiles.items()}
 
 
-def nearest_profile(column: pa.Array, profiles: dict[str, np.ndarray]) -> tuple[list[str], np.ndarray]:
-    """The language whose profile is least out of place with each text's, and a score."""
+def nearest_profile(column: pa.Array, profiles: dict[str, np.ndarray]) -> tuple[list[str | None], np.ndarray]:
+    """The language whose profile is least out of place with each text's, and a score.
+
+    A text without a letter is ``und``; one with letters is null if there are no profiles.
+    """
     size = len(column)
     part, gram, n = ngrams_of(column)
     order = np.lexsort((gram, -n, part))
@@ -96,7 +127,7 @@ def nearest_profile(column: pa.Array, profiles: dict[str, np.ndarray]) -> tuple[
     part, gram, rank = (x[rank < PROFILE] for x in (part, gram, rank))
     most = np.bincount(part, minlength=size) * float(PROFILE)
     if not profiles:
-        return [UNKNOWN] * size, np.zeros(size)
+        return [None if m else UNKNOWN for m in most], np.zeros(size)
     away = np.empty((len(profiles), size))
     for i, known in enumerate(profiles.values()):
         by_gram = np.argsort(known)
@@ -113,27 +144,33 @@ def identify(documents: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame
     """The language of every whole text: doc_id, lang_pred and score.
 
     The score is 1 when the document's profile equals the language's and 0 when they share
-    nothing. A null text, or one without a letter, gives ``und`` and 0; of equally near
-    languages the first by name wins. Only doc_id and text are read. An empty table gives
-    an empty result.
+    nothing. A null text, or one without a letter, gives ``und`` and 0, and so does every text
+    if there are no profiles; of equally near languages the first by name wins. Only doc_id
+    and text are read. An empty table gives an empty result.
     """
 
     def predict(batch: pa.RecordBatch) -> dict:
         lang, score = nearest_profile(batch.column("text"), profiles)
-        return {"doc_id": batch.column("doc_id"), "lang_pred": lang, "score": score}
+        return {"doc_id": batch.column("doc_id"), "lang_pred": [x or UNKNOWN for x in lang], "score": score}
 
     return map_texts(documents.select("doc_id", "text"), predict, "doc_id long, lang_pred string, score double")
 
 
 def identified(documents: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose text has a language to identify.
+    """The documents that have a language, with all their columns; ``lang`` is filled in where null.
 
-    Null texts and those without a letter go, whether or not any row has a label.
+    Profiles come from the documents whose ``lang`` is known, neither null nor ``und``. Null texts and those without a letter
+    go. Without any profile, texts with a letter stay as they are. An empty table stays empty.
     """
+    profiles = learn_profiles(documents.where(F.col("lang") != UNKNOWN))
+
     def run(batches):
         for batch in batches:
             for part in text_slices(batch):
-                lettered = np.bincount(ngrams_of(part.column("text"))[0], minlength=len(part)) > 0
-                yield part.filter(pa.array(lettered))
+                found = pa.array(nearest_profile(part.column("text"), profiles)[0], pa.string())
+                at = part.schema.get_field_index("lang")
+                lang = part.column(at)
+                part = part.set_column(at, part.schema.field(at), pc.coalesce(lang, found.cast(lang.type)))
+                yield part.filter(pc.fill_null(pc.not_equal(found, UNKNOWN), True))
 
     return documents.mapInArrow(run, documents.schema)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmart.llm import language, licences, neighbours, ngrams, passages, quality
+from jobmart.llm.texts import mix
 
 ODD = [None, "", " \n\t ", "12 !! --", "x" * 50_000, "😀 \x00 \x1f", "one", "one"]
 
@@ -64,13 +65,39 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert {r.lang_pred for r in language.identify(table(spark, texts), {}).collect()} == {"und"}
 
 
-def test_ngrams_are_counted_per_text():
+def ranked_ngrams(texts):
+    """The most frequent n-grams of all texts, counted one by one; ties in the order of their hashes."""
+    counts = Counter()
+    for text in texts:
+        codes = []
+        for c in text or "":
+            code = ord(c.lower()[0]) if c.isalpha() else 1
+            if code != 1 or codes[-1:] != [1]:
+                codes.append(code)
+        counts.update(tuple(codes[i : i + n]) for n in (1, 2, 3) for i in range(len(codes) - n + 1) if codes[i : i + n] != [1])
+    packed = {g: sum(c << 21 * k for k, c in enumerate(reversed(g))) for g in counts}
+    hashed = {g: int(mix(np.array([p], np.uint64))[0]) >> 16 for g, p in packed.items()}
+    return sorted(counts, key=lambda g: (-counts[g], hashed[g]))[: language.PROFILE]
+
+
+def test_out_of_place_distances_equal_plain_ones(monkeypatch):
     import pyarrow as pa
 
-    part, gram, count = language.ngrams_of(pa.array(["ab, AB", None, "é"]))
-    name = lambda g: "".join(chr(g >> s & 0xFFFF) for s in (32, 16, 0) if g >> s & 0xFFFF).replace("\x01", "_")
-    found = {(p, name(g)): n for p, g, n in zip(part.tolist(), gram.tolist(), count.tolist())}
-    assert found == {(0, "a"): 2, (0, "b"): 2, (0, "ab"): 2, (0, "b_"): 1, (0, "_a"): 1, (0, "ab_"): 1, (0, "b_a"): 1, (0, "_ab"): 1, (2, "é"): 1}
+    monkeypatch.setattr(language, "BLOCK", 50)  # most texts span several blocks
+    draw = np.random.default_rng(2)
+    word = lambda letters: "".join(draw.choice(list(letters), draw.integers(1, 7)))
+    known = {"en": ["the cat sat on the mat", "cats, mats"], "ja": ["猫はマットの上に座った"], "zh": ["𠀀𠀁𠀂 𠀃𠀄"]}
+    profiles = {lang: np.array([int(mix(np.array([sum(c << 21 * k for k, c in enumerate(reversed(g)))], np.uint64))[0]) >> 16 for g in ranked_ngrams(t)], np.uint64) for lang, t in known.items()}
+    texts = [None, "", "🤣 🤣!", "12", "𠀀", "𠀃𠀄𠀁", "é", "The CAT", "猫"] + [" ".join(word("abcthe猫 -𠀀") for _ in range(draw.integers(1, 60))) for _ in range(60)]
+    found, scores = language.nearest_profile(pa.array(texts), profiles)
+    for text, lang, score in zip(texts, found, scores, strict=True):
+        own = ranked_ngrams([text])
+        if not own:
+            assert (lang, score) == ("und", 0)
+            continue
+        away = {name: sum(min(abs(p.index(g) - i), language.PROFILE) if g in p else language.PROFILE for i, g in enumerate(own)) for name, p in ((n, ranked_ngrams(t)) for n, t in known.items())}
+        assert lang == min(away, key=away.get) and score == pytest.approx(1 - away[lang] / len(own) / language.PROFILE)
+    assert found[4] == "zh"
 
 
 def test_quality_of_unseen_documents(spark):

@@ -31,3 +31,11 @@ def test_documents_without_labels_stay(spark, tmp_path):
     assert sorted(r.doc_id for r in left.collect()) == [0, 4]
     unsure = p.keep_identified(spark, docs.fillna("und", ["lang"]), str(tmp_path))
     assert sorted(r.doc_id for r in unsure.collect()) == [0, 4]
+
+
+def test_languages_are_filled_in(spark, tmp_path):
+    rows = [(0, "the cat sat on the mat", "en"), (1, "le chat est sur la table", "fr"), (2, "the mat and the cat", None), (3, "la table et le chat", None), (4, "🤣", None), (5, "zwölf", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = p.keep_identified(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.lang for r in left.collect()} == {0: "en", 1: "fr", 2: "en", 3: "fr", 5: "de"}
+    assert p.keep_identified(spark, docs.limit(0), str(tmp_path)).count() == 0
