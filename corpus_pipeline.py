@@ -20,7 +20,7 @@ from jobmart.session import checkpoint_root
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those without text or without a letter."""
+    """Identify each document's language; those without text or without a letter have none and go."""
     ship_package(spark)
     return identified(docs)
 
