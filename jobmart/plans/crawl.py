@@ -32,38 +32,35 @@ def result_page_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per search run: pages stored, pages announced, listings and listings opened."""
-    search = stored_pages(spark, folder, "search_pages")
-    per_page = search.select("page_id", "search_code")
-    counts = P.page_counts(search).join(per_page, "page_id").groupBy("search_code").agg(
-        F.count(F.lit(1)).alias("pages"), F.max("page_count").alias("announced_pages")
+    """Per search run: pages stored, pages announced, listings and listings opened.
+
+    Each page is parsed once. Its listings are counted per listing id, and the page itself
+    counts with its first listing, or alone when it has none.
+    """
+    search = P.read_result_pages(stored_pages(spark, folder, "search_pages"), ["search_code"])
+    listed = search.select("search_code", "page_count", F.posexplode_outer("items").alias("pos", "item"))
+    per_listing = listed.groupBy("search_code", F.col("item.listing_id").alias("listing_id")).agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("pages"),
+        F.max("page_count").alias("announced_pages"),
+        F.count("pos").alias("listings"),
     )
-    items = P.explode_listings(search).join(per_page, "page_id")
     opened_ids = stored_pages(spark, folder, "posting_pages").select(
         F.col("listing_id").alias("_opened")).distinct()
-    distinct_ids = items.where(F.col("listing_id").isNotNull()).select(
-        "search_code", "listing_id").distinct()
-    opened = distinct_ids.join(
+    return per_listing.join(
         opened_ids, F.col("listing_id") == F.col("_opened"), "left"
     ).groupBy("search_code").agg(
-        F.count(F.lit(1)).alias("distinct_listings"),
+        F.sum("pages").alias("pages"),
+        F.max("announced_pages").alias("announced_pages"),
+        F.sum("listings").alias("listings"),
+        F.count("listing_id").alias("distinct_listings"),
         F.count("_opened").alias("opened"),
     )
-    totals = items.groupBy("search_code").agg(F.count(F.lit(1)).alias("listings"))
-    out = counts.join(totals, "search_code", "left").join(opened, "search_code", "left")
-    return out.select(
-        "search_code", "pages", "announced_pages",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("listings", "distinct_listings", "opened")],
-    )
 
 
 def page_records(spark: SparkSession, folder: str) -> DataFrame:
     """Extracted posting records with the business day their page was fetched."""
-    pages = stored_pages(spark, folder, "posting_pages")
-    fields = P.extract_posting_fields(pages)
-    days = pages.select("page_id", business_day_text(F.col("fetched_at")).alias("raw_day"))
-    return fields.join(days, "page_id")
+    fields = P.extract_posting_fields(stored_pages(spark, folder, "posting_pages"), keep=["fetched_at"])
+    return fields.withColumn("raw_day", business_day_text(F.col("fetched_at"))).drop("fetched_at")
 
 
 def land_raw_batches(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -102,16 +99,14 @@ def listing_page_agreement(spark: SparkSession, folder: str) -> DataFrame:
     of the page's name block (the rating sits on the second line).
     """
     search = stored_pages(spark, folder, "search_pages")
-    listed = P.explode_listings(search).join(
-        search.select("page_id", "search_code", "page_no"), "page_id"
-    ).where(F.col("listing_id").isNotNull())
+    listed = P.explode_listings(search, ["search_code", "page_no"]).where(
+        F.col("listing_id").isNotNull())
     first_seen = listed.groupBy("listing_id").agg(
         F.min(F.struct("search_code", "page_no", "position", "company", "title",
                        "location", "salary")).alias("l")
     ).select("listing_id", "l.*")
     pages = stored_pages(spark, folder, "posting_pages")
-    fetched = P.extract_posting_fields(pages).join(
-        pages.select("page_id", "listing_id", "fetched_at"), "page_id")
+    fetched = P.extract_posting_fields(pages, keep=["listing_id", "fetched_at"])
     latest = fetched.groupBy("listing_id").agg(
         F.max(F.struct("fetched_at", "page_id", "CompanyName", "JobTitle", "JobLocation",
                        "JobSalary")).alias("p")

@@ -66,22 +66,28 @@ def posting_fields(html: str, selectors=None) -> dict:
             for name, sel in (selectors or POSTING_SELECTORS).items()}
 
 
-POSTING_SCHEMA = T.StructType(
-    [T.StructField("page_id", T.LongType())]
-    + [T.StructField(f, T.StringType()) for f in RAW_FIELDS]
-)
+def _parsed(pages: DataFrame, parse, fields: list[T.StructField], keep) -> DataFrame:
+    """``page_id``, the page's own columns ``keep`` and what ``parse`` reads from its HTML.
 
+    Each page is parsed once, and its own columns travel with it, so nothing has to be
+    joined back to the pages.
+    """
+    own = ["page_id", *keep]
+    schema = T.StructType([pages.schema[c] for c in own] + fields)
+    names = [f.name for f in fields]
 
-def extract_posting_fields(pages: DataFrame, selectors=None) -> DataFrame:
-    """One row per stored job page: ``page_id`` and the 13 posting fields."""
     def run(batches):
         for pdf in batches:
-            rows = [posting_fields(h, selectors) for h in pdf["html"]]
-            out = pd.DataFrame(rows, columns=list(RAW_FIELDS))
-            out.insert(0, "page_id", pdf["page_id"].astype("int64").values)
-            yield out
+            out = pd.DataFrame([parse(h) for h in pdf["html"]], columns=names, index=pdf.index)
+            yield pd.concat([pdf[own], out], axis=1)
 
-    return pages.select("page_id", "html").mapInPandas(run, POSTING_SCHEMA)
+    return pages.select(*own, "html").mapInPandas(run, schema)
+
+
+def extract_posting_fields(pages: DataFrame, selectors=None, keep=()) -> DataFrame:
+    """One row per stored job page: ``page_id``, the columns ``keep`` and the 13 posting fields."""
+    return _parsed(pages, lambda h: posting_fields(h, selectors),
+                   [T.StructField(f, T.StringType()) for f in RAW_FIELDS], keep)
 
 
 def _number(text):
@@ -101,7 +107,10 @@ def _integer(text):
 
 def listings(html: str) -> list[dict]:
     """Complete job listings of a search-results page, in document order."""
-    root = H.parse(html)
+    return _listings(H.parse(html))
+
+
+def _listings(root) -> list[dict]:
     out = []
     for el in root.iter():
         if el.tag != "li" or "react-job-listing" not in el.classes or not el.closed:
@@ -139,47 +148,43 @@ LISTING_TYPE = T.ArrayType(T.StructType([
 ]))
 
 
-def explode_listings(pages: DataFrame) -> DataFrame:
-    """One row per listing per stored results page, with its 1-based position."""
-    schema = T.StructType([T.StructField("page_id", T.LongType()),
-                           T.StructField("items", LISTING_TYPE)])
+def footer_text(html: str) -> str | None:
+    """Text of the first pagination footer of a page."""
+    return _footer(H.parse(html))
 
-    def run(batches):
-        for pdf in batches:
-            yield pd.DataFrame({
-                "page_id": pdf["page_id"].astype("int64").values,
-                "items": [listings(h) for h in pdf["html"]],
-            })
-
-    per_page = pages.select("page_id", "html").mapInPandas(run, schema)
-    return per_page.select(
-        "page_id", F.posexplode("items").alias("pos", "item")
+
+def _footer(root) -> str | None:
+    return H.text_of(H.by_class(root, "paginationFooter"))
+
+
+def result_page(html: str) -> dict:
+    """The listings and the footer of one search-results page."""
+    root = H.parse(html)
+    return {"items": _listings(root), "footer": _footer(root)}
+
+
+def read_result_pages(pages: DataFrame, keep=()) -> DataFrame:
+    """One row per stored results page: ``page_id``, the columns ``keep``, page count and listings.
+
+    The page count is the last token of the footer, as an integer; ``items`` is the array of
+    listings in page order.
+    """
+    fields = [T.StructField("items", LISTING_TYPE), T.StructField("footer", T.StringType())]
+    count = F.substring_index("footer", " ", -1).try_cast("int")
+    return _parsed(pages, result_page, fields, keep).select("page_id", *keep, count.alias("page_count"), "items")
+
+
+def explode_listings(pages: DataFrame, keep=()) -> DataFrame:
+    """One row per listing per stored results page, with its 1-based position."""
+    return read_result_pages(pages, keep).select(
+        "page_id", *keep, F.posexplode("items").alias("pos", "item")
     ).select(
-        "page_id", (F.col("pos") + 1).cast("int").alias("position"),
+        "page_id", *keep, (F.col("pos") + 1).cast("int").alias("position"),
         "item.listing_id", "item.company", "item.rating", "item.title",
         "item.location", "item.salary", "item.easy_apply",
     )
 
 
-def footer_text(html: str) -> str | None:
-    """Text of the first pagination footer of a page."""
-    return H.text_of(H.by_class(H.parse(html), "paginationFooter"))
-
-
 def page_counts(pages: DataFrame) -> DataFrame:
     """Announced number of result pages: last token of the footer, as an integer."""
-    schema = T.StructType([T.StructField("page_id", T.LongType()),
-                           T.StructField("footer", T.StringType())])
-
-    def run(batches):
-        for pdf in batches:
-            yield pd.DataFrame({
-                "page_id": pdf["page_id"].astype("int64").values,
-                "footer": [footer_text(h) for h in pdf["html"]],
-            })
-
-    footers = pages.select("page_id", "html").mapInPandas(run, schema)
-    return footers.select(
-        "page_id",
-        F.substring_index("footer", " ", -1).try_cast("int").alias("page_count"),
-    )
+    return read_result_pages(pages).select("page_id", "page_count")

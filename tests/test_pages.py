@@ -97,3 +97,18 @@ def test_listing_page_agreement_counts_each_listing_once(spark, small):
             r.opened_listings <= coverage[r.search_code].distinct_listings
         for c in ("same_company", "same_title", "same_location", "same_salary"):
             assert 0 <= r[c] <= r.opened_listings
+
+
+def test_coverage_parses_each_page_once(spark, tmp_path):
+    """Made-up result pages: two with listings, one of them repeated, and one cut off."""
+    def page(ids, footer):
+        items = "".join(f'<li class="react-job-listing" data-id="{i}"><div class="job-title">T</div></li>' for i in ids)
+        return f"<ul>{items}</ul>" + (f'<div class="paginationFooter">Page 1 of {footer}</div>' if footer else "")
+
+    rows = [(1, "a", page([1, 2, 2], 3)), (2, "a", page([2, 3, "x"], 4)), (3, "a", "<li class=react-job-"), (4, "b", page([], None))]
+    spark.createDataFrame(rows, "page_id long, search_code string, html string").write.parquet(f"{tmp_path}/search_pages.parquet")
+    spark.createDataFrame([(2,), (2,), (9,)], "listing_id long").write.parquet(f"{tmp_path}/posting_pages.parquet")
+    from jobmart.plans import crawl
+    found = crawl.crawl_coverage(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 3, 4, 6, 3, 1), ("b", 1, None, 0, 0, 0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
