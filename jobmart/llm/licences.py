@@ -69,11 +69,25 @@ def canonical(text: Column) -> Column:
     """A text's words without case, punctuation, title, copyright lines and variant spellings."""
     text = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT, " "), TITLE, " ")
     text = F.regexp_replace(F.regexp_replace(text, r"all rights reserved", " "), r"[^\p{L}\p{N}]+", " ")
+    text = F.concat(F.lit(" "), text, F.lit(" "))  # the first and last word have variants too
     for other, counts in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {other} "), F.lit(f" {counts} ")) if " " in other else F.replace(text, F.lit(other), F.lit(counts))
     return F.trim(text)
 
 
+def telling_words(licences: DataFrame) -> str:
+    """A pattern that every line with a known text matches: of each text, its longest word.
+
+    Words with a variant spelling may stand otherwise in a line and don't count. One word a
+    licence comes to the driver.
+    """
+    spelled = [word for pair in SPELLINGS.items() for text in pair for word in text.split()]
+    words = F.filter(F.split(canonical(F.col("text")), " "), lambda w: ~w.rlike("|".join(spelled)))
+    longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))))
+    found = licences.where(canonical(F.col("text")) != "").select(F.coalesce(longest["word"], F.lit("")).alias("word")).distinct().collect()
+    return "|".join(sorted(r.word for r in found)) if found else "(?!)"
+
+
 def find_licences(documents: DataFrame, licences: DataFrame) -> DataFrame:
     """For every document, the licence that its whole text is, and those standing in it as a line.
 
@@ -86,8 +100,9 @@ def find_licences(documents: DataFrame, licences: DataFrame) -> DataFrame:
     sha = lambda text: F.when(canonical(text) != "", F.sha2(canonical(text), 256))
     known = licences.select(sha(F.col("text")).alias("sha"), "licence").where("sha is not null").groupBy("sha").agg(F.min("licence").alias("licence"))
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("(?i)licen[cs]e|permission|redistribut|warrant"))
-    lined = texts.where(F.col("text").rlike("(?i)licen[cs]e|permission|redistribut|warrant")).select("doc_id", F.explode(lines).alias("line"))
+    telling = telling_words(licences)
+    lines = F.filter(F.split("text", "\n"), lambda line: F.lower(line).rlike(telling))
+    lined = texts.where(F.lower("text").rlike(telling)).select("doc_id", F.explode(lines).alias("line"))
     notices = lined.select("doc_id", sha(F.col("line")).alias("sha")).join(known, "sha").groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices"))
     whole = texts.select("doc_id", sha(F.col("text")).alias("text_sha256")).join(known.withColumnRenamed("sha", "text_sha256"), "text_sha256", "left")
     return whole.join(notices, "doc_id", "left").select(

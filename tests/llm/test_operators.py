@@ -124,6 +124,13 @@ def test_licences(spark):
     assert len(found) == len(texts) and all(found[i] == (None, []) for i in range(4, len(texts)))
 
 
+def test_notices_of_any_wording(spark):
+    known = spark.createDataFrame([("CC0", "Dedicated to the public domain."), ("house", "Per cent licence"), ("none", " -- "), ("short", "As is")], "licence string, text string")
+    texts = ["text\n# DEDICATED, to the public  domain\nmore", "a\nPercent license!\nb", "x\n(as is)\r\n", "public domain", *ODD]
+    found = {r.doc_id: r.notices for r in licences.find_licences(table(spark, texts), known).collect()}
+    assert [found[i] for i in range(4)] == [["CC0"], ["house"], ["short"], []] and len(found) == len(texts)
+
+
 def test_full_licence_texts_in_usual_forms(spark):
     known = [(r.licence, r.text) for r in licences.known_licences(spark).collect()]
     whole = dict(reversed(known))  # the first text of each licence
