@@ -103,13 +103,16 @@ class CompanySummary:
 
 
 def merge_company_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Build the summary by merging every day with raw files, then reprocessing some.
+    """Process every day with raw files, one after another, and every seventh once more.
 
-    All days are merged in one processing, then every seventh day is processed
-    again; the table ends equal to the company summary of the whole fact.
+    The fact is computed and stored once, by day, so each processing reads its own day. The
+    table ends equal to the company summary of the whole fact.
     """
-    fact = fact_of(spark, folder)
+    root = root or job_root(spark, "company-summary")
+    fact_of(spark, folder).hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(f"{root}/fact")
+    fact = spark.read.parquet(f"{root}/fact")
     days = sorted(r[0] for r in fact.select("batch_date").distinct().collect())
-    summary = CompanySummary(spark, root or job_root(spark, "company-summary"))
-    summary.merge(fact, days)
-    return summary.merge(fact, days[::7])
+    summary = CompanySummary(spark, root)
+    for day in [*days, *days[::7]]:
+        merged = summary.merge(fact, [day])
+    return merged if days else summary.merge(fact, [])

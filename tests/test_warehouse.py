@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from builders import default_dims, landing_frame, log_rows
 from jobmart.operators.ranking import rank_in_groups
 from jobmart.plans import batches, jobs, reports, warehouse
+from jobmart.plans.summary import merge_company_summary
 from jobmart.sources.dimension_files import DECLARED
 from jobmart.sources.lake import WAREHOUSE_SCHEMA
 
@@ -83,6 +84,19 @@ def test_a_daily_run_takes_the_latest_day(spark, folder):
     assert fact.count() == jobs.build_star_fact(spark, folder).where("batch_date = '2023-03-10'").count()
 
 
+def test_sql_across_the_zones(spark, folder):
+    found = batches.query_zones(spark, folder).collect()
+    days = Counter(r.batch_date for r in jobs.build_star_fact(spark, folder).collect())
+    assert {r.batch_date: (r.clean_rows, r.fact_rows) for r in found} == {d: (n, n) for d, n in days.items()}
+    own = "SELECT count(*) AS n FROM landing.raw_log JOIN curated.fact f ON f.companyname = 'Other'"
+    assert batches.query_zones(spark, folder, own).first().n == 5
+
+
+def test_company_summary_day_by_day(spark, folder):
+    merged = merge_company_summary(spark, folder)
+    assert bag(merged) == bag(jobs.company_summary(spark, folder).select(merged.columns))
+
+
 def test_reposted_roles(spark, folder):
     found = jobs.reposted_roles(spark, folder).collect()
     assert [(r.companyname, r.postings, r.days, r.first_day, r.last_day, r.longest_gap) for r in found] == [
