@@ -11,6 +11,7 @@ texts of one task; only these meet in shuffles, never the links of single texts.
 
 from __future__ import annotations
 
+import os
 import re
 import secrets
 from collections.abc import Iterator
@@ -33,7 +34,7 @@ from jobmart.llm.tokens import tokenizer_file
 
 CHUNK = 1 << 16  # characters
 FAN = 32  # fragments that one step combines
-REMEMBERED = 300_000  # words of a worker
+REMEMBERED = 500_000  # words of a worker, about
 SLICE_LINKS = 8_000_000  # links that share a dictionary
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 MARK = "▁"
@@ -59,14 +60,11 @@ class Fragment(NamedTuple):
     end: Group
 
 
-class Known(dict):
-    """The place of each word, from ``add`` when it is new."""
+class Numbered(dict):
+    """A number for each key, from 0 in the order in which they are first asked for."""
 
-    def __init__(self, add):
-        self.add = add
-
-    def __missing__(self, word: str) -> int:
-        at = self[word] = self.add(word)
+    def __missing__(self, key: int) -> int:
+        at = self[key] = len(self)
         return at
 
 
@@ -74,6 +72,7 @@ class Words:
     """Both tokenizers, and the tokens, groups and links of words met before."""
 
     def __init__(self, definition: str, model: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a = Tokenizer.from_str(definition)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=model)
@@ -84,6 +83,7 @@ class Words:
         tokens = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
         self.a_size = [len(t) for t in tokens]
         self.b_size = [1 if self.b.is_byte(i) else len(p.replace(MARK, " ").encode()) for i, p in enumerate(pieces)]
+        self.names = [str(i) for i in range(max(len(tokens), len(pieces)))]
         self.a_pairs = {t[i : i + 2] for t in tokens for i in range(len(t) - 1)}
         self.b_pairs = {p[i : i + 2] for p in normal for i in range(len(p) - 1)}
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -97,9 +97,9 @@ class Words:
         self.forget()
 
     def forget(self) -> None:
-        self.known = Known(self.word)
+        self.known: dict[str, int] = {}
         self.texts: list[bytes] = []
-        self.codes: dict[int, int] = {}
+        self.codes = Numbered()
         self.sizes = np.zeros((1 << 12, 3), np.int64)  # first ids, second ids, groups
         self.first = np.zeros((1 << 12) + 1, np.int64)
         self.links = np.zeros(1 << 14, np.int32)
@@ -127,38 +127,52 @@ class Words:
                 from_a, from_b = i, j
         return groups, (a[from_a:], b[from_b:])
 
-    def linked(self, group: Group) -> Iterator[int]:
-        """The pairs of ids whose tokens share bytes, one for each end of a token in the group."""
-        (a, b), i, j = group, 0, 0
+    def paired(self, a: list[int], b: list[int]) -> tuple[list[int], list[str]]:
+        """The pairs of ids whose tokens share bytes, and the groups as text, of tokens without a rest."""
+        links, groups, name = [], [], self.names
+        i = j = from_a = from_b = 0
         x, y = self.a_size[a[0]], self.b_size[b[0]]
         while True:
-            yield a[i] << 32 | b[j]
-            if x == y:
-                return
+            links.append(a[i] << 32 | b[j])
             if x < y:
                 i += 1
                 x += self.a_size[a[i]]
-            else:
+            elif y < x:
                 j += 1
                 y += self.b_size[b[j]]
+            else:
+                i, j = i + 1, j + 1
+                groups.append(",".join([name[k] for k in a[from_a:i]]) + "|" + ",".join([name[k] for k in b[from_b:j]]))
+                if i == len(a):
+                    return links, groups
+                from_a, from_b = i, j
+                x += self.a_size[a[i]]
+                y += self.b_size[b[j]]
 
     def coded(self, groups: list[Group]) -> list[int]:
         """The links of groups as places in the dictionary, which grows with new ones."""
-        return [self.codes.setdefault(pair, len(self.codes)) for group in groups for pair in self.linked(group)]
-
-    def word(self, text: str) -> int:
-        """Where a new word's groups, sizes and links are kept."""
-        at, groups = len(self.texts), self.split(self.ids(text))[0]
-        self.texts.append(written(groups))
-        links = self.coded(groups)
-        if at == len(self.sizes):
-            self.sizes, self.first = np.resize(self.sizes, (2 * at, 3)), np.resize(self.first, 2 * at + 1)
-        end = self.first[at] + len(links)
-        if end > len(self.links):
-            self.links = np.resize(self.links, 2 * end)
-        self.sizes[at] = sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups)
-        self.links[self.first[at] : end], self.first[at + 1] = links, end
-        return at
+        return [self.codes[pair] for a, b in groups for pair in self.paired(a, b)[0]]
+
+    def learn(self, words: list[str]) -> None:
+        """Keep the groups, sizes and links of new words."""
+        found = zip(self.a.encode_batch_fast(words, add_special_tokens=False), self.b.encode(["\n" + w for w in words], num_threads=1), strict=True)
+        at, sizes, ends, links = len(self.texts), [], [], []
+        for word, (a, b) in zip(words, found, strict=True):
+            first, second = a.ids, b[2:]
+            pairs, groups = self.paired(first, second)
+            self.known[word] = len(self.texts)
+            self.texts.append(";".join(groups).encode())
+            links += pairs
+            sizes.append((len(first), len(second), len(groups)))
+            ends.append(len(links))
+        end, begin = len(self.texts), int(self.first[at])
+        if end > len(self.sizes):
+            self.sizes, self.first = np.resize(self.sizes, (2 * end, 3)), np.resize(self.first, 2 * end + 1)
+        if begin + len(links) > len(self.links):
+            self.links = np.resize(self.links, 2 * (begin + len(links)))
+        self.sizes[at:end] = sizes
+        self.first[at + 1 : end + 1] = begin + np.array(ends)
+        self.links[begin : begin + len(links)] = list(map(self.codes.__getitem__, links))
 
     def faithful(self, text: str) -> bool:
         """Whether the second tokenizer's pieces give the text back."""
@@ -267,6 +281,8 @@ def sliced(batches: Iterator[pa.RecordBatch], words: Words, measure) -> Iterator
 def measured(words: Words, current: Slice, texts: list[str], **keys) -> pa.RecordBatch:
     """Sizes, groups and links of texts that begin and end with words; empty ones have none."""
     cut = [words.words(t) for t in texts]
+    if new := [w for w in dict.fromkeys(chain.from_iterable(cut)) if w not in words.known]:
+        words.learn(new)
     at = np.fromiter(map(words.known.__getitem__, chain.from_iterable(cut)), np.int64)
     first = np.append(0, np.cumsum([len(ws) for ws in cut])).astype(np.int64)
     groups = [b";".join(map(words.texts.__getitem__, at[i:j].tolist())) for i, j in zip(first[:-1], first[1:], strict=True)]
