@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.components import stored
@@ -99,8 +99,9 @@ def _same_meets(texts: DataFrame, leads: DataFrame) -> DataFrame:
     bits = max(BITS, 1 << (16 * crowded.count()).bit_length())
     marks = marks_of(crowded, min(bits, 1 << 30))
     windows = map_texts(texts, lambda batch: _same_windows(batch, marks.value), "key long, doc_id long, at int")
-    earliest = F.first(F.struct("doc_id", "at")).over(Window.partitionBy("key").orderBy("doc_id", "at"))
-    met = windows.withColumn("lead", earliest).where("doc_id <> lead.doc_id")
+    # As for the other keys: partial minima and a join, so no task sorts all copies of a window.
+    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("lead"), F.max("doc_id").alias("last"))
+    met = windows.join(earliest.where("lead.doc_id < last"), "key").where("doc_id <> lead.doc_id")
     place = [F.col("lead.doc_id").alias("source_id"), (F.col("at") - F.col("lead.at")).alias("apart"), F.floor(F.col("at") / SHORTEST).alias("block")]
     met = met.groupBy("doc_id", *place).agg(F.array(F.min("at"), F.max("at") + SHORTEST - 1).alias("ends"))
     return met.withColumn("at", F.explode("ends")).select("doc_id", "source_id", "at", (F.col("at") - F.col("apart")).alias("source_at"))
