@@ -37,6 +37,12 @@ def local_day(ts: Column, zone: str = BUSINESS_ZONE) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(shifted) / 86400).cast("int"))
 
 
+def local_hour(ts: Column, zone: str = BUSINESS_ZONE) -> Column:
+    """Hour of day (0 to 23) of an instant in ``zone``, independent of the session zone."""
+    hours = F.floor(F.unix_seconds(F.from_utc_timestamp(ts, zone)) / 3600)
+    return F.pmod(hours, F.lit(24)).cast("int")
+
+
 def business_day_text(ts: Column, zone: str = BUSINESS_ZONE) -> Column:
     """``yyyyMMdd`` of the business day of an instant."""
     return F.date_format(local_day(ts, zone), "yyyyMMdd")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.dates import local_day
+from jobmart.functions.dates import local_day, local_hour
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -38,3 +38,29 @@ def listing_freshness(sightings: DataFrame) -> DataFrame:
         F.count_if("listed").alias("still_listed"), hours(F.col("opened")).alias("mean_hours_to_open"),
         hours(gone).alias("mean_hours_to_disappear"),
     )
+
+
+def daily_crawl_loss(sightings: DataFrame) -> DataFrame:
+    """Per search run and hour of day: listings that a crawl once a day at that hour would miss.
+
+    A round's hour is that of its first page, in the business zone. A crawl at an hour sees what
+    the search's rounds of that hour show. Of the listings that first appear between the first
+    and the last of those rounds, the ones that none of them shows are missed.
+    """
+    rounds = sightings.groupBy("search_code", "round_no").agg(F.min("seen_at").alias("began"))
+    rounds = rounds.select("search_code", "round_no", local_hour(F.col("began")).alias("crawl_hour"))
+    hours = rounds.groupBy("search_code", "crawl_hour").agg(
+        F.count(F.lit(1)).alias("crawls"), F.min("round_no").alias("first"), F.max("round_no").alias("last"))
+    # One row per listing, with the hours (24 at most) at which it is shown.
+    shown = sightings.join(rounds, ["search_code", "round_no"]).groupBy("search_code", "listing_id").agg(
+        F.min("round_no").alias("appears"), F.collect_set("crawl_hour").alias("shown_at"))
+    found = shown.join(hours, "search_code").where(F.col("appears").between(F.col("first"), F.col("last"))).groupBy(
+        "search_code", "crawl_hour").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(~F.array_contains("shown_at", F.col("crawl_hour"))).alias("missed"))
+    zero = F.lit(0).cast("bigint")
+    return hours.join(found, ["search_code", "crawl_hour"], "left").select(
+        "search_code", "crawl_hour", "crawls",
+        F.coalesce("listings", zero).alias("listings"), F.coalesce("missed", zero).alias("missed"),
+        F.try_divide("missed", "listings").alias("missed_share"),
+    )

@@ -257,3 +257,8 @@ def salary_by_company_size(spark: SparkSession, folder: str) -> DataFrame:
     """Median salary by company size band and seniority."""
     fact, dims = _fact(spark, folder)
     return reports.salary_by_company_size(fact, dims)
+
+
+def daily_crawl_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings that a crawl once a day would miss, per watched search and hour."""
+    return sightings.daily_crawl_loss(read_table(spark, folder, "listing_sightings"))
