@@ -201,8 +201,9 @@ class Lake:
         if stale:
             present = {r[0] for r in rows.select("batch_date").distinct().collect()}
             stale = stale - present
-        # Only the days present are replaced, whatever the session's default mode.
-        with dynamic_overwrite(self.spark):
+        # Only the days present are replaced, whatever the default mode. The rows of a
+        # micro-batch belong to the stream's own session, whose settings count for the write.
+        with dynamic_overwrite(out.sparkSession):
             out.write.insertInto(table, overwrite=True)
         schema = self.spark.table(table).schema
         no_rows = ", ".join(
