@@ -6,9 +6,14 @@ These are the entry points a scheduler calls. Each returns a lazy DataFrame
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobmart.operators import landing, quality, sightings, star
+from jobmart.functions.dates import is_json_file
+from jobmart.functions.salary import salary_columns
+from jobmart.operators import keywords, landing, places, profile, quality, sightings, star
 from jobmart.operators.clean import cleaning_audit as audit_records
 from jobmart.operators.clean import clean_postings
 from jobmart.operators.landing import current_records, raw_records
@@ -20,6 +25,7 @@ from jobmart.plans.flow import (
     fact_from_log,
     load_inputs,
 )
+from jobmart.sources.landing_files import typed_records
 from jobmart.sources.tables import landing_log, read_dimensions, read_table
 
 
@@ -262,3 +268,42 @@ def salary_by_company_size(spark: SparkSession, folder: str) -> DataFrame:
 def daily_crawl_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Listings that a crawl once a day would miss, per watched search and hour."""
     return sightings.daily_crawl_loss(read_table(spark, folder, "listing_sightings"))
+
+
+def locate_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings and pay per city, each posting placed by city and state together."""
+    log = landing_log(spark, folder)
+    rows = clean_postings(raw_records(log)).select(
+        "joblocation", salary_columns(F.col("jobsalary"))["averagesalary"].alias("averagesalary"), *landing.MERGE_KEY)
+    return places.locate_postings(current_records(rows, log), read_table(spark, folder, "dim_cities"))
+
+
+def keyword_match_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The words through which the skill, education and seniority keywords match."""
+    log = landing_log(spark, folder)
+    hits = keywords.keyword_hits(clean_postings(raw_records(log)), landing.MERGE_KEY)
+    return keywords.keyword_match_audit(current_records(hits, log))
+
+
+def profile_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the raw, clean and curated tables with its type and what it holds."""
+    log, dims = load_inputs(spark, folder)
+    finished = log.where(is_json_file(F.col("source_file")))
+    raw = typed_records(finished, landing.RECORD_KEY)
+    clean = clean_postings(raw_records(log))
+    fact = fact_from_log(log, dims)
+
+    def cells(rows, keep=()):
+        schema = rows.drop(*landing.RECORD_KEY).schema
+        return schema, rows.select(profile.column_cells(schema).alias("cells"), *keep)
+
+    raw_schema, raw_cells = cells(raw, landing.RECORD_KEY)
+    latest = landing.latest_uploads(finished)
+    clean_schema, clean_cells = cells(clean, landing.MERGE_KEY)
+    zones = {
+        "raw": (raw_schema, raw_cells.dropDuplicates(list(landing.RECORD_KEY)).join(latest, ["source_file", "landed_at"])),
+        "clean": (clean_schema, current_records(clean_cells, log)),
+        "curated": cells(fact),
+    }
+    return reduce(DataFrame.union, [
+        profile.profile_columns(rows, schema).select(F.lit(zone).alias("zone"), "*") for zone, (schema, rows) in zones.items()])

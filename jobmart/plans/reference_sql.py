@@ -13,6 +13,7 @@ from jobmart.vocab import (
     CATEGORY_DOMAINS,
     EDUCATION_TIERS,
     EXPERIENCE_TIERS,
+    FACT_COLUMNS,
     MISSING_MARKERS,
     RAW_FIELDS,
     SKILLS,
@@ -656,6 +657,108 @@ SELECT {", ".join(
 FROM current
 """
 
+LOCATE_POSTINGS_SQL = f"""
+WITH clean AS ({CLEAN_SQL}),
+salaries AS (
+  SELECT joblocation, ({_bound('lo_text')} + {_bound('hi_text')}) / 2 AS averagesalary
+  FROM (SELECT joblocation, trim(split_part({_SALARY}, ' - ', 1), ' ') AS lo_text,
+               trim(string_split({_SALARY}, ' - ')[-1], ' ') AS hi_text FROM clean)
+), places AS (
+  SELECT *, lower({_strip('cityname')}) AS city, lower({_strip('stateabbrev')}) AS abbrev,
+         lower({_strip('statename')}) AS state,
+         row_number() OVER (ORDER BY citykey NULLS LAST, cityname NULLS LAST, stateabbrev NULLS LAST,
+                            lat NULLS LAST, lon NULLS LAST, city_pop2019 NULLS LAST) AS place
+  FROM dim_cities
+), named AS (
+  SELECT joblocation, lower({_strip("string_split(joblocation, ',')[CASE WHEN contains(joblocation, ',') THEN -2 ELSE -1 END]")}) AS city,
+         CASE WHEN contains(joblocation, ',') THEN
+           nullif(lower({_strip("string_split(joblocation, ',')[-1]")}), '') END AS state
+  FROM (SELECT DISTINCT joblocation FROM salaries)
+), located AS (
+  SELECT n.joblocation, coalesce(
+    CASE WHEN n.state IS NOT NULL THEN
+           (SELECT min(place) FROM places p WHERE p.city = n.city AND (p.abbrev = n.state OR p.state = n.state))
+         WHEN (SELECT count(DISTINCT coalesce('=' || p.abbrev, 'none')) FROM places p WHERE p.city = n.city) = 1 THEN
+           (SELECT min(place) FROM places p WHERE p.city = n.city) END,
+    (SELECT min(place) FROM places WHERE city = 'other / unknown')) AS place
+  FROM named n
+)
+SELECT CAST(p.citykey AS INTEGER) AS citykey, p.cityname, p.stateabbrev, p.lat, p.lon, p.city_pop2019 AS population,
+       count(*) AS postings, count(averagesalary) AS salaried_postings, avg(averagesalary) AS mean_salary
+FROM salaries s JOIN located l ON s.joblocation IS NOT DISTINCT FROM l.joblocation LEFT JOIN places p ON p.place = l.place
+GROUP BY ALL
+"""
+
+KEYWORD_MATCH_AUDIT_SQL = f"""
+WITH clean AS (SELECT row_number() OVER () AS id, jobdescription, jobtitle FROM ({CLEAN_SQL})),
+keywords(classifier, keyword) AS (VALUES {", ".join(
+    f"({_quote(c)}, {_quote(k)})" for c, found in (
+        ("skill", SKILLS), ("education", [k for _, ks in EDUCATION_TIERS for k in ks]),
+        ("experience", [k for _, ks in EXPERIENCE_TIERS for k in ks])) for k in found)}),
+words AS (
+  SELECT DISTINCT id, source, unnest(regexp_extract_all(lower(body), '[\\p{{L}}\\p{{Nd}}]+')) AS word
+  FROM (SELECT id, 'title' AS source, jobtitle AS body FROM clean
+        UNION ALL SELECT id, 'description', jobdescription FROM clean)
+), hits AS (
+  SELECT id, classifier, keyword, word, count(*) OVER (PARTITION BY id, classifier, keyword) AS n
+  FROM words JOIN keywords ON contains(word, keyword) AND (source = 'title') = (classifier = 'experience')
+)
+SELECT classifier, keyword, word, word = keyword AS whole_word, count(*) AS postings,
+       count(*) FILTER (WHERE n = 1) AS sole_postings
+FROM hits GROUP BY classifier, keyword, word
+"""
+
+COMPANY_HISTORY_SQL = f"""
+WITH postings AS (SELECT * FROM ({ENRICHED_SQL}) WHERE companyname IS NOT NULL),
+days AS (SELECT DISTINCT companyname, batch_date FROM postings),
+{", ".join(f"""{a}_days AS (
+  SELECT companyname, batch_date, {a} FROM postings WHERE {a} IS NOT NULL GROUP BY companyname, batch_date, {a}
+  QUALIFY row_number() OVER (PARTITION BY companyname, batch_date ORDER BY count(*) DESC, {a}) = 1
+)""" for a in ("companysize", "companytype", "companysector", "companyindustry", "companyrevenue"))},
+filled AS (
+  SELECT companyname, batch_date, {", ".join(
+    f"last_value({a} IGNORE NULLS) OVER (PARTITION BY companyname ORDER BY batch_date) AS {a}"
+    for a in ("companysize", "companytype", "companysector", "companyindustry", "companyrevenue"))}
+  FROM days {" ".join(f"LEFT JOIN {a}_days USING (companyname, batch_date)"
+    for a in ("companysize", "companytype", "companysector", "companyindustry", "companyrevenue"))}
+), starts AS (
+  SELECT * FROM filled
+  QUALIFY row(companysize, companytype, companysector, companyindustry, companyrevenue) IS DISTINCT FROM
+          lag(row(companysize, companytype, companysector, companyindustry, companyrevenue))
+            OVER (PARTITION BY companyname ORDER BY batch_date)
+)
+SELECT companyname, CAST(row_number() OVER w AS INTEGER) AS version, companysize, companytype, companysector,
+       companyindustry, companyrevenue, batch_date AS valid_from, CAST(lead(batch_date) OVER w - 1 AS DATE) AS valid_to
+FROM starts WINDOW w AS (PARTITION BY companyname ORDER BY batch_date)
+"""
+
+
+def _profile_sql(zone: str, rows: str, columns) -> str:
+    """One row per (name, type) of ``columns`` over the query ``rows``."""
+    def column(position, name, kind):
+        text = kind == "string"
+        return (f"SELECT '{zone}' AS zone, {position} AS position, '{name}' AS column_name, '{kind}' AS data_type, "
+                f"count(*) AS table_rows, count(*) - count({name}) AS null_values, "
+                + (f"count(*) FILTER (WHERE {_strip(name)} = '')" if text else "0") + " AS blank_values, "
+                f"count(DISTINCT {name}) AS distinct_values, "
+                + (f"CAST(max(length({name})) AS INTEGER)" if text else "NULL") + f" AS longest_text FROM {zone}_rows")
+    parts = "\nUNION ALL\n".join(column(i, *c) for i, c in enumerate(columns, 1))
+    return f"SELECT * FROM (WITH {zone}_rows AS MATERIALIZED ({rows})\n{parts})"
+
+
+_NUMBERS = {"companyrating": "double", "minsalary": "double", "maxsalary": "double", "averagesalary": "double",
+            "batch_date": "date"}
+_TEXTS = ("date", "companyname", "easyapply")
+
+PROFILE_ZONES_SQL = "\nUNION ALL\n".join((
+    _profile_sql("raw", REGISTER_LANDING_TABLES_SQL, [
+        (f.lower(), {"CompanyRating": "double", "CompanyYearFounded": "bigint"}.get(f, "string")) for f in RAW_FIELDS]),
+    _profile_sql("clean", CLEAN_SQL, [
+        (c, _NUMBERS.get(c, "string")) for c in (*[f.lower() for f in RAW_FIELDS], "date", "batch_date")]),
+    _profile_sql("curated", FACT_SQL, [
+        (c, "string" if c in _TEXTS else _NUMBERS.get(c, "int")) for c in (*FACT_COLUMNS, "batch_date")]),
+))
+
 REFERENCE_SQL = {
     "clean_daily_batches": CLEAN_SQL,
     "enrich_postings": ENRICHED_SQL,
@@ -694,6 +797,9 @@ REFERENCE_SQL = {
     "unmatched_labels": UNMATCHED_LABELS_SQL,
     "reposted_roles": REPOSTED_ROLES_SQL,
     "route_landed_files": ROUTE_LANDED_FILES_SQL,
+    "locate_postings": LOCATE_POSTINGS_SQL,
+    "keyword_match_audit": KEYWORD_MATCH_AUDIT_SQL,
+    "profile_zones": PROFILE_ZONES_SQL,
 }
 
 # Jobs whose written and read-back result equals one of the queries above.
@@ -712,6 +818,7 @@ WRITTEN_RESULTS_SQL = {
     "stream_skill_counts": DAILY_SKILL_COUNTS_SQL,
     "stream_cleaning_audit": CLEANING_AUDIT_SQL,
     "merge_company_summary": COMPANY_SUMMARY_SQL,
+    "company_history": COMPANY_HISTORY_SQL,
     "load_dimension_files": LOAD_DIMENSION_FILES_SQL,
     "dimension_load_errors": DIMENSION_LOAD_ERRORS_SQL,
     "read_raw_landing": READ_RAW_LANDING_SQL,

@@ -550,3 +550,40 @@ def reposted_roles(clean: DataFrame) -> DataFrame:
         F.max("batch_date").alias("last_day"),
         F.max("_gap").alias("longest_gap"),
     ).where("days > 1")
+
+
+# ------------------------------------------------------------------ company dimension
+
+COMPANY_ATTRIBUTES = ("companysize", "companytype", "companysector", "companyindustry", "companyrevenue")
+
+
+def company_history(enriched: DataFrame) -> DataFrame:
+    """Each company's size, type, sector, industry and revenue over time, a version per change.
+
+    A day's value is the most frequent one of the company's postings of that day, the first in
+    code point order if tied, and that of the company's previous day if none states it. Postings
+    are counted per company, day and value first; versions are then found among a company's
+    days, so a company with very many postings is no larger than its calendar.
+    """
+    attributes = list(COMPANY_ATTRIBUTES)
+    per_day = enriched.where("companyname is not null").groupBy("companyname", "batch_date", *attributes).agg(
+        F.count(F.lit(1)).alias("_n"))
+    cells = F.inline(F.array(*[
+        F.struct(F.lit(a).alias("_attribute"), F.col(a).alias("_value")) for a in attributes]))
+    counts = per_day.select("companyname", "batch_date", "_n", cells).groupBy(
+        "companyname", "batch_date", "_attribute", "_value").agg(F.sum("_n").alias("_n"))
+
+    def most_frequent(attribute):
+        stated = (F.col("_attribute") == attribute) & F.col("_value").isNotNull()
+        return F.min(F.when(stated, F.struct(-F.col("_n"), F.col("_value"))))["_value"]
+
+    days = counts.groupBy("companyname", "batch_date").agg(*[most_frequent(a).alias(a) for a in attributes])
+    by_day = Window.partitionBy("companyname").orderBy("batch_date")
+    filled = days.select("companyname", "batch_date", *[F.last(a, ignorenulls=True).over(by_day).alias(a) for a in attributes])
+    now = F.struct(*attributes)
+    starts = filled.withColumn("_before", F.lag(now).over(by_day)).where(~now.eqNullSafe(F.col("_before")))
+    return starts.select(
+        "companyname", F.row_number().over(by_day).alias("version"), *attributes,
+        F.col("batch_date").alias("valid_from"),
+        F.date_sub(F.lead("batch_date").over(by_day), 1).alias("valid_to"),
+    )

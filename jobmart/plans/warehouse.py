@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from jobmart.operators.star import denormalize_star, export_types
 from jobmart.plans import reports
 from jobmart.plans.batches import write_clean_zone, write_curated
-from jobmart.plans.flow import fact_from_log, fact_of, load_inputs
+from jobmart.plans.flow import (
+    enriched_from_log,
+    fact_from_log,
+    fact_of,
+    load_inputs,
+)
 from jobmart.session import job_root
 from jobmart.sources.lake import (
     WAREHOUSE_SCHEMA,
     Lake,
     create_star_tables,
+    ensure_zones,
     load_parquet_files,
 )
 from jobmart.sources.tables import landing_log, read_dimensions
@@ -91,6 +97,16 @@ def stage_fact_export(spark: SparkSession, folder: str, root: str | None = None)
     return spark.read.parquet(staged)
 
 
+def publish(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Point a table's name at the Parquet files of a new folder; returns their rows."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    return spark.read.parquet(path)
+
+
 class DashboardTables:
     """The four tables that the dashboard reads, under one root.
 
@@ -119,16 +135,7 @@ class DashboardTables:
         ), strict=True))
         for name, rows in tables.items():
             rows.write.parquet(f"{self.root}/{name}/{version}")
-        return {name: self._publish(name, f"{self.root}/{name}/{version}") for name in tables}
-
-    def _publish(self, name: str, path: str) -> DataFrame:
-        table = f"{self.database}.{name}"
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(table)
-        else:
-            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-        return self.spark.read.parquet(path)
+        return {name: publish(self.spark, f"{self.database}.{name}", f"{self.root}/{name}/{version}") for name in tables}
 
 
 def refresh_dashboard_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -141,3 +148,14 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str, root: str | None
         counted.append(rows.agg(F.count(F.lit(1)).alias("table_rows"), postings.cast("bigint").alias("postings"))
                        .select(F.lit(name).alias("table_name"), "table_rows", "postings"))
     return reduce(DataFrame.unionByName, counted)
+
+
+def company_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the company dimension, a dated version for each change, as ``warehouse.dim_company``.
+
+    Each run writes a new folder and then points the table at it, so readers never see half of it.
+    """
+    path = f"{root or job_root(spark, 'companies')}/dim_company/{uuid.uuid4().hex}"
+    reports.company_history(enriched_from_log(landing_log(spark, folder))).write.parquet(path)
+    ensure_zones(spark, ("warehouse",))
+    return publish(spark, "warehouse.dim_company", path)

@@ -129,6 +129,11 @@ def register_raw_table(spark: SparkSession, root: str, table: str = "landing.raw
     return spark.table(table)
 
 
+def typed_records(records: DataFrame, keep=()) -> DataFrame:
+    """Raw records with the columns and types of the registered table; ``keep`` names more columns."""
+    return records.selectExpr(*[_typed_sql(f) for f in RAW_FIELDS], *keep)
+
+
 def _typed_sql(field: str) -> str:
     name = field.lower()
     if field == "CompanyRating":

@@ -8,8 +8,8 @@ from importlib import resources
 import duckdb
 import pytest
 
-from jobmart.plans import jobs
-from jobmart.plans.reference_sql import REFERENCE_SQL
+from jobmart.plans import jobs, warehouse
+from jobmart.plans.reference_sql import COMPANY_HISTORY_SQL, REFERENCE_SQL
 from jobmart.sources.tables import DIMENSIONS
 
 SPARK_JOBS = {
@@ -59,3 +59,12 @@ def test_job_matches_reference_sql(spark, data_dir, which, name):
     assert set(cols) == set(got.columns)
     g, w = bag(got_rows), bag(want)
     assert g == w, (name, list((g - w).items())[:3], list((w - g).items())[:3])
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_company_dimension_matches_reference_sql(spark, data_dir, which):
+    folder = os.path.join(data_dir, which)
+    cols, want = duck(folder, COMPANY_HISTORY_SQL)
+    got = warehouse.company_history(spark, folder)
+    assert cols == got.columns and bag(got.collect()) == bag(want)
+    assert bag(spark.table("warehouse.dim_company").collect()) == bag(want)
