@@ -159,9 +159,10 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     no links. An empty table gives an empty result.
 
     Documents with equal sets stand for one another throughout, so copies cost one row
-    each. In each bucket of equal keys every set is first compared with the smallest one;
-    only sets that are still in different components meet one another afterwards, so a
-    large group of near copies never gives all its pairs, and no link is missed.
+    each. In each bucket of equal keys every set is first compared with the smallest one, and
+    then a few sets of each component with a few of another; only sets that are still in
+    different components meet one another afterwards, so a large group of near copies never
+    gives all its pairs, and no link is missed.
     """
     texts = documents.select("doc_id", "text")
     nodes = stored(map_texts(texts, _describe, NODE))
@@ -188,15 +189,41 @@ def _similar_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     agreed = shared.where("lead < set_id").groupBy("set_id", "lead").count().withColumn("place", F.row_number().over(most))
     first = agreed.where(F.col("place") <= LEADERS).select(F.col("lead").alias("a"), F.col("set_id").alias("b"))
     links = _verified(texts, nodes, first)
+    # Then a few sets of each two components that share buckets: large ones mostly join here.
+    apart = _apart(shared, nodes, links)
+    links = stored(links.union(_verified(texts, nodes, _between_components(apart))))
+    rising = Window.partitionBy("set_id").orderBy("key")
+    apart = _apart(shared, nodes, links).withColumns({c: F.lag("key", i).over(rising) for i, c in enumerate(EARLIER, 1)})
+    met = _side(apart, "a", EARLIER).join(_side(apart, "b", EARLIER), "key").where("component_a < component_b").where(_near_by_parity()).where(~_met_before())
+    return links.union(_verified(texts, nodes, met.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()))
+
+
+def _apart(shared: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets in buckets that hold several components, with their component, size and parities."""
     part = connected_components(links).withColumnRenamed("node", "set_id")
     placed = shared.select("key", "set_id").join(part, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     span = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     sketch = nodes.where("set_id <> 0").groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("n_shingles", *ODD)))
-    rising = Window.partitionBy("set_id").orderBy("key")
-    apart = placed.join(span, "key").join(sketch, "set_id").withColumns({c: F.lag("key", i).over(rising) for i, c in enumerate(EARLIER, 1)})
-    a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("set_id", "component", "n_shingles", *ODD, *EARLIER))) for x in "ab")
-    met = a.join(b, "key").where("component_a < component_b").where(_near_by_parity()).where(~_met_before())
-    return links.union(_verified(texts, nodes, met.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()))
+    return placed.join(span, "key").join(sketch, "set_id")
+
+
+def _side(sets: DataFrame, side: str, more: tuple = ()) -> DataFrame:
+    return sets.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "component", "n_shingles", *ODD, *more)))
+
+
+def _between_components(apart: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets, at most LEADERS for two components: those that most buckets suggest.
+
+    In a bucket the smallest set of each component meets that of the first component, so the
+    pairs grow with the components and not with their sets.
+    """
+    sketch = F.struct("set_id", "n_shingles", *ODD)
+    smallest = apart.groupBy("key", "component").agg(F.min(sketch).alias("s")).select("key", "component", "s.*")
+    first = smallest.groupBy("key").agg(F.min(F.struct("component", sketch.alias("s"))).alias("f")).select("key", "f.component", "f.s.*")
+    met = _side(first, "a").join(_side(smallest, "b"), "key").where("component_a < component_b").where(_near_by_parity())
+    counted = met.groupBy("component_a", "component_b", F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).count()
+    most = Window.partitionBy("component_a", "component_b").orderBy(F.desc("count"), "a", "b")
+    return counted.withColumn("place", F.row_number().over(most)).where(F.col("place") <= LEADERS).select("a", "b")
 
 
 def _near_by_parity() -> Column:
@@ -222,7 +249,7 @@ def _met_before() -> Column:
 def _verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that are similar, by their shingles."""
     pairs = stored(_plausible(pairs, nodes))
-    sets = stored(_with_shingles(texts, pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")))
+    sets = stored(_with_shingles(texts, nodes, pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")))
     of_a, of_b = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     return stored(pairs.join(of_b, "b").join(of_a, "a").where(_similar("of_a", "of_b")).select("a", "b"))
 
@@ -251,19 +278,17 @@ def _similar(a: str, b: str) -> Column:
     return 100 * both >= SIMILAR * (F.size(a) + F.size(b) - both)
 
 
-def _with_shingles(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """The rows of ``names`` with the shingles of their set_id.
+def _with_shingles(texts: DataFrame, nodes: DataFrame, names: DataFrame) -> DataFrame:
+    """The sets that ``names`` lists by set_id, with their shingles.
 
-    A bitmap of fixed size keeps most other documents out of the shuffle, and equal sets
-    are made one before it; the join with the names then is exact.
+    One document stands for each set. A bitmap of fixed size keeps most others from being cut
+    into shingles again; the join with the documents then is exact.
     """
-    held = marks_of(names.select("set_id"))
+    chosen = stored(nodes.join(names, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+    held = marks_of(chosen.select("doc_id"))
 
     def wanted(batch: pa.RecordBatch) -> dict:
-        sets = {_name(s): s for s in _sets(batch)}
-        names = np.array(list(sets), np.int64)
-        names = names[marked(held.value, names)].tolist()
-        return {"set_id": names, "shingles": [sets[k].view(np.int64) for k in names]}
+        batch = batch.filter(pa.array(marked(held.value, batch.column("doc_id").to_numpy())))
+        return {"doc_id": batch.column("doc_id"), "shingles": [s.view(np.int64) for s in _sets(batch)]}
 
-    sets = map_texts(texts, wanted, "set_id long, shingles array<long>")
-    return sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")).join(names, "set_id")
+    return map_texts(texts, wanted, "doc_id long, shingles array<long>").join(chosen, "doc_id").select("set_id", "shingles")
