@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm.texts import map_texts, words_of
@@ -25,6 +25,8 @@ from jobmart.session import checkpoint_root
 END = np.uint64(0x7C15F39CC0605CED)  # ends a text, and stands before its first word
 FILE_BYTES = 16 << 20  # text that one file of the trie is learnt from, about
 STEPS = 8  # quantised probabilities an octave
+MERGED = 8  # partitions whose pairs one task sums up at a time
+PAIRS = "shard long, part int, words binary, sizes binary, after binary, counts binary"
 
 
 class Model(NamedTuple):
@@ -51,13 +53,36 @@ class Rising:
         return (np.searchsorted(self.before, at, side="right") - 1 << 8) | self.low[at]
 
 
+def _summed(words: np.ndarray, after: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different pair of words in rising order, with its counts added up."""
+    order = np.lexsort((after, words))
+    words, after, counts = words[order], after[order], counts[order]
+    new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (after[1:] != after[:-1])))
+    return words[new], after[new], np.add.reduceat(counts, new)
+
+
+def _packed(words: np.ndarray, after: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+    """Pairs in rising order as few bytes: a word stands once for all words after it."""
+    heads = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+    sizes = np.diff(np.append(heads, len(words))).astype(np.uint32)
+    return {"words": words[heads].tobytes(), "sizes": sizes.tobytes(), "after": after.tobytes(), "counts": counts.tobytes()}
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of all rows, each different one once."""
+    words, sizes, after, counts = (
+        np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        for name, kind in (("words", np.uint64), ("sizes", np.uint32), ("after", np.uint32), ("counts", np.int64)))
+    return _summed(np.repeat(words, sizes), after, counts)
+
+
 class Trie:
     """One file of the trie: words, their counts, and the words seen after each."""
 
     def __init__(self, data: np.ndarray):
         arrays, at = [], 0
         sizes = data[:48].view(np.int64)
-        for size, kind in zip(sizes, (np.uint64, np.uint32, np.uint8, np.uint32, np.uint32, np.uint8), strict=True):
+        for size, kind in zip(sizes, (np.uint64, np.int64, np.uint8, np.uint32, np.uint32, np.uint8), strict=True):
             begin = 48 + at
             at += (int(size) * np.dtype(kind).itemsize + 7) // 8 * 8
             arrays.append(data[begin : begin + int(size) * np.dtype(kind).itemsize].view(kind))
@@ -66,17 +91,12 @@ class Trie:
 
     @staticmethod
     def build(words: np.ndarray, after: np.ndarray, counts: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
-        """The file for pairs of words with their counts, the words' counts, and those of pairs seen twice."""
-        order = np.lexsort((after, words))
-        words, after, counts = words[order], after[order], counts[order]
-        new = np.append(True, (words[1:] != words[:-1]) | (after[1:] != after[:-1]))
-        counts = np.add.reduceat(counts, np.flatnonzero(new))
-        words, after = words[new], after[new]
+        """The file for different pairs in rising order, the words' counts, and those of pairs seen twice."""
         first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
         total = np.add.reduceat(counts, first)
         share = np.log2(np.repeat(total, np.diff(np.append(first, len(words)))) / counts)
         low, before = Rising.parts(np.append(first, len(words)))
-        levels = [words[first], total.astype(np.uint32), low, before, after, np.minimum(np.ceil(share * STEPS), 255).astype(np.uint8)]
+        levels = [words[first], total, low, before, after, np.minimum(np.ceil(share * STEPS), 255).astype(np.uint8)]
         out = io.BytesIO()
         out.write(np.array([len(x) for x in levels], np.int64).tobytes())
         for x in levels:
@@ -120,42 +140,42 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder as an address, on the file system where Spark itself looks for it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(checkpoint_root(spark))
+    address = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return address if "://" in address else address.replace("file:/", "file:///", 1)
+
+
 def learn(documents: DataFrame) -> Model:
     """Count all words, and all pairs of neighbours, of the texts, and store them as a trie.
 
     Pairs are summed before they are shuffled, so a pair that fills the corpus is one row a
-    slice of text. The driver gets one row for each file.
+    slice of text. Partitions are then summed a few at a time, in as many steps as it takes, so
+    that no task holds what follows a common word in all slices. The driver gets one row for
+    each file.
     """
-    spark = documents.sparkSession
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(0, math.ceil(math.log2(max(1, size / FILE_BYTES))))
-    root = checkpoint_root(spark)
-    folder = f"{root if '://' in root or root.startswith('file:') else 'file://' + root}/ngrams-{uuid.uuid4().hex}"
-    folder = folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder
+    measured = documents.select(F.octet_length("text").alias("size"), F.spark_partition_id().alias("part"))
+    size, last = measured.agg(F.sum("size"), F.max("part")).first()
+    bits = max(0, math.ceil(math.log2(max(1, (size or 0) / FILE_BYTES))))
+    folder = f"{_shared_folder(documents.sparkSession)}/ngrams-{uuid.uuid4().hex}"
 
     def pairs(batch: pa.RecordBatch) -> dict:
         tokens, _ = _tokens(batch)
         before = np.append(END, tokens[:-1])[: len(tokens)]
         after = (tokens >> np.uint64(32)).astype(np.uint32)
-        order = np.lexsort((after, before))
-        before, after = before[order], after[order]
-        new = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1])))
-        count = np.diff(np.append(new, len(before))).astype(np.uint32)
-        before, after = before[new], after[new]
+        before, after, count = _summed(before, after, np.ones(len(before), np.int64))
         shard = (before >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(before), np.int64)
         cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
-        spans = list(zip(cuts, np.append(cuts[1:], len(before)), strict=True))
-        heads = [np.flatnonzero(np.append(True, before[a + 1 : b] != before[a : b - 1])) for a, b in spans]
-        return {
-            "shard": shard[cuts], "words": [before[a:b][h].tobytes() for (a, b), h in zip(spans, heads, strict=True)],
-            "sizes": [np.diff(np.append(h, b - a)).astype(np.uint32).tobytes() for (a, b), h in zip(spans, heads, strict=True)],
-            "after": [after[a:b].tobytes() for a, b in spans], "counts": [count[a:b].tobytes() for a, b in spans],
-        }
+        rows = [_packed(before[a:b], after[a:b], count[a:b]) for a, b in zip(cuts, np.append(cuts[1:], len(before)), strict=True)]
+        return {"shard": shard[cuts]} | {name: [row[name] for row in rows] for name in ("words", "sizes", "after", "counts")}
+
+    def merge(table: pa.Table) -> pa.Table:
+        row = {"shard": table["shard"][0].as_py(), "part": table["part"][0].as_py() // MERGED, **_packed(*_unpacked(table))}
+        return pa.Table.from_pylist([row], table.schema)
 
     def store(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        words = np.repeat(joined("words", np.uint64), joined("sizes", np.uint32))
-        data, total, twice = Trie.build(words, joined("after", np.uint32), joined("counts", np.uint32).astype(np.int64))
+        data, total, twice = Trie.build(*_unpacked(table))
         system, path = fs.FileSystem.from_uri(folder)
         system.create_dir(path)
         name = f"{uuid.uuid4().hex}.trie"  # a repeated task writes another file
@@ -167,6 +187,11 @@ def learn(documents: DataFrame) -> Model:
         return pa.table({"shard": pa.array([table["shard"][0].as_py()]), "file": [f"{folder}/{name}"], "tokens": [int(total.sum())], "distinct": [len(total)], "twice": [sums[0]], "total": [sums[1]]})
 
     packed = map_texts(documents.select("text"), pairs, "shard long, words binary, sizes binary, after binary, counts binary")
+    packed = packed.select("shard", F.spark_partition_id().alias("part"), "words", "sizes", "after", "counts")
+    parts = (last or 0) + 1
+    while parts > MERGED:
+        packed = packed.groupBy("shard", F.floor(F.col("part") / MERGED)).applyInArrow(merge, PAIRS)
+        parts = -(-parts // MERGED)
     rows = packed.groupBy("shard").applyInArrow(store, "shard long, file string, tokens long, distinct long, twice array<double>, total array<double>").collect()
     files = [""] * (1 << bits)
     for row in rows:
