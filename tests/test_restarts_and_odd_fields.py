@@ -30,3 +30,20 @@ def test_company_summary_goes_on_in_a_new_process(spark, tmp_path):
     for d in (day, day + datetime.timedelta(1), day):
         found = CompanySummary(spark, str(tmp_path)).merge(fact, [d])  # a new object knows no version
     assert {r.companyname: r.postings for r in found.collect()} == {"A": 2, "B": 1}
+
+
+def test_company_summary_recomputes_companies_of_repeated_days_only(spark, tmp_path):
+    first, second = datetime.date(2023, 7, 1), datetime.date(2023, 7, 2)
+    kinds = "batch_date date, companyname string, companyrating double, averagesalary double"
+    fact = spark.createDataFrame([(first, "A", 4.0, 90000.5), (first, "B", None, None), (second, "A", 2.0, None)], kinds)
+    later = spark.createDataFrame([(first, "C", 1.0, 10.0)], kinds)  # the first day, uploaded again
+    summary, affected = CompanySummary(spark, str(tmp_path)), tmp_path / "affected"
+    summary.merge(fact, [first])
+    found = summary.merge(fact, [second])
+    assert {tuple(r) for r in found.collect()} == {
+        ("A", 2, 2, 3.0, 1, 90000.5, first, second), ("B", 1, 0, None, 0, None, first, first)}
+    assert not affected.exists()
+    found = summary.merge(later, [first])
+    assert {tuple(r) for r in found.collect()} == {
+        ("A", 1, 1, 2.0, 0, None, second, second), ("C", 1, 1, 1.0, 1, 10.0, first, first)}
+    assert len(list(affected.iterdir())) == 1
