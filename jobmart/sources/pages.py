@@ -1,9 +1,9 @@
 """Stored pages to rows: posting fields, result listings and page counts.
 
 Spark has no HTML parser, so each page is parsed by the small helper in
-``html_text`` inside ``mapInPandas``: pages stream through Arrow batches, every
-task parses only its own pages, and the result is an ordinary DataFrame (the
-listings of a page come back as an array and are exploded by Spark).
+``html_text`` inside ``mapInPandas``: every task parses only its own pages, a few at a
+time, so its memory doesn't grow with the batches Spark sends. The result is an ordinary
+DataFrame (the listings of a page come back as an array and are exploded by Spark).
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ POSTING_SELECTORS = {
     "CompanyRevenue": ("box", 6),
 }
 
+# Pages whose fields a task holds before it hands them back to Spark.
+PAGES_AT_ONCE = 64
+
 # Company boxes: the n-th box under div#EmpBasicInfo, value in its second span.
 _BOX_PATH = "div[1]/div/div[{n}]/span[2]"
 
@@ -78,8 +81,10 @@ def _parsed(pages: DataFrame, parse, fields: list[T.StructField], keep) -> DataF
 
     def run(batches):
         for pdf in batches:
-            out = pd.DataFrame([parse(h) for h in pdf["html"]], columns=names, index=pdf.index)
-            yield pd.concat([pdf[own], out], axis=1)
+            for at in range(0, len(pdf), PAGES_AT_ONCE):
+                part = pdf.iloc[at : at + PAGES_AT_ONCE]
+                out = pd.DataFrame([parse(h) for h in part["html"]], columns=names, index=part.index)
+                yield pd.concat([part[own], out], axis=1)
 
     return pages.select(*own, "html").mapInPandas(run, schema)
 

@@ -1,5 +1,8 @@
 """HTML extraction on hand-made pages. All names and texts are made up for the tests."""
 
+import pandas as pd
+from pyspark.sql import types as T
+
 from jobmart.sources import html_text as H
 from jobmart.sources import pages as P
 
@@ -112,3 +115,19 @@ def test_coverage_parses_each_page_once(spark, tmp_path):
     found = crawl.crawl_coverage(spark, str(tmp_path))
     assert sorted(tuple(r) for r in found.collect()) == [("a", 3, 4, 6, 3, 1), ("b", 1, None, 0, 0, 0)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+
+
+def test_pages_are_handed_back_a_few_at_a_time():
+    class Pages:  # stands for a table whose rows all come in one batch
+        schema = {"page_id": T.StructField("page_id", T.LongType())}
+
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, function, schema):
+            size = 2 * P.PAGES_AT_ONCE + 1
+            return list(function([pd.DataFrame({"page_id": range(size), "html": ["<p>made up</p>"] * size})]))
+
+    parts = P.extract_posting_fields(Pages())
+    assert [len(p) for p in parts] == [P.PAGES_AT_ONCE, P.PAGES_AT_ONCE, 1]
+    assert [*pd.concat(parts)["page_id"]] == [*range(2 * P.PAGES_AT_ONCE + 1)]
