@@ -1,20 +1,21 @@
 """Stored pages to rows: posting fields, result listings and page counts.
 
 Spark has no HTML parser, so each page is parsed by the small helper in
-``html_text`` inside ``mapInPandas``: every task parses only its own pages, a few at a
-time, so its memory doesn't grow with the batches Spark sends. The result is an ordinary
-DataFrame (the listings of a page come back as an array and are exploded by Spark).
+``html_text`` inside ``mapInArrow``: every task parses only its own pages. Only a few of
+them are Python objects at a time, whatever the size of the batches Spark sends. The result
+is an ordinary DataFrame (the listings of a page come back as an array and are exploded by Spark).
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobmart.sources import html_text as H
 from jobmart.vocab import RAW_FIELDS
@@ -77,16 +78,17 @@ def _parsed(pages: DataFrame, parse, fields: list[T.StructField], keep) -> DataF
     """
     own = ["page_id", *keep]
     schema = T.StructType([pages.schema[c] for c in own] + fields)
-    names = [f.name for f in fields]
+    found = to_arrow_schema(T.StructType(fields))
 
     def run(batches):
-        for pdf in batches:
-            for at in range(0, len(pdf), PAGES_AT_ONCE):
-                part = pdf.iloc[at : at + PAGES_AT_ONCE]
-                out = pd.DataFrame([parse(h) for h in part["html"]], columns=names, index=part.index)
-                yield pd.concat([part[own], out], axis=1)
-
-    return pages.select(*own, "html").mapInPandas(run, schema)
+        for batch in batches:
+            for at in range(0, len(batch), PAGES_AT_ONCE):
+                part = batch.slice(at, PAGES_AT_ONCE)
+                rows = [parse(h) for h in part.column("html").to_pylist()]
+                columns = [pa.array([r[f.name] for r in rows], f.type) for f in found]
+                yield pa.RecordBatch.from_arrays(part.columns[: len(own)] + columns, names=own + found.names)
+
+    return pages.select(*own, "html").mapInArrow(run, schema)
 
 
 def extract_posting_fields(pages: DataFrame, selectors=None, keep=()) -> DataFrame:

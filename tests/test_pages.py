@@ -1,6 +1,6 @@
 """HTML extraction on hand-made pages. All names and texts are made up for the tests."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import types as T
 
 from jobmart.sources import html_text as H
@@ -114,7 +114,7 @@ def test_coverage_parses_each_page_once(spark, tmp_path):
     from jobmart.plans import crawl
     found = crawl.crawl_coverage(spark, str(tmp_path))
     assert sorted(tuple(r) for r in found.collect()) == [("a", 3, 4, 6, 3, 1), ("b", 1, None, 0, 0, 0)]
-    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
 
 
 def test_pages_are_handed_back_a_few_at_a_time():
@@ -124,10 +124,10 @@ def test_pages_are_handed_back_a_few_at_a_time():
         def select(self, *columns):
             return self
 
-        def mapInPandas(self, function, schema):
+        def mapInArrow(self, function, schema):
             size = 2 * P.PAGES_AT_ONCE + 1
-            return list(function([pd.DataFrame({"page_id": range(size), "html": ["<p>made up</p>"] * size})]))
+            return list(function([pa.RecordBatch.from_pydict({"page_id": range(size), "html": ["<p>made up</p>"] * size})]))
 
     parts = P.extract_posting_fields(Pages())
     assert [len(p) for p in parts] == [P.PAGES_AT_ONCE, P.PAGES_AT_ONCE, 1]
-    assert [*pd.concat(parts)["page_id"]] == [*range(2 * P.PAGES_AT_ONCE + 1)]
+    assert [*pa.Table.from_batches(parts)["page_id"].to_pylist()] == [*range(2 * P.PAGES_AT_ONCE + 1)]
