@@ -26,6 +26,7 @@ END = np.uint64(0x7C15F39CC0605CED)  # ends a text, and stands before its first
 FILE_BYTES = 16 << 20  # text that one file of the trie is learnt from, about
 STEPS = 8  # quantised probabilities an octave
 MERGED = 8  # partitions whose pairs one task sums up at a time
+CROWDED = 4  # times its even share of a slice's pairs that a file may get without such sums
 PAIRS = "shard long, part int, words binary, sizes binary, after binary, counts binary"
 
 
@@ -68,6 +69,23 @@ def _packed(words: np.ndarray, after: np.ndarray, counts: np.ndarray) -> dict[st
     return {"words": words[heads].tobytes(), "sizes": sizes.tobytes(), "after": after.tobytes(), "counts": counts.tobytes()}
 
 
+def _by_file(tokens: np.ndarray, bits: int) -> dict[str, list]:
+    """The pairs of a slice of text, one row for each file of the trie.
+
+    A row is crowded when a common word gives it far more than an even share of the pairs. The
+    others of a file are no more than CROWDED even shares in all, however long the text.
+    """
+    before = np.append(END, tokens[:-1])[: len(tokens)]
+    after = (tokens >> np.uint64(32)).astype(np.uint32)
+    before, after, count = _summed(before, after, np.ones(len(before), np.int64))
+    shard = (before >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(before), np.int64)
+    cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
+    ends = np.append(cuts[1:], len(before))
+    rows = [_packed(before[a:b], after[a:b], count[a:b]) for a, b in zip(cuts, ends, strict=True)]
+    crowded = (ends - cuts) << bits > CROWDED * len(before)
+    return {"shard": shard[cuts], "crowded": crowded} | {name: [row[name] for row in rows] for name in ("words", "sizes", "after", "counts")}
+
+
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of all rows, each different one once."""
     words, sizes, after, counts = (
@@ -151,9 +169,9 @@ def learn(documents: DataFrame) -> Model:
     """Count all words, and all pairs of neighbours, of the texts, and store them as a trie.
 
     Pairs are summed before they are shuffled, so a pair that fills the corpus is one row a
-    slice of text. Partitions are then summed a few at a time, in as many steps as it takes, so
-    that no task holds what follows a common word in all slices. The driver gets one row for
-    each file.
+    slice of text. Those of common words are then summed a few partitions at a time, in as many
+    steps as it takes, so that no task holds what follows such a word in all slices; the others
+    go to their file at once. The driver gets one row for each file.
     """
     measured = documents.select(F.octet_length("text").alias("size"), F.spark_partition_id().alias("part"))
     size, last = measured.agg(F.sum("size"), F.max("part")).first()
@@ -161,14 +179,7 @@ def learn(documents: DataFrame) -> Model:
     folder = f"{_shared_folder(documents.sparkSession)}/ngrams-{uuid.uuid4().hex}"
 
     def pairs(batch: pa.RecordBatch) -> dict:
-        tokens, _ = _tokens(batch)
-        before = np.append(END, tokens[:-1])[: len(tokens)]
-        after = (tokens >> np.uint64(32)).astype(np.uint32)
-        before, after, count = _summed(before, after, np.ones(len(before), np.int64))
-        shard = (before >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(before), np.int64)
-        cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
-        rows = [_packed(before[a:b], after[a:b], count[a:b]) for a, b in zip(cuts, np.append(cuts[1:], len(before)), strict=True)]
-        return {"shard": shard[cuts]} | {name: [row[name] for row in rows] for name in ("words", "sizes", "after", "counts")}
+        return _by_file(_tokens(batch)[0], bits)
 
     def merge(table: pa.Table) -> pa.Table:
         row = {"shard": table["shard"][0].as_py(), "part": table["part"][0].as_py() // MERGED, **_packed(*_unpacked(table))}
@@ -186,13 +197,14 @@ def learn(documents: DataFrame) -> Model:
         sums = [np.bincount(size[several], x[several], 64).tolist() for x in (twice, total)]
         return pa.table({"shard": pa.array([table["shard"][0].as_py()]), "file": [f"{folder}/{name}"], "tokens": [int(total.sum())], "distinct": [len(total)], "twice": [sums[0]], "total": [sums[1]]})
 
-    packed = map_texts(documents.select("text"), pairs, "shard long, words binary, sizes binary, after binary, counts binary")
-    packed = packed.select("shard", F.spark_partition_id().alias("part"), "words", "sizes", "after", "counts")
+    packed = map_texts(documents.select("text"), pairs, "shard long, crowded boolean, words binary, sizes binary, after binary, counts binary")
+    packed = packed.select("shard", "crowded", F.spark_partition_id().alias("part"), "words", "sizes", "after", "counts")
+    even, packed = packed.where("not crowded").drop("crowded"), packed.where("crowded").drop("crowded")
     parts = (last or 0) + 1
     while parts > MERGED:
         packed = packed.groupBy("shard", F.floor(F.col("part") / MERGED)).applyInArrow(merge, PAIRS)
         parts = -(-parts // MERGED)
-    rows = packed.groupBy("shard").applyInArrow(store, "shard long, file string, tokens long, distinct long, twice array<double>, total array<double>").collect()
+    rows = even.union(packed).groupBy("shard").applyInArrow(store, "shard long, file string, tokens long, distinct long, twice array<double>, total array<double>").collect()
     files = [""] * (1 << bits)
     for row in rows:
         files[row.shard] = row.file

@@ -64,3 +64,26 @@ def test_counts_pass_32_bits():
     data, total, _ = ngrams.Trie.build(np.array([7], np.uint64), np.array([1], np.uint32), np.array([1 << 40]))
     trie = ngrams.Trie(np.frombuffer(data, np.uint8))
     assert total.tolist() == [1 << 40] and trie.find(np.array([7], np.uint64))[0].tolist() == [1 << 40]
+
+
+def test_only_what_follows_common_words_is_summed_in_steps():
+    """Made-up words: one stands before every other word, each of which occurs once."""
+    import numpy as np
+
+    from jobmart.llm.texts import mix
+
+    tokens = np.full(20_000, 5, np.uint64)
+    tokens[1::2] = mix(np.arange(10_000, dtype=np.uint64))
+    rows = ngrams._by_file(tokens, 4)
+    assert rows["shard"][rows["crowded"]].tolist() == [0] and len(rows["shard"]) == 16
+
+
+def test_many_files_give_the_same_scores(spark, monkeypatch):
+    draw = random.Random(6)
+    texts = [" ".join(w for i in range(30) for w in ("the", f"w{draw.randrange(900)}")) for _ in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(ngrams.MERGED + 3)
+    monkeypatch.setattr(ngrams, "FILE_BYTES", 3000)
+    model, plain = ngrams.learn(rows), PlainModel(texts)
+    assert len(model.files) == 32 and model.tokens == plain.tokens
+    for row in ngrams.score(rows.limit(20), model).collect():
+        assert row.score == pytest.approx(plain.score(texts[row.doc_id]), abs=1e-6)
