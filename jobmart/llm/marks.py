@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,3 +25,13 @@ def marked(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Whether each id has a mark."""
     slot = ids % (8 * len(bitmap))
     return (bitmap[slot // 8] >> (slot % 8) & 1).astype(bool)
+
+
+def only_marked(rows: DataFrame, column: str, marks: Broadcast) -> DataFrame:
+    """The rows whose long ``column`` has a mark: all with a partner, and few without."""
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(marked(marks.value, batch.column(column).to_numpy())))
+
+    return rows.mapInArrow(run, rows.schema)

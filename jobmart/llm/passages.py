@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.components import stored
-from jobmart.llm.marks import BITS, marked, marks_of
+from jobmart.llm.marks import BITS, marked, marks_of, only_marked
 from jobmart.llm.texts import map_rows, map_texts, mix, raw_bytes, shingles_of, words_of
 
 WORDS, WIDTH, SIMILAR = 50, 5, 0.8
@@ -107,6 +107,12 @@ def _same_meets(texts: DataFrame, leads: DataFrame) -> DataFrame:
     return met.withColumn("at", F.explode("ends")).select("doc_id", "source_id", "at", (F.col("at") - F.col("apart")).alias("source_at"))
 
 
+def _sharing(windows: DataFrame, leads: DataFrame) -> DataFrame:
+    """The windows whose key several documents have, and few others, so that most are never shuffled again."""
+    bits = max(BITS, 1 << (8 * leads.count()).bit_length())
+    return only_marked(windows, "key", marks_of(leads.select("key"), min(bits, 1 << 28)))
+
+
 def _around(shared: np.ndarray, at: int) -> tuple[int, int]:
     """The run of shared shingles around one of them, over gaps of at most GAP."""
     places = np.flatnonzero(shared)
@@ -255,20 +261,15 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     # The first of a key by partial minima, then a join that splits frequent keys.
     leads = windows.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("lead"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
     leads = stored(leads.where("lead.doc_id < last"))
-    met = windows.join(leads.drop("n", "last"), "key").where("doc_id <> lead.doc_id")
+    met = _sharing(windows, leads).join(leads.drop("n", "last"), "key").where("doc_id <> lead.doc_id")
     met = met.select("doc_id", F.col("lead.doc_id").alias("source_id"), "at", F.col("lead.at").alias("source_at"))
     meets = F.collect_set(F.struct("at", "source_at"))
     pairs = met.union(_same_meets(texts, leads)).groupBy("doc_id", "source_id").agg(meets.alias("meets"))
     parts = stored(map_rows(pairs, _parts, "doc_id long, low int, high int, source_id long, source_low int, source_high int, meets array<struct<at int, source_at int>>"))
     wanted = parts.select("doc_id", "low", "high").union(parts.select("source_id", "source_low", "source_high")).distinct()
     held = marks_of(wanted.select("doc_id").distinct())
-
-    def involved(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(marked(held.value, batch.column("doc_id").to_numpy())))
-
     ranges = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-    whole = texts.where("text is not null").mapInArrow(involved, "doc_id long, text string").join(ranges, "doc_id")
+    whole = only_marked(texts.where("text is not null"), "doc_id", held).join(ranges, "doc_id")
     cut = stored(map_texts(whole, _cut, "doc_id long, low int, high int, begin int, part string"))
     source = cut.select("doc_id", "low", "high", "part").toDF("source_id", "source_low", "source_high", "source_part")
     both = parts.join(cut, ["doc_id", "low", "high"]).join(source, ["source_id", "source_low", "source_high"])

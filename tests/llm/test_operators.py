@@ -166,6 +166,13 @@ def test_language_model_counts_and_probabilities(spark):
     assert 0 < sum(10**s for s in alone) <= 1
 
 
+def test_windows_without_a_partner_are_left_out(spark):
+    """Made-up keys: of many windows, three share theirs with another document."""
+    windows = spark.range(50_000).selectExpr("id * 7919 - 90000000 AS key", "id AS doc_id", "0 AS at")
+    leads = windows.where("doc_id IN (5, 70, 40000)").select("key")
+    assert sorted(r.doc_id for r in passages._sharing(windows, leads).collect()) == [5, 70, 40000]
+
+
 def test_repeated_passages(spark):
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     shared = words("s", 80)
