@@ -24,6 +24,7 @@ from jobmart.llm.texts import map_texts
 from jobmart.llm.tokens import Remembered, tokenizer_file
 
 CHUNK = 1 << 15  # characters
+DIRECT = 100  # characters of a word up to which trying all its merges is quicker than a lattice
 SPACE = "▁"
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NEVER = float("-inf")
@@ -77,16 +78,25 @@ class Pieces:
         for value, i in self.bytes.items():
             self.back[i] = bytes([value])
         self.fits: dict[tuple[str, str], float] = {}
-        self.segments = Remembered(lambda segment: self.packed(self.path(segment, 0, len(segment))))
+        self.segments = Remembered(self._segment)
+
+    def _segment(self, text: str) -> bytes:
+        """The ids of a word. Merges settle a short one directly; a long one takes the lattice."""
+        direct = self.merging and len(text) <= DIRECT
+        return self.packed(self.merged(text) if direct else self.path(text, 0, len(text)))
 
     def merged(self, text: str) -> list[str]:
         """The text's pieces after all merges, best score and then leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, NEVER), -i) for i, (a, b) in enumerate(zip(parts[:-1], parts[1:], strict=True)))
-            if score == NEVER:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score = list(text), self.scores.get
+        scores = [score(text[i : i + 2], NEVER) for i in range(len(text) - 1)]  # of each part merged with the next
+        while scores and (best := max(scores)) != NEVER:
+            at = scores.index(best)
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NEVER)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NEVER)
         return parts
 
     def weight(self, before: str, piece: str) -> float:

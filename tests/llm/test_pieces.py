@@ -29,6 +29,13 @@ def test_ids_equal_those_of_the_library(kind):
         assert found == wanted or kind and score(found) >= score(wanted) - 0.01 * len(text), text
 
 
+def test_short_words_are_merged_without_weighing_their_pieces():
+    model = open(tokenizer_file("piece_bpe_32k.model"), "rb").read()
+    own, text = Pieces(model), " ".join(made_up_texts(4, 50)[len(ODD):])
+    assert own.encode(own.own.normalize(text)).tolist() == own.own.encode(text)
+    assert own.segments and not own.fits
+
+
 @pytest.mark.parametrize("chunk", [40, 64])
 def test_chunks_give_the_ids_of_the_whole_text(chunk):
     model = open(tokenizer_file("piece_bpe_32k.model"), "rb").read()
