@@ -35,6 +35,7 @@ from jobmart.llm.tokens import tokenizer_file
 CHUNK = 1 << 16  # characters
 FAN = 32  # fragments that one step combines
 REMEMBERED = 500_000  # words of a worker, about
+MEASURED = 1 << 19  # bytes of text whose words and links are in memory together; they take many times as much
 SLICE_LINKS = 8_000_000  # links that share a dictionary
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 MARK = "▁"
@@ -266,7 +267,7 @@ def sliced(batches: Iterator[pa.RecordBatch], words: Words, measure) -> Iterator
     """``measure`` each part of the batches within slices of bounded size."""
     current = None
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, most=MEASURED):
             if current and (current.total.sum() > SLICE_LINKS or len(words.texts) > REMEMBERED):
                 yield from current.dictionary()
                 current = None

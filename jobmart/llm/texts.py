@@ -113,22 +113,22 @@ def shingles_of(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[full]), np.append(0, np.cumsum(full))[first]
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Parts of a batch that hold a bounded number of text bytes."""
+def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch that hold at most so many text bytes, or one text."""
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total = np.append(0, np.cumsum(size, dtype=np.int64))
     i = 0
     while i < len(batch):
-        j = max(i + 1, int(np.searchsorted(total, total[i] + SLICE_BYTES, side="right")) - 1)
+        j = max(i + 1, int(np.searchsorted(total, total[i] + most, side="right")) - 1)
         yield batch.slice(i, j - i)
         i = j
 
 
 def map_texts(
-    texts: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict] | dict], schema: str, column: str = "text"
+    texts: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict] | dict], schema: str, column: str = "text", most: int = SLICE_BYTES
 ) -> DataFrame:
-    """Apply ``function`` to slices of bounded size of the rows; it gives columns, whole or in parts."""
-    return map_rows(texts, function, schema, lambda batch: text_slices(batch, column))
+    """Apply ``function`` to slices of at most so many text bytes; it gives columns, whole or in parts."""
+    return map_rows(texts, function, schema, lambda batch: text_slices(batch, column, most))
 
 
 def map_rows(

@@ -2,11 +2,13 @@
 
 from collections import Counter
 from hashlib import sha256
+from types import SimpleNamespace
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from jobmart.llm.alignment import align
+from jobmart.llm.alignment import MEASURED, align, sliced
 from jobmart.llm.tokens import tokenizer_file
 
 TEXTS = [
@@ -55,3 +57,10 @@ def test_whole_and_chunked_texts_equal_the_libraries(spark):
         assert found.keys() == wanted.keys()
         assert {d: (TEXTS[d], found[d]) for d in found if found[d] != wanted[d]} == {}, chunk
     assert align(data.limit(0)).count() == 0
+
+
+def test_few_texts_are_in_memory_as_words_and_links():
+    batch = pa.record_batch({"text": ["word " * 12_000] * 40})
+    parts = list(sliced(iter([batch]), SimpleNamespace(texts=[], codes={}), lambda _, part: part))
+    assert sum(map(len, parts)) == len(batch)
+    assert max(sum(map(len, p["text"].to_pylist())) for p in parts) <= MEASURED <= 1 << 20
