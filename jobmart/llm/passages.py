@@ -20,6 +20,7 @@ RUN, RUNS = 10, 11
 GAP = 2 * WIDTH  # shingles that two changed words can break, between parts of one passage
 REACH = SHORTEST + GAP  # how far a passage may go on beyond its last meeting
 BLOCK = 64
+HASHED = 1 << 20  # bytes of text whose windows are hashed together; their hashes take many times as much memory
 
 
 def compact_windows(
@@ -98,7 +99,7 @@ def _same_meets(texts: DataFrame, leads: DataFrame) -> DataFrame:
     crowded = leads.where("n > 2").select("key")
     bits = max(BITS, 1 << (16 * crowded.count()).bit_length())
     marks = marks_of(crowded, min(bits, 1 << 30))
-    windows = map_texts(texts, lambda batch: _same_windows(batch, marks.value), "key long, doc_id long, at int")
+    windows = map_texts(texts, lambda batch: _same_windows(batch, marks.value), "key long, doc_id long, at int", most=HASHED)
     # As for the other keys: partial minima and a join, so no task sorts all copies of a window.
     earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("lead"), F.max("doc_id").alias("last"))
     met = windows.join(earliest.where("lead.doc_id < last"), "key").where("doc_id <> lead.doc_id")
@@ -257,7 +258,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     of least values, runs of unchanged shingles are keys: each near-repeat has at least one.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    windows = stored(map_texts(texts, _windows, "key long, doc_id long, at int"))
+    windows = stored(map_texts(texts, _windows, "key long, doc_id long, at int", most=HASHED))
     # The first of a key by partial minima, then a join that splits frequent keys.
     leads = windows.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("lead"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
     leads = stored(leads.where("lead.doc_id < last"))
